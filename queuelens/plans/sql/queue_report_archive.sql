@@ -1,0 +1,32 @@
+-- Queue report over the nested snapshot archive: one row per snapshot whose
+-- time parses and whose head CI start is null, empty or parses.
+WITH parsed AS (
+    SELECT
+        repository,
+        branch,
+        total_prs,
+        entries,
+        CASE WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
+             THEN TRY_CAST(CASE WHEN regexp_matches(timestamp, '(Z|[+-]\d{2}:\d{2})$') THEN timestamp ELSE timestamp || 'Z' END AS TIMESTAMPTZ)
+        END AS ts,
+        entries[1].ci_status.ci_started_at AS head_start
+    FROM queue_snapshots
+), started AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(head_start, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
+             THEN TRY_CAST(CASE WHEN regexp_matches(head_start, '(Z|[+-]\d{2}:\d{2})$') THEN head_start ELSE head_start || 'Z' END AS TIMESTAMPTZ)
+        END AS start_ts
+    FROM parsed
+)
+SELECT
+    repository,
+    branch,
+    make_timestamp(epoch_us(ts)) AS collected_at,
+    strftime(make_timestamp(epoch_us(ts) - 28800000000), '%Y-%m-%d') AS date_pst,
+    strftime(make_timestamp(epoch_us(ts) - 28800000000), '%H:%M:%S') AS time_pst,
+    CAST(coalesce(total_prs, len(entries), 0) AS BIGINT) AS num_prs,
+    entries[-1].estimated_time_to_merge_seconds / 60.0 AS estimated_clear_time_minutes,
+    CASE WHEN epoch_us(ts) - epoch_us(start_ts) >= 0 THEN (epoch_us(ts) - epoch_us(start_ts)) / 60000000.0 END AS top_job_ci_runtime_minutes
+FROM started
+WHERE ts IS NOT NULL
+  AND (head_start IS NULL OR head_start = '' OR start_ts IS NOT NULL)
