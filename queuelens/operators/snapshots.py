@@ -114,6 +114,7 @@ def build_snapshots(
     landed: DataFrame,
     max_entries: int | None = MAX_ENTRIES,
     max_checks: int | None = MAX_CHECKS,
+    distinct: bool = True,
 ) -> DataFrame:
     """One nested snapshot per distinct landed response.
 
@@ -121,7 +122,7 @@ def build_snapshots(
     total_prs (entries kept, never the server's count), timestamp (UTC ISO
     text), snapshot_date (UTC date) and entries.
     """
-    pages = response_pages(landed)
+    pages = response_pages(landed, distinct)
     collected = F.col("collected_ts")
     entries = F.transform(kept_nodes(max_entries), lambda n: normalize_node(n, collected, max_checks))
     return pages.select(

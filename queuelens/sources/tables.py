@@ -1,0 +1,39 @@
+"""Maintained Parquet tables: partition replacement through a staged copy."""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from queuelens.sources.archive import _exists
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    return _exists(spark, path)
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, table: str, partition_by: tuple[str, ...], stage_root: str) -> None:
+    """Replace the partitions of ``table`` that ``rows`` covers, leaving the others.
+
+    ``rows`` may be computed from ``table`` itself, so it is first written to
+    a staging folder (cutting the lineage) and then swapped in with dynamic
+    partition overwrite.
+    """
+    stage = os.path.join(stage_root, f"stage-{uuid.uuid4().hex}")
+    rows.write.mode("overwrite").parquet(stage)
+    staged = spark.read.parquet(stage)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(table)
+    )
+
+
+def overwrite_small(spark: SparkSession, rows: DataFrame, table: str, stage_root: str) -> None:
+    """Rewrite a small table (one row per queue) that ``rows`` may read from."""
+    stage = os.path.join(stage_root, f"stage-{uuid.uuid4().hex}")
+    rows.write.mode("overwrite").parquet(stage)
+    spark.read.parquet(stage).write.mode("overwrite").parquet(table)
