@@ -7,11 +7,3 @@ is given, and return what they wrote, read back.
 """
 
 from __future__ import annotations
-
-import os
-
-
-def reference_sql(name: str) -> str:
-    """DuckDB SQL stating what a job returns, used by the tests as an oracle."""
-    with open(os.path.join(os.path.dirname(__file__), "sql", f"{name}.sql"), encoding="utf-8") as f:
-        return f.read()
