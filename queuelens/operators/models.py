@@ -18,8 +18,8 @@ PST = "-08:00"
 ANOMALY_Z = 3.5
 # Groups smaller than this have no reliable baseline and are never flagged.
 MIN_BASELINE = 8
-# Floor on the spread, in minutes, so a constant hour does not flag every change.
-MIN_MAD_MINUTES = 1.0
+# Floor on the log-scale spread, so a nearly constant hour does not flag every change.
+MIN_LOG_SPREAD = 0.05
 # Scale turning a median absolute deviation into a normal standard deviation.
 MAD_TO_SIGMA = 1.4826
 
@@ -27,31 +27,36 @@ MAD_TO_SIGMA = 1.4826
 def head_runtime_anomalies(report: DataFrame) -> DataFrame:
     """Flag head-of-queue CI runtimes far from their queue's usual value at that hour.
 
-    Baseline per queue and Pacific hour: approximate median and median
-    absolute deviation (two mergeable quantile passes).  A row is anomalous
-    when its robust z-score exceeds ``ANOMALY_Z`` and the baseline holds at
-    least ``MIN_BASELINE`` values.
+    Runtimes are positive and right-skewed, so the baseline is taken on
+    ``log1p(minutes)``: per queue and Pacific hour, an approximate median and
+    median absolute deviation (two mergeable quantile passes).  A row is
+    anomalous when its robust z-score exceeds ``ANOMALY_Z`` and the baseline
+    holds at least ``MIN_BASELINE`` values.  ``baseline_minutes`` is the
+    median back on the minute scale.
     """
-    v = report.where(F.col("top_job_ci_runtime_minutes").isNotNull()).withColumn(
-        "hour", F.substring("time_pst", 1, 2).cast("int")
+    v = report.where(F.col("top_job_ci_runtime_minutes").isNotNull()).select(
+        *QUEUE_KEY,
+        "collected_at",
+        F.substring("time_pst", 1, 2).cast("int").alias("hour"),
+        "top_job_ci_runtime_minutes",
+        F.log1p("top_job_ci_runtime_minutes").alias("x"),
     )
     key = [*QUEUE_KEY, "hour"]
     med = v.groupBy(*key).agg(
-        F.percentile_approx("top_job_ci_runtime_minutes", 0.5, QUANTILE_ACCURACY).alias("baseline_minutes"),
+        F.percentile_approx("x", 0.5, QUANTILE_ACCURACY).alias("center"),
         F.count(F.lit(1)).alias("baseline_n"),
     )
-    dev = v.join(med, key).withColumn("absdev", F.abs(F.col("top_job_ci_runtime_minutes") - F.col("baseline_minutes")))
-    mad = dev.groupBy(*key).agg(F.percentile_approx("absdev", 0.5, QUANTILE_ACCURACY).alias("mad_minutes"))
+    dev = v.join(med, key).withColumn("absdev", F.abs(F.col("x") - F.col("center")))
+    mad = dev.groupBy(*key).agg(F.percentile_approx("absdev", 0.5, QUANTILE_ACCURACY).alias("spread"))
     out = dev.join(mad, key)
-    sigma = F.greatest(F.col("mad_minutes"), F.lit(MIN_MAD_MINUTES)) * F.lit(MAD_TO_SIGMA)
-    z = (F.col("top_job_ci_runtime_minutes") - F.col("baseline_minutes")) / sigma
+    sigma = F.greatest(F.col("spread"), F.lit(MIN_LOG_SPREAD)) * F.lit(MAD_TO_SIGMA)
+    z = (F.col("x") - F.col("center")) / sigma
     return out.select(
         *QUEUE_KEY,
         "collected_at",
         "hour",
         "top_job_ci_runtime_minutes",
-        "baseline_minutes",
-        "mad_minutes",
+        F.expm1("center").alias("baseline_minutes"),
         "baseline_n",
         z.alias("robust_z"),
         ((F.abs(z) > ANOMALY_Z) & (F.col("baseline_n") >= MIN_BASELINE)).alias("is_anomaly"),
