@@ -99,11 +99,18 @@ def normalize_node(node: Column, collected: Column, max_checks: int | None = MAX
 def response_pages(landed: DataFrame, distinct: bool = True) -> DataFrame:
     """Decoded responses with ``fetch_ok``; one row per response id by default.
 
-    The de-duplication runs after decoding so that only the decoded page, not
-    the raw body text, crosses the shuffle.
+    Copies of a response are whole-row identical, so they are dropped before
+    decoding: the shuffle carries the compact body text, and no copy is
+    decoded.  Jobs with small outputs decode first and drop copies of their
+    small rows instead (``distinct_small``).
     """
-    pages = with_fetch_outcome(decode_responses(landed)).drop("body")
-    return distinct_responses(pages) if distinct else pages
+    raw = distinct_responses(landed) if distinct else landed
+    return with_fetch_outcome(decode_responses(raw)).drop("body")
+
+
+def distinct_small(rows: DataFrame) -> DataFrame:
+    """Drop copies of a redelivered response from already-reduced rows."""
+    return rows.dropDuplicates(["response_id"])
 
 
 def kept_nodes(max_entries: int | None = MAX_ENTRIES) -> Column:
@@ -140,31 +147,31 @@ def build_snapshots(
 
 def extract_entries(landed: DataFrame) -> DataFrame:
     """Per distinct response: fetch outcome and the uncapped number of nodes."""
-    pages = response_pages(landed)
-    return pages.select(
+    pages = response_pages(landed, distinct=False)
+    return distinct_small(pages.select(
         "response_id",
         "repository",
         "branch",
         F.col("collected_ts").alias("collected_at"),
         "fetch_ok",
         F.size("nodes").cast("long").alias("entry_count"),
-    )
+    ))
 
 
 def cap_page(landed: DataFrame, max_entries: int | None = MAX_ENTRIES, max_checks: int | None = MAX_CHECKS) -> DataFrame:
     """What the page cap keeps and cuts, per distinct successful response."""
-    pages = response_pages(landed).where("fetch_ok")
+    pages = response_pages(landed, distinct=False).where("fetch_ok")
     kept = kept_nodes(max_entries)
     lengths = F.transform(kept, lambda n: F.coalesce(F.size(n["headCommit"]["statusCheckRollup"]["contexts"]["nodes"]), F.lit(0)))
     capped = lengths if max_checks is None else F.transform(lengths, lambda x: F.least(x, F.lit(max_checks)))
     total = lambda arr: F.aggregate(arr, F.lit(0).cast("long"), lambda acc, x: acc + x)
-    return pages.select(
+    return distinct_small(pages.select(
         "response_id",
         F.size("nodes").cast("long").alias("nodes_returned"),
         F.size(kept).cast("long").alias("entries_kept"),
         total(lengths).alias("checks_returned"),
         total(capped).alias("checks_kept"),
-    )
+    ))
 
 
 def response_entries(landed: DataFrame, max_entries: int | None = MAX_ENTRIES) -> DataFrame:

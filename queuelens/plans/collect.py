@@ -79,12 +79,14 @@ def collect_snapshots(spark: SparkSession, root: str, archive_path: str | None =
     archive_path = archive_path or os.path.join(run_dir(spark, "collect_snapshots"), "archive")
     raw = landed(spark, root)
     snaps = S.build_snapshots(raw)
-    dates = A.touched_dates(S.response_dates(raw))
+    existed = A._exists(spark, archive_path)
+    dates = A.touched_dates(S.response_dates(raw)) if existed else None
     A.append_new(spark, snaps, archive_path, ("response_id",), dates=dates)
-    ids = raw.select("response_id").distinct()
-    return A.read_archive(spark, archive_path).join(ids, "response_id", "left_semi").select(
-        "response_id", *QUEUE_KEY, "collected_at", "fetch_ok", "total_prs"
-    )
+    stored = A.read_archive(spark, archive_path)
+    if existed:
+        stored = stored.where(F.col("snapshot_date").isin(dates)).join(
+            raw.select("response_id").distinct(), "response_id", "left_semi")
+    return stored.select("response_id", *QUEUE_KEY, "collected_at", "fetch_ok", "total_prs")
 
 
 def queue_status_listing(spark: SparkSession, root: str) -> DataFrame:
