@@ -475,3 +475,282 @@ SELECT response_id, repository, branch, {_utc('ts')} AS collected_at, {_utc('lan
            AS node_count
 FROM p
 """
+
+# Kept entries of every distinct successful response: first 100 nodes, each
+# with its first 100 context nodes and its roll-up.
+_KEPT = f"""
+distinct_responses AS (SELECT DISTINCT * FROM landed_responses),
+decoded AS (
+    SELECT response_id, repository, branch, {_instant('collected_at')} AS ts,
+           CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS body_ok,
+           body
+    FROM distinct_responses
+), outcome AS (
+    SELECT response_id, repository, branch, ts,
+           CASE WHEN body_ok THEN json_extract(body, '$.data.repository.mergeQueue.entries.nodes') END AS nodes_json,
+           CASE WHEN body_ok THEN
+               NOT list_contains(json_keys(body), 'errors')
+               AND coalesce(json_type(json_extract(body, '$.data.repository.mergeQueue.entries.nodes')) = 'ARRAY', false)
+           ELSE false END AS fetch_ok
+    FROM decoded
+), kept AS (
+    SELECT *,
+           CASE WHEN fetch_ok THEN CAST(json_extract(nodes_json, '$[*]') AS JSON[])[1:100] ELSE [] END AS nodes
+    FROM outcome
+), numbered AS (
+    SELECT response_id, repository, branch, ts, nodes, generate_subscripts(nodes, 1) AS i FROM kept
+), entries AS (
+    SELECT response_id, repository, branch, ts, len(nodes) AS queue_size, CAST(i AS INTEGER) AS entry_no, nodes[i] AS n,
+           coalesce(json_type(nodes[i] -> 'headCommit') = 'OBJECT', false) AS has_commit,
+           coalesce(json_type(nodes[i] -> 'headCommit' -> 'statusCheckRollup') = 'OBJECT', false) AS has_roll,
+           coalesce(CAST(json_extract(nodes[i], '$.headCommit.statusCheckRollup.contexts.nodes[*]') AS JSON[]), [])[1:100]
+               AS ctx
+    FROM numbered
+), rolled AS (
+    SELECT *,
+           CASE WHEN has_roll THEN coalesce(n -> 'headCommit' -> 'statusCheckRollup' ->> 'state', 'UNKNOWN') END AS overall_state,
+           CASE WHEN has_roll THEN len(ctx) ELSE 0 END::BIGINT AS total_checks,
+           CASE WHEN has_roll THEN len(list_filter(ctx, lambda c: upper(c ->> 'status') = 'IN_PROGRESS')) ELSE 0 END::BIGINT AS running,
+           CASE WHEN has_roll THEN len(list_filter(ctx, lambda c: upper(c ->> 'status') = 'COMPLETED')) ELSE 0 END::BIGINT AS completed,
+           CASE WHEN has_roll THEN len(list_filter(ctx, lambda c: upper(c ->> 'status') = 'QUEUED')) ELSE 0 END::BIGINT AS queued,
+           CASE WHEN has_roll THEN list_min(list_filter(list_transform(ctx, lambda c: c ->> 'startedAt'),
+                                                        lambda s: s IS NOT NULL AND s <> '')) END AS ci_started_at,
+           (epoch_us(ts) - epoch_us({_instant("n ->> 'enqueuedAt'")})) / 1e6 AS age
+    FROM entries
+), listed AS (
+    SELECT *,
+           CASE WHEN age IS NULL THEN NULL
+                WHEN age < 3600 THEN CAST(CAST(trunc(age / 60) AS BIGINT) AS VARCHAR) || ' minutes'
+                WHEN age / 3600 < 24 THEN printf('%.1f', age / 3600) || ' hours'
+                ELSE printf('%.1f', age / 86400) || ' days' END AS time_in_queue,
+           nullif(TRY_CAST(n ->> 'estimatedTimeToMerge' AS BIGINT), 0) AS eta
+    FROM rolled
+)"""
+
+_SNAPSHOT_ROWS = """
+snapshot_rows AS (
+    SELECT k.response_id, k.repository, k.branch, k.ts, k.fetch_ok, CAST(len(k.nodes) AS BIGINT) AS total_prs,
+           TRY_CAST(k.nodes[-1] ->> 'estimatedTimeToMerge' AS BIGINT) AS last_eta,
+           h.ci_started_at AS head_start
+    FROM kept k LEFT JOIN rolled h ON h.response_id = k.response_id AND h.entry_no = 1 AND h.has_commit
+)"""
+
+COLLECT_SNAPSHOTS = f"""
+WITH {_KEPT}, {_SNAPSHOT_ROWS}
+SELECT response_id, repository, branch, {_utc('ts')} AS collected_at, fetch_ok, total_prs FROM snapshot_rows
+"""
+
+STREAM_SNAPSHOTS = COLLECT_SNAPSHOTS
+
+REPORT_STREAM = f"""
+WITH {_KEPT}, {_SNAPSHOT_ROWS}, timed AS (SELECT *, {_instant('head_start')} AS start_ts FROM snapshot_rows)
+SELECT response_id, repository, branch, {_utc('ts')} AS collected_at,
+       {_pst('ts', '%Y-%m-%d')} AS date_pst, {_pst('ts', '%H:%M:%S')} AS time_pst,
+       total_prs AS num_prs,
+       last_eta / 60.0::DOUBLE AS estimated_clear_time_minutes,
+       CASE WHEN epoch_us(ts) - epoch_us(start_ts) >= 0 THEN {_minutes('ts', 'start_ts')} END AS top_job_ci_runtime_minutes
+FROM timed
+"""
+
+LATEST_QUEUE_DEPTH_STREAM = f"""
+WITH {_KEPT}, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY repository, branch ORDER BY ts DESC NULLS LAST, response_id DESC) AS rn
+    FROM kept
+)
+SELECT repository, branch, response_id, {_utc('ts')} AS collected_at, fetch_ok, CAST(len(nodes) AS BIGINT) AS num_prs
+FROM ranked WHERE rn = 1
+"""
+
+DEPTH_BY_HOUR_STREAM = f"""
+WITH {_KEPT}
+SELECT repository, branch, make_timestamp((epoch_us(ts) // 3600000000) * 3600000000) AS window_start,
+       count(*) AS polls, count(*) FILTER (WHERE fetch_ok) AS ok_polls,
+       CAST(max(len(nodes)) AS BIGINT) AS max_depth, CAST(sum(len(nodes)) AS BIGINT) AS sum_depth
+FROM kept
+GROUP BY 1, 2, 3
+"""
+
+CAP_PAGE = f"""
+WITH {_KEPT}, lengths AS (
+    SELECT response_id, nodes_json, nodes,
+           list_transform(nodes, lambda x: CASE WHEN json_type(json_extract(x, '$.headCommit.statusCheckRollup.contexts.nodes')) = 'ARRAY'
+                                                THEN json_array_length(json_extract(x, '$.headCommit.statusCheckRollup.contexts.nodes'))
+                                                ELSE 0 END) AS lens
+    FROM kept WHERE fetch_ok
+)
+SELECT response_id, CAST(json_array_length(nodes_json) AS BIGINT) AS nodes_returned, CAST(len(nodes) AS BIGINT) AS entries_kept,
+       CAST(coalesce(list_sum(lens), 0) AS BIGINT) AS checks_returned,
+       CAST(coalesce(list_sum(list_transform(lens, lambda x: least(x, 100))), 0) AS BIGINT) AS checks_kept
+FROM lengths
+"""
+
+NORMALIZE_ENTRIES = f"""
+WITH {_KEPT}
+SELECT response_id, entry_no,
+       TRY_CAST(n ->> 'position' AS BIGINT) AS position,
+       n ->> 'state' AS state,
+       TRY_CAST(n -> 'pullRequest' ->> 'number' AS BIGINT) AS pr_number,
+       n -> 'pullRequest' ->> 'title' AS pr_title,
+       n -> 'pullRequest' ->> 'url' AS pr_url,
+       n -> 'pullRequest' -> 'author' ->> 'login' AS author,
+       n ->> 'enqueuedAt' AS enqueued_at,
+       TRY_CAST(n ->> 'estimatedTimeToMerge' AS BIGINT) AS estimated_time_to_merge_seconds,
+       n -> 'headCommit' ->> 'oid' AS commit_sha,
+       n -> 'headCommit' ->> 'commitUrl' AS commit_url
+FROM entries
+"""
+
+NORMALIZE_CHECKS = f"""
+WITH {_KEPT}, c AS (SELECT response_id, entry_no, ctx, generate_subscripts(ctx, 1) AS j FROM entries)
+SELECT response_id, entry_no, CAST(j AS INTEGER) AS check_no,
+       coalesce(nullif(ctx[j] ->> 'name', ''), ctx[j] ->> 'context', 'Unknown') AS name,
+       coalesce(ctx[j] ->> 'status', ctx[j] ->> 'state', 'UNKNOWN') AS status,
+       ctx[j] ->> 'conclusion' AS conclusion,
+       ctx[j] ->> 'startedAt' AS started_at,
+       ctx[j] ->> 'completedAt' AS completed_at,
+       coalesce(nullif(ctx[j] ->> 'detailsUrl', ''), ctx[j] ->> 'targetUrl') AS details_url
+FROM c
+"""
+
+CHECK_ROLLUP = f"""
+WITH {_KEPT}
+SELECT response_id, entry_no, overall_state, total_checks, running, completed, queued FROM rolled WHERE has_commit
+"""
+
+CI_START_TIME = f"""
+WITH {_KEPT}
+SELECT response_id, entry_no, ci_started_at FROM rolled WHERE has_commit
+"""
+
+TIME_IN_QUEUE = f"""
+WITH {_KEPT}
+SELECT response_id, entry_no, age AS age_seconds, time_in_queue FROM listed WHERE age IS NOT NULL
+"""
+
+_LISTING = f"""
+listing AS (
+    SELECT response_id, repository, branch, {_utc('ts')} AS collected_at, CAST(queue_size AS BIGINT) AS queue_size, entry_no,
+           TRY_CAST(n -> 'pullRequest' ->> 'number' AS BIGINT) AS pr_number,
+           coalesce(n -> 'pullRequest' ->> 'title', 'N/A') AS pr_title,
+           coalesce(n -> 'pullRequest' -> 'author' ->> 'login', 'N/A') AS author,
+           TRY_CAST(n ->> 'position' AS BIGINT) AS position,
+           coalesce(n ->> 'state', 'N/A') AS state,
+           coalesce(n -> 'pullRequest' ->> 'url', 'N/A') AS pr_url,
+           time_in_queue,
+           eta AS eta_seconds,
+           CAST(floor(eta / 60.0) AS BIGINT) AS eta_minutes,
+           substr(n -> 'headCommit' ->> 'oid', 1, 7) AS short_sha,
+           CASE WHEN has_commit THEN coalesce(overall_state, 'UNKNOWN') END AS ci_overall_state,
+           CASE WHEN has_commit THEN ci_started_at END AS ci_started_at,
+           CASE WHEN has_commit THEN total_checks END AS total_checks,
+           CASE WHEN has_commit THEN running END AS running,
+           CASE WHEN has_commit THEN completed END AS completed,
+           CASE WHEN has_commit THEN queued END AS queued
+    FROM listed
+)"""
+
+QUEUE_STATUS_LISTING = f"""
+WITH {_KEPT}, {_LISTING}
+SELECT * FROM listing
+"""
+
+CURRENT_QUEUE_LISTING = f"""
+WITH {_KEPT}, {_LISTING}, latest AS (
+    SELECT response_id, row_number() OVER (PARTITION BY repository, branch ORDER BY ts DESC NULLS LAST, response_id DESC) AS rn
+    FROM kept
+)
+SELECT repository, branch, response_id, collected_at, entry_no, pr_number, pr_title, author, position, state,
+       time_in_queue, eta_seconds, short_sha, ci_overall_state, total_checks, running, completed, queued
+FROM listing WHERE response_id IN (SELECT response_id FROM latest WHERE rn = 1)
+"""
+
+FLAT_SNAPSHOT_ASSEMBLY = f"""
+WITH depth AS (SELECT poll_id, count(*) AS n FROM queue_entries GROUP BY poll_id)
+SELECT p.poll_id, p.repository, p.branch, {_utc('p.collected_at')} AS collected_at, p.fetch_error IS NULL AS fetch_ok,
+       CAST(CASE WHEN p.fetch_error IS NULL THEN least(coalesce(d.n, 0), 100) ELSE 0 END AS BIGINT) AS total_prs
+FROM queue_polls p LEFT JOIN depth d ON d.poll_id = p.poll_id
+"""
+
+# Legacy snapshot files: validity, reasons and report rows.
+_FILES = f"""
+files AS (
+    SELECT file_path AS source_file, content,
+           CASE WHEN json_valid(content) THEN json_type(content) = 'OBJECT' ELSE false END AS is_json
+    FROM snapshot_files
+    WHERE regexp_full_match(regexp_extract(file_path, '([^/]*)$', 1), 'merge_queue_.*\\.json')
+), fields AS (
+    SELECT source_file, content, is_json,
+           CASE WHEN is_json THEN content ->> 'timestamp' END AS ts_text,
+           CASE WHEN is_json THEN json_extract_string(content, '$.entries[0].ci_status.ci_started_at') END AS head_start
+    FROM files
+), judged AS (
+    SELECT *, {_instant('ts_text')} AS ts, {_instant('head_start')} AS start_ts,
+           CASE WHEN NOT is_json THEN 'not_json'
+                WHEN ts_text IS NULL OR ts_text = '' THEN 'no_timestamp'
+                WHEN {_instant('ts_text')} IS NULL THEN 'bad_timestamp'
+                WHEN head_start IS NOT NULL AND head_start <> '' AND {_instant('head_start')} IS NULL THEN 'bad_ci_start'
+           END AS reject_reason
+    FROM fields
+), legacy_report AS (
+    SELECT source_file, content ->> 'repository' AS repository, content ->> 'branch' AS branch,
+           {_utc('ts')} AS collected_at,
+           {_pst('ts', '%Y-%m-%d')} AS date_pst, {_pst('ts', '%H:%M:%S')} AS time_pst,
+           CAST(coalesce(TRY_CAST(content ->> 'total_prs' AS BIGINT),
+                         CASE WHEN json_type(content -> 'entries') = 'ARRAY' THEN json_array_length(content -> 'entries') END,
+                         0) AS BIGINT) AS num_prs,
+           TRY_CAST(json_extract(content, '$.entries[#-1].estimated_time_to_merge_seconds') AS BIGINT) / 60.0::DOUBLE
+               AS estimated_clear_time_minutes,
+           CASE WHEN epoch_us(ts) - epoch_us(start_ts) >= 0 THEN {_minutes('ts', 'start_ts')} END AS top_job_ci_runtime_minutes
+    FROM judged WHERE reject_reason IS NULL
+)"""
+
+VALIDATE_SNAPSHOTS = f"""
+WITH {_FILES}
+SELECT source_file, reject_reason IS NULL AS valid, reject_reason FROM judged
+"""
+
+INGEST_COUNTS = f"""
+WITH {_FILES}
+SELECT count(*) AS files_found, count(*) FILTER (WHERE reject_reason IS NULL) AS rows_produced,
+       count(*) FILTER (WHERE reject_reason IS NOT NULL) AS files_rejected
+FROM judged
+"""
+
+QUEUE_REPORT = f"""
+WITH {_FILES}
+SELECT * FROM legacy_report
+"""
+
+REPORT_INCREMENTAL_UPSERT = QUEUE_REPORT
+
+REPORT_ORDER = f"""
+WITH {_FILES}
+SELECT source_file, repository, branch, collected_at,
+       CAST(row_number() OVER (PARTITION BY repository, branch
+                               ORDER BY regexp_extract(source_file, '([^/]*)$', 1), source_file, collected_at) AS INTEGER)
+           AS row_no
+FROM legacy_report
+"""
+
+SNAPSHOT_ARCHIVE_MIGRATION = f"""
+WITH {_FILES}
+SELECT source_file, {_utc('ts')} AS collected_at, CAST({_utc('ts')} AS DATE) AS snapshot_date,
+       content ->> 'repository' AS repository, content ->> 'branch' AS branch,
+       TRY_CAST(content ->> 'total_prs' AS BIGINT) AS total_prs
+FROM judged WHERE reject_reason IS NULL
+"""
+
+WRITE_REPORT_CSV = f"""
+WITH {_ARCHIVE_REPORT}
+SELECT repository, branch, date_pst, time_pst, num_prs, estimated_clear_time_minutes, top_job_ci_runtime_minutes
+FROM report
+"""
+
+WRITE_SNAPSHOT_ARCHIVE = f"""
+WITH p AS (SELECT repository, branch, {_instant('timestamp')} AS ts FROM queue_snapshots)
+SELECT repository, branch, CAST({_utc('ts')} AS DATE) AS snapshot_date, count(*) AS snapshots
+FROM p WHERE ts IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+HOURLY_PROFILE_BACKFILL = HOURLY_DEPTH_PROFILE
