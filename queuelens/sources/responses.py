@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.functions.times import parse_instant
-from queuelens.schemas import RESPONSE
+from queuelens.schemas import LANDED, RESPONSE
 
 # Whole text is one JSON object: the parser tolerates trailing junk, this does not.
 _OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
 
 
+def read_responses(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Landed responses stored as Parquet or JSON Lines envelopes, with the declared schema."""
+    reader = spark.read.schema(LANDED)
+    return reader.json(path) if fmt == "json" else reader.parquet(path)
+
+
 def decode_responses(landed: DataFrame) -> DataFrame:
     """Add ``collected_ts``, ``body_ok``, ``has_errors``, ``nodes`` and counts.
 

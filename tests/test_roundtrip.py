@@ -83,3 +83,32 @@ def test_report_lines_reader(spark, tmp_out):
     assert [(r.line_no, r.num_prs, r.estimated_clear_time_minutes) for r in loaded] == [(2, 1, 108.9), (5, None, None)]
     rejected = report_csv.rejected_report_lines(lines).collect()
     assert [(r.line_no, r.line) for r in rejected] == [(4, "Error processing stats file")]
+
+
+def test_landed_json_lines_read_back(spark, odd, tmp_out):
+    from queuelens.operators import snapshots as S
+    from queuelens.sources.responses import read_responses
+
+    src = spark.read.parquet(f"{odd}/landed_responses.parquet")
+    path = os.path.join(tmp_out, "landed")
+    src.write.json(path)
+    back = read_responses(spark, path, fmt="json")
+    cols = ["response_id", "fetch_ok", "total_prs", "entries"]
+    assert _multiset(S.build_snapshots(back).select(*cols)) == _multiset(S.build_snapshots(src).select(*cols))
+
+
+def test_legacy_folder_on_disk(spark, sf01, tmp_out):
+    from queuelens.plans.report import legacy_report
+    from queuelens.sources.snapshot_files import read_snapshot_folder, validate_snapshots
+
+    rows = spark.read.parquet(f"{sf01}/snapshot_files.parquet").collect()
+    for r in rows:
+        target = os.path.join(tmp_out, r.file_path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8") as f:
+            f.write(r.content)
+    files = read_snapshot_folder(spark, os.path.join(tmp_out, "stats"))
+    on_disk = legacy_report(validate_snapshots(files)).withColumn(
+        "source_file", F.regexp_extract("source_file", r"(stats/.*)$", 1))
+    from_table = legacy_report(validate_snapshots(spark.read.parquet(f"{sf01}/snapshot_files.parquet")))
+    assert _multiset(on_disk) == _multiset(from_table)
