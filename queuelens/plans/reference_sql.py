@@ -754,3 +754,54 @@ GROUP BY 1, 2, 3
 """
 
 HOURLY_PROFILE_BACKFILL = HOURLY_DEPTH_PROFILE
+
+LANDED_LATENCY = f"""
+WITH d AS (
+    SELECT DISTINCT response_id, repository, branch, {_instant('collected_at')} AS ts, landed_at FROM landed_responses
+), l AS (
+    SELECT repository, branch, CAST(make_timestamp(epoch_us(ts) - 28800000000) AS DATE) AS date,
+           (epoch_us(landed_at) - epoch_us(ts)) / 1e6 AS latency
+    FROM d WHERE ts IS NOT NULL
+)
+SELECT repository, branch, date, count(*) AS responses, count(*) FILTER (WHERE latency > 3600) AS late_responses,
+       avg(latency) AS avg_latency_seconds, max(latency) AS max_latency_seconds
+FROM l GROUP BY 1, 2, 3
+"""
+
+QUEUE_THROUGHPUT = f"""
+WITH ok AS (
+    SELECT p.repository, p.branch, e.pr_number, p.collected_at
+    FROM queue_entries e JOIN queue_polls p ON p.poll_id = e.poll_id WHERE p.fetch_error IS NULL
+), prs AS (
+    SELECT repository, branch, pr_number, min(collected_at) AS first_seen, max(collected_at) AS last_seen FROM ok GROUP BY 1, 2, 3
+), last_poll AS (
+    SELECT repository, branch, max(collected_at) AS queue_last FROM ok GROUP BY 1, 2
+)
+SELECT p.repository, p.branch, CAST(make_timestamp(epoch_us(p.last_seen) - 28800000000) AS DATE) AS date,
+       count(*) AS prs_left,
+       avg({_minutes('p.last_seen', 'p.first_seen')}) AS avg_minutes_queued,
+       max({_minutes('p.last_seen', 'p.first_seen')}) AS max_minutes_queued
+FROM prs p JOIN last_poll q ON q.repository = p.repository AND q.branch = p.branch
+WHERE p.last_seen < q.queue_last
+GROUP BY 1, 2, 3
+"""
+
+CHECK_FLAKINESS = """
+WITH c AS (SELECT DISTINCT * FROM entry_checks),
+j AS (
+    SELECT p.repository, e.head_oid, coalesce(nullif(c.name, ''), c.context, 'Unknown') AS name, p.collected_at,
+           upper(c.status) = 'COMPLETED' AS done, upper(c.conclusion) AS cc
+    FROM c JOIN queue_entries e ON e.entry_id = c.entry_id JOIN queue_polls p ON p.poll_id = e.poll_id
+    WHERE e.head_oid IS NOT NULL
+), per_commit AS (
+    SELECT repository, head_oid, name,
+           min(collected_at) FILTER (WHERE done AND cc = 'FAILURE') AS first_failure,
+           max(collected_at) FILTER (WHERE done AND cc = 'SUCCESS') AS last_success
+    FROM j GROUP BY 1, 2, 3
+)
+SELECT repository, name, count(*) AS commits,
+       count(*) FILTER (WHERE first_failure IS NOT NULL) AS failed_commits,
+       count(*) FILTER (WHERE coalesce(last_success > first_failure, false)) AS flaky_commits,
+       (count(*) FILTER (WHERE coalesce(last_success > first_failure, false))) / count(*)::DOUBLE AS flaky_rate
+FROM per_commit GROUP BY 1, 2
+"""
