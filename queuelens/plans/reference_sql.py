@@ -437,45 +437,6 @@ SELECT g.repository, g.branch, g.date, g.hour, g.num_prs, g.observed, m.median_p
 FROM grid g JOIN medians m ON m.repository = g.repository AND m.branch = g.branch AND m.hour = g.hour
 """
 
-# Landed responses, one per id, with the decoded page.
-_PAGES = f"""
-distinct_responses AS (SELECT DISTINCT * FROM landed_responses),
-pages AS (
-    SELECT response_id, repository, branch, {_instant('collected_at')} AS ts,
-           coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS body_ok,
-           json_extract(body, '$.data.repository.mergeQueue.entries.nodes') AS nodes_json,
-           body
-    FROM distinct_responses
-), outcome AS (
-    SELECT *,
-           body_ok AND NOT list_contains(json_keys(body), 'errors')
-                   AND coalesce(json_type(nodes_json) = 'ARRAY', false) AS fetch_ok
-    FROM pages
-)"""
-
-EXTRACT_ENTRIES = f"""
-WITH {_PAGES}
-SELECT response_id, repository, branch, {_utc('ts')} AS collected_at, fetch_ok,
-       CAST(CASE WHEN fetch_ok THEN json_array_length(nodes_json) ELSE 0 END AS BIGINT) AS entry_count
-FROM outcome
-"""
-
-DECODE_RESPONSES = f"""
-WITH p AS (
-    SELECT response_id, repository, branch, {_instant('collected_at')} AS ts, landed_at,
-           coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS body_ok, body
-    FROM landed_responses
-)
-SELECT response_id, repository, branch, {_utc('ts')} AS collected_at, {_utc('landed_at')} AS landed_at, body_ok,
-       body_ok AND list_contains(json_keys(body), 'errors') AS has_errors,
-       CASE WHEN body_ok THEN TRY_CAST(json_extract(body, '$.data.repository.mergeQueue.entries.totalCount') AS BIGINT) END
-           AS total_count,
-       CASE WHEN body_ok AND json_type(json_extract(body, '$.data.repository.mergeQueue.entries.nodes')) = 'ARRAY'
-            THEN CAST(json_array_length(json_extract(body, '$.data.repository.mergeQueue.entries.nodes')) AS INTEGER) END
-           AS node_count
-FROM p
-"""
-
 # Kept entries of every distinct successful response: first 100 nodes, each
 # with its first 100 context nodes and its roll-up.
 _KEPT = f"""
@@ -805,3 +766,27 @@ SELECT repository, name, count(*) AS commits,
        (count(*) FILTER (WHERE coalesce(last_success > first_failure, false))) / count(*)::DOUBLE AS flaky_rate
 FROM per_commit GROUP BY 1, 2
 """
+
+EXTRACT_ENTRIES = f"""
+WITH {_KEPT}
+SELECT response_id, repository, branch, {_utc('ts')} AS collected_at, fetch_ok,
+       CAST(CASE WHEN fetch_ok THEN json_array_length(nodes_json) ELSE 0 END AS BIGINT) AS entry_count
+FROM outcome
+"""
+
+DECODE_RESPONSES = f"""
+WITH p AS (
+    SELECT response_id, repository, branch, {_instant('collected_at')} AS ts, landed_at,
+           CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS body_ok, body
+    FROM landed_responses
+), q AS (
+    SELECT *,
+           CASE WHEN body_ok THEN json_extract(body, '$.data.repository.mergeQueue.entries') END AS page
+    FROM p
+)
+SELECT response_id, repository, branch, {_utc('ts')} AS collected_at, {_utc('landed_at')} AS landed_at, body_ok,
+       CASE WHEN body_ok THEN list_contains(json_keys(body), 'errors') ELSE false END AS has_errors,
+       TRY_CAST(page ->> 'totalCount' AS BIGINT) AS total_count,
+       CASE WHEN json_type(page -> 'nodes') = 'ARRAY' THEN CAST(json_array_length(page -> 'nodes') AS INTEGER) END AS node_count
+FROM q
+"""
