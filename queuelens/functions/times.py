@@ -56,14 +56,38 @@ def shift(ts: Column, offset: str) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(offset_micros(offset)))
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def _local_micros(ts: Column, offset: str) -> Column:
+    return F.unix_micros(ts) + F.lit(offset_micros(offset))
+
+
+def utc_date(ts: Column, offset: str = "+00:00") -> Column:
+    """Calendar date of an instant on a fixed-offset clock, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(_local_micros(ts, offset) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def clock_hour(ts: Column, offset: str = "+00:00") -> Column:
+    """Hour of day (0-23) of an instant on a fixed-offset clock."""
+    return F.floor(F.pmod(_local_micros(ts, offset), F.lit(MICROS_PER_DAY)) / F.lit(3_600_000_000)).cast("int")
+
+
+def hour_start(ts: Column) -> Column:
+    """Start of the UTC hour holding an instant."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
+
+
 def report_date(ts: Column, offset: str = "-08:00") -> Column:
-    """Report date text ``yyyy-MM-dd`` on the fixed-offset clock (UTC session)."""
-    return F.date_format(shift(ts, offset), "yyyy-MM-dd")
+    """Report date text ``yyyy-MM-dd`` on the fixed-offset clock."""
+    return F.date_format(utc_date(ts, offset), "yyyy-MM-dd")
 
 
 def report_time(ts: Column, offset: str = "-08:00") -> Column:
-    """Report time text ``HH:mm:ss``; fractions are dropped, not rounded."""
-    return F.date_format(shift(ts, offset), "HH:mm:ss")
+    """Report time text ``HH:mm:ss`` on the fixed-offset clock; fractions are dropped, not rounded."""
+    secs = F.floor(F.pmod(_local_micros(ts, offset), F.lit(MICROS_PER_DAY)) / F.lit(1_000_000)).cast("int")
+    return F.format_string("%02d:%02d:%02d", F.floor(secs / 3600).cast("int"),
+                           F.floor(F.pmod(secs, F.lit(3600)) / 60).cast("int"), F.pmod(secs, F.lit(60)))
 
 
 def time_in_queue_text(age_seconds: Column) -> Column:

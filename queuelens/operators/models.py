@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queuelens.functions.times import minutes_between, shift
+from queuelens.functions.times import clock_hour, hour_start, minutes_between
 from queuelens.operators.approx import QUANTILE_ACCURACY
 from queuelens.session import QUEUE_KEY
 
@@ -83,10 +83,10 @@ def depth_forecast(report: DataFrame, horizon_hours: int = 24, recent_days: int
         "last_at",
         F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("step"),
     )
-    start = F.date_trunc("hour", F.col("last_at"))
+    start = hour_start(F.col("last_at"))
     target = F.timestamp_micros(F.unix_micros(start) + F.col("step") * F.lit(3_600_000_000))
     steps = steps.withColumn("forecast_for", target).withColumn(
-        "hour", F.hour(shift(F.col("forecast_for"), PST))
+        "hour", clock_hour(F.col("forecast_for"), PST)
     )
     j = steps.join(prof, [*QUEUE_KEY, "hour"], "left")
     blended = F.coalesce(
@@ -125,7 +125,7 @@ def wait_sightings(seen: DataFrame, offset: str = PST) -> DataFrame:
         "collected_at",
         F.coalesce(F.col("position"), F.lit(0)).cast("double").alias("position"),
         F.col("depth").cast("double").alias("depth"),
-        F.hour(shift(F.col("collected_at"), offset)).cast("double").alias("hour"),
+        clock_hour(F.col("collected_at"), offset).cast("double").alias("hour"),
         minutes_between(F.col("last_seen"), F.col("collected_at")).alias("wait_minutes"),
     )
 

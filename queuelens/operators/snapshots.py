@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuelens.functions.checks import check_name, check_status, details_url
-from queuelens.functions.times import micros_between, parse_instant, time_in_queue_text
+from queuelens.functions.times import micros_between, parse_instant, time_in_queue_text, utc_date
 from queuelens.sources.responses import decode_responses, distinct_responses, with_fetch_outcome
 
 MAX_ENTRIES = 100
@@ -140,7 +140,7 @@ def build_snapshots(
         "fetch_ok",
         F.size(kept_nodes(max_entries)).cast("long").alias("total_prs"),
         F.date_format(collected, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("timestamp"),
-        F.to_date(collected).alias("snapshot_date"),
+        utc_date(collected).alias("snapshot_date"),
         entries.alias("entries"),
     )
 

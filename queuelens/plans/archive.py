@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelens.functions.times import parse_instant
+from queuelens.functions.times import parse_instant, utc_date
 from queuelens.operators import flatten as FL
 from queuelens.plans.report import archive, snapshot_files
 from queuelens.session import QUEUE_KEY, run_dir
@@ -20,7 +20,7 @@ SNAPSHOT_COLUMNS = ("timestamp", "repository", "branch", "total_prs", "entries")
 def dated(snaps: DataFrame) -> DataFrame:
     """Add ``collected_at`` and the UTC ``snapshot_date`` to archive rows."""
     ts = parse_instant("timestamp")
-    return snaps.withColumn("collected_at", ts).withColumn("snapshot_date", F.to_date(ts))
+    return snaps.withColumn("collected_at", ts).withColumn("snapshot_date", utc_date(ts))
 
 
 def write_snapshot_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -91,7 +91,7 @@ def snapshot_archive_migration(spark: SparkSession, root: str, out: str | None =
     validated = validate_snapshots(snapshot_files(spark, root))
     A.quarantine(validated.where(~F.col("valid")).select("source_file", "modified_at", "reject_reason"),
                  os.path.join(out, "rejected"))
-    rows = valid_snapshots(validated).withColumn("snapshot_date", F.to_date("collected_at"))
+    rows = valid_snapshots(validated).withColumn("snapshot_date", utc_date(F.col("collected_at")))
     path = os.path.join(out, "archive")
     A.write_snapshots(rows.select("source_file", *SNAPSHOT_COLUMNS, "collected_at", "snapshot_date"), path)
     return A.read_archive(spark, path).select("source_file", "collected_at", "snapshot_date", *QUEUE_KEY, "total_prs")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from queuelens.functions.checks import check_name, check_status, details_url
 from queuelens.operators import status as ST
+from queuelens.functions.times import utc_date
 from queuelens.operators.snapshots import MAX_CHECKS, MAX_ENTRIES, earliest_start
 from queuelens.session import QUEUE_KEY, prepare, read_table, run_dir
 from queuelens.sources import archive as A
@@ -159,7 +160,7 @@ def nest_polls(
         "collected_at",
         ok.alias("fetch_ok"),
         F.size(entries_out).cast("long").alias("total_prs"),
-        F.to_date("collected_at").alias("snapshot_date"),
+        utc_date(F.col("collected_at")).alias("snapshot_date"),
         entries_out.alias("entries"),
     )
 

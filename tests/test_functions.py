@@ -101,3 +101,28 @@ def test_check_symbols(spark, status, state, conclusion, symbol, label):
 def test_check_name(spark, name, context, expected):
     df = spark.createDataFrame([(name, context)], "name string, context string")
     assert df.select(check_name(F.col("name"), F.col("context")).alias("n")).first().n == expected
+
+
+def test_report_clock_ignores_session_zone(spark):
+    from queuelens.functions.times import clock_hour, utc_date
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        ts = parse_instant(F.col("v"))
+        row = spark.createDataFrame([("2025-10-29T04:08:38.999999",)], "v string").select(
+            report_date(ts).alias("d"), report_time(ts).alias("t"), utc_date(ts).alias("u"),
+            clock_hour(ts, "-08:00").alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (row.d, row.t, str(row.u), row.h) == ("2025-10-28", "20:08:38", "2025-10-29", 20)
+
+
+@pytest.mark.parametrize("text,date,time", [
+    ("1969-12-31T23:59:59.5Z", "1969-12-31", "15:59:59"),
+    ("2026-03-08T10:30:00Z", "2026-03-08", "02:30:00"),
+    ("2026-03-08T07:59:59Z", "2026-03-07", "23:59:59"),
+])
+def test_report_clock_edges(spark, text, date, time):
+    ts = parse_instant(F.col("v"))
+    row = spark.createDataFrame([(text,)], "v string").select(report_date(ts).alias("d"), report_time(ts).alias("t")).first()
+    assert (row.d, row.t) == (date, time)
