@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from queuelens.functions.times import utc_date
 from queuelens.operators import hourly as H
 from queuelens.operators import report as R
 from queuelens.session import QUEUE_KEY, prepare
@@ -89,7 +90,8 @@ def apply_snapshots(spark: SparkSession, snapshots: DataFrame, store: str) -> No
     ``cells/`` holds, per queue, date and hour, the first sample seen so far
     (its time and depth), and is merged by taking the earlier sample; the
     merge is idempotent, so a snapshot applied twice changes nothing.
-    ``applied/`` records the snapshot keys already folded in.  Only the
+    ``applied/`` records the snapshot keys already folded in, partitioned by
+    UTC date so a batch reads back only the dates it touches.  Only the
     queues the batch touches are re-gridded and get new medians in
     ``profile/``.
     """
@@ -98,10 +100,13 @@ def apply_snapshots(spark: SparkSession, snapshots: DataFrame, store: str) -> No
     applied = os.path.join(store, "applied")
     profile = os.path.join(store, "profile")
     stage = os.path.join(store, "_stage")
-    rows = R.report_rows(snapshots).select(*QUEUE_KEY, "collected_at", "date_pst", "time_pst", "num_prs")
-    key = [*QUEUE_KEY, "collected_at"]
+    rows = R.report_rows(snapshots).select(*QUEUE_KEY, "collected_at", "date_pst", "time_pst", "num_prs").withColumn(
+        "snapshot_date", utc_date(F.col("collected_at")))
+    key = [*QUEUE_KEY, "collected_at", "snapshot_date"]
     if TB.exists(spark, applied):
-        rows = rows.join(spark.read.parquet(applied), key, "left_anti")
+        dates = [r[0] for r in rows.select("snapshot_date").distinct().collect()]
+        done = spark.read.parquet(applied).where(F.col("snapshot_date").isin(dates))
+        rows = rows.join(done, key, "left_anti")
     rows = rows.persist()
     try:
         if rows.isEmpty():
@@ -120,7 +125,7 @@ def apply_snapshots(spark: SparkSession, snapshots: DataFrame, store: str) -> No
             *QUEUE_KEY, "date", "hour", F.col("first.num_prs").alias("num_prs")
         )
         TB.replace_partitions(spark, H.hourly_profile(H.hourly_dense_grid(cells)), profile, QUEUE_KEY, stage)
-        rows.select(*key).distinct().write.mode("append").parquet(applied)
+        rows.select(*key).distinct().write.mode("append").partitionBy("snapshot_date").parquet(applied)
     finally:
         rows.unpersist()
 

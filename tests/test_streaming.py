@@ -65,6 +65,10 @@ def test_latest_depth_and_hourly_streams(spark, odd, tmp_out):
     got = C.read_depth_by_hour(spark, os.path.join(tmp_out, "h"))
     cols = ["repository", "branch", "window_start", "polls", "ok_polls", "max_depth", "sum_depth"]
     assert _rows(got, cols) == _rows(exact, cols)
+    # Compacting folds the partials; reads after it (and after a second compaction) are unchanged.
+    assert C.compact_depth_by_hour(spark, os.path.join(tmp_out, "h")) >= 0
+    C.compact_depth_by_hour(spark, os.path.join(tmp_out, "h"))
+    assert _rows(C.read_depth_by_hour(spark, os.path.join(tmp_out, "h")), cols) == _rows(exact, cols)
 
 
 def test_incremental_report_equals_batch(spark, sf01, tmp_out):
