@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.operators import snapshots as S
 from queuelens.operators import status as ST
-from queuelens.session import QUEUE_KEY, prepare, read_table, run_dir
+from queuelens.session import QUEUE_KEY, path_exists, prepare, read_table, run_dir
 from queuelens.sources import archive as A
 from queuelens.sources.responses import decode_responses as _decode
 
@@ -79,7 +79,7 @@ def collect_snapshots(spark: SparkSession, root: str, archive_path: str | None =
     archive_path = archive_path or os.path.join(run_dir(spark, "collect_snapshots"), "archive")
     raw = landed(spark, root)
     snaps = S.build_snapshots(raw)
-    existed = A._exists(spark, archive_path)
+    existed = path_exists(spark, archive_path)
     dates = A.touched_dates(S.response_dates(raw)) if existed else None
     A.append_new(spark, snaps, archive_path, ("response_id",), dates=dates)
     stored = A.read_archive(spark, archive_path)

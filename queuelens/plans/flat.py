@@ -11,18 +11,13 @@ from queuelens.functions.checks import check_name, check_status, details_url
 from queuelens.operators import status as ST
 from queuelens.functions.times import utc_date
 from queuelens.operators.snapshots import MAX_CHECKS, MAX_ENTRIES, earliest_start
-from queuelens.session import QUEUE_KEY, prepare, read_table, run_dir
+from queuelens.session import QUEUE_KEY, run_dir, table
 from queuelens.sources import archive as A
 
 
-def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
-    prepare(spark)
-    return read_table(spark, root, name)
-
-
 def entry_numbering(spark: SparkSession, root: str) -> DataFrame:
     """1-based place of every entry within its poll, by position then entry id."""
-    e = _t(spark, root, "queue_entries").select("entry_id", "poll_id", "position")
+    e = table(spark, root, "queue_entries").select("entry_id", "poll_id", "position")
     return ST.number_entries(e).withColumn("entry_no", F.col("entry_no").cast("int"))
 
 
@@ -70,18 +65,18 @@ def rollup_flat(entries: DataFrame, checks: DataFrame, max_checks: int | None =
 
 def check_rollup_flat(spark: SparkSession, root: str) -> DataFrame:
     """Check roll-up per entry from the flat check table."""
-    return rollup_flat(_t(spark, root, "queue_entries"), _t(spark, root, "entry_checks"))
+    return rollup_flat(table(spark, root, "queue_entries"), table(spark, root, "entry_checks"))
 
 
 def check_classification(spark: SparkSession, root: str) -> DataFrame:
     """Symbol and label of every distinct check."""
-    c = ST.classify_checks(ST.distinct_checks(_t(spark, root, "entry_checks")))
+    c = ST.classify_checks(ST.distinct_checks(table(spark, root, "entry_checks")))
     return c.select("entry_id", "check_no", F.col("check_name").alias("name"), "symbol", "label")
 
 
 def check_preview(spark: SparkSession, root: str, n: int = ST.PREVIEW_CHECKS) -> DataFrame:
     """First ``n`` checks of each entry, classified, and the number left out."""
-    return ST.check_preview(_t(spark, root, "entry_checks"), n)
+    return ST.check_preview(table(spark, root, "entry_checks"), n)
 
 
 def nest_polls(
@@ -168,6 +163,6 @@ def nest_polls(
 def flat_snapshot_assembly(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
     """Nest the flat tables into snapshots, write them to an archive and read it back."""
     archive_path = archive_path or os.path.join(run_dir(spark, "flat_snapshot_assembly"), "archive")
-    snaps = nest_polls(_t(spark, root, "queue_polls"), _t(spark, root, "queue_entries"), _t(spark, root, "entry_checks"))
+    snaps = nest_polls(table(spark, root, "queue_polls"), table(spark, root, "queue_entries"), table(spark, root, "entry_checks"))
     A.write_snapshots(snaps, archive_path, mode="overwrite")
     return A.read_archive(spark, archive_path).select("poll_id", *QUEUE_KEY, "collected_at", "fetch_ok", "total_prs")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from queuelens.operators import models as M
 from queuelens.plans.report import queue_report_archive
-from queuelens.plans.stats import _seen
+from queuelens.plans.stats import sightings
 
 
 def head_runtime_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -26,7 +26,7 @@ def wait_time_model(spark: SparkSession, root: str) -> DataFrame:
     Returns the held-out sightings with actual and predicted remaining wait
     in minutes, so accuracy can be read straight from the result.
     """
-    rows = M.wait_sightings(_seen(spark, root)).persist()
+    rows = M.wait_sightings(sightings(spark, root)).persist()
     train, test = M.time_split(rows)
     model = M.fit_wait_model(train)
     pred = model.transform(test)

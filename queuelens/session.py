@@ -51,3 +51,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet table ``<root>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+
+
+def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """``read_table`` in a UTC session: the usual first step of a job."""
+    prepare(spark)
+    return read_table(spark, root, name)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

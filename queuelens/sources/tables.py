@@ -7,11 +7,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from queuelens.sources.archive import _exists
+from queuelens.session import path_exists
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, path)
+    return path_exists(spark, path)
 
 
 def replace_partitions(spark: SparkSession, rows: DataFrame, table: str, partition_by: tuple[str, ...], stage_root: str) -> None:

@@ -10,7 +10,7 @@ from queuelens.plans import approx, flat, models, report, stats
 
 def test_approx_distinct_prs_within_five_percent(spark, sf01):
     got = {(r.repository, r.branch, r.date): r.approx_prs for r in approx.approx_distinct_prs(spark, sf01).collect()}
-    seen = stats._seen(spark, sf01)
+    seen = stats.sightings(spark, sf01)
     exact = seen.groupBy("repository", "branch", F.to_date(F.col("collected_at") - F.expr("INTERVAL 8 HOURS")).alias("date")).agg(
         F.count_distinct("pr_number").alias("n"))
     for r in exact.collect():
@@ -69,7 +69,7 @@ def test_sample_is_repeatable_and_sized(spark, data_dir):
 
 def test_wait_model_beats_mean_on_holdout(spark, data_dir):
     root = f"{data_dir}/sf0.1"
-    rows = M.wait_sightings(stats._seen(spark, root))
+    rows = M.wait_sightings(stats.sightings(spark, root))
     train, test = M.time_split(rows)
     mean = train.agg(F.avg("wait_minutes")).first()[0]
     pred = M.fit_wait_model(train).transform(test)
