@@ -11,6 +11,7 @@ from queuelens.operators import snapshots as S
 from queuelens.operators import status as ST
 from queuelens.session import QUEUE_KEY, path_exists, prepare, read_table, run_dir
 from queuelens.sources import archive as A
+from queuelens.functions.times import parse_instant
 from queuelens.sources.responses import decode_responses as _decode
 
 
@@ -96,8 +97,11 @@ def queue_status_listing(spark: SparkSession, root: str) -> DataFrame:
 
 def current_queue_listing(spark: SparkSession, root: str) -> DataFrame:
     """The listing of each queue's most recent poll only."""
-    lst = ST.status_listing(S.response_entries(landed(spark, root)))
-    latest = S.latest_per_queue(S.response_pages(landed(spark, root)))
+    raw = landed(spark, root)
+    lst = ST.status_listing(S.response_entries(raw))
+    # Choosing each queue's newest poll needs only the envelope, not the body.
+    polls = raw.select("response_id", *QUEUE_KEY, parse_instant("collected_at").alias("collected_ts"))
+    latest = S.latest_per_queue(polls)
     cur = lst.join(latest.select("response_id"), "response_id", "left_semi")
     return cur.select(
         *QUEUE_KEY, "response_id", "collected_at", "entry_no", "pr_number", "pr_title", "author",
