@@ -790,3 +790,11 @@ SELECT response_id, repository, branch, {_utc('ts')} AS collected_at, {_utc('lan
        CASE WHEN json_type(page -> 'nodes') = 'ARRAY' THEN CAST(json_array_length(page -> 'nodes') AS INTEGER) END AS node_count
 FROM q
 """
+
+# Exact counts per check name meet the heavy-hitter error bounds, so the SQL
+# states them exactly.
+HEAVY_HITTER_CHECKS = """
+WITH c AS (SELECT DISTINCT * FROM entry_checks),
+n AS (SELECT coalesce(nullif(name, ''), context, 'Unknown') AS name, count(*) AS cnt FROM c GROUP BY 1)
+SELECT name, CAST(cnt AS DOUBLE) AS est_count FROM n WHERE cnt >= 0.01 * (SELECT count(*) FROM c)
+"""
