@@ -48,6 +48,33 @@ def head_start_ok(entries: str = "entries") -> Column:
     return s.isNull() | (s == "") | parse_instant(s).isNotNull()
 
 
+def report_columns(snapshots: DataFrame, offset: str = PST, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The report columns of every archive row, valid or not (no filter).
+
+    Rows whose time does not parse get null times; callers that know which
+    rows are valid (file validation) use this to keep all rows in one pass.
+    """
+    collected = parse_instant("timestamp")
+    rows = snapshots.select(
+        *keep,
+        "repository",
+        "branch",
+        collected.alias("collected_at"),
+        queue_depth().alias("num_prs"),
+        clear_time().alias("estimated_clear_time_minutes"),
+        head_ci_runtime(collected).alias("top_job_ci_runtime_minutes"),
+    )
+    return rows.select(
+        *keep,
+        "repository",
+        "branch",
+        "collected_at",
+        report_date(F.col("collected_at"), offset).alias("date_pst"),
+        report_time(F.col("collected_at"), offset).alias("time_pst"),
+        *REPORT_METRICS,
+    )
+
+
 def report_rows(snapshots: DataFrame, offset: str = PST, keep: tuple[str, ...] = ()) -> DataFrame:
     """Report rows of archive snapshots whose times parse.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.functions.times import parse_instant, report_date, report_time
@@ -114,27 +114,40 @@ def legacy_report(validated: DataFrame) -> DataFrame:
 def queue_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The queue report of the legacy snapshot folder, with its side outputs.
 
-    Writes under ``out``: ``report/`` (the rows, Parquet), ``rejected/``
-    (quarantined files and reasons), ``csv/`` (one CSV folder per queue),
-    ``summary/`` (per-queue means) and ``counts/`` (files found, rows
-    produced, files rejected).  Returns the report read back, so the files
-    are decoded once.
+    One pass decodes every file and writes ``checked/``, partitioned by
+    ``outcome``: ``outcome=report`` holds the report rows, ``outcome=rejected``
+    the quarantined files with their reason.  The counts of files found, rows
+    produced and files rejected are observed during that same pass and
+    written to ``counts/``.  ``csv/`` (one CSV folder per queue) and
+    ``summary/`` (per-queue means) are built from the written report, which
+    is also what is returned.
     """
     out = out or run_dir(spark, "queue_report")
-    validated = validate_snapshots(snapshot_files(spark, root)).persist()
-    try:
-        validated.where(~F.col("valid")).select("source_file", "modified_at", "reject_reason").write.mode(
-            "overwrite").parquet(os.path.join(out, "rejected"))
-        R.ingest_counts(validated).write.mode("overwrite").parquet(os.path.join(out, "counts"))
-        legacy_report(validated).write.mode("overwrite").parquet(os.path.join(out, "report"))
-    finally:
-        validated.unpersist()
-    report = spark.read.parquet(os.path.join(out, "report"))
+    validated = validate_snapshots(snapshot_files(spark, root))
+    observed = Observation("ingest")
+    checked = R.report_columns(validated.select("source_file", "modified_at", "valid", "reject_reason", "snapshot.*"),
+                               keep=("source_file", "modified_at", "valid", "reject_reason"))
+    checked = checked.withColumn("outcome", F.when(F.col("valid"), F.lit("report")).otherwise(F.lit("rejected")))
+    checked.observe(observed, F.count(F.lit(1)).alias("files_found"), F.count_if("valid").alias("rows_produced")).write.mode(
+        "overwrite").partitionBy("outcome").parquet(os.path.join(out, "checked"))
+    found = observed.get
+    spark.createDataFrame(
+        [(found["files_found"], found["rows_produced"], found["files_found"] - found["rows_produced"])],
+        "files_found long, rows_produced long, files_rejected long",
+    ).write.mode("overwrite").parquet(os.path.join(out, "counts"))
+    report_cols = ["source_file", *QUEUE_KEY, "collected_at", "date_pst", "time_pst", *R.REPORT_METRICS]
+    report = spark.read.parquet(os.path.join(out, "checked")).where(F.col("outcome") == "report").select(*report_cols)
     report_csv.write_report(report, os.path.join(out, "csv"))
     R.report_summary(report).write.mode("overwrite").parquet(os.path.join(out, "summary"))
     return report
 
 
+def rejected_files(spark: SparkSession, out: str) -> DataFrame:
+    """Files ``queue_report`` set aside under ``out``, with their reasons."""
+    checked = spark.read.parquet(os.path.join(out, "checked"))
+    return checked.where(F.col("outcome") == "rejected").select("source_file", "modified_at", "reject_reason")
+
+
 def report_order(spark: SparkSession, root: str) -> DataFrame:
     """Legacy report rows numbered per queue in file-name order."""
     report = legacy_report(validate_snapshots(snapshot_files(spark, root)))

@@ -177,3 +177,30 @@ def test_report_scan_has_no_exchange(spark, odd):
     assert "Exchange" not in plan
     scan = report.queue_report_archive(spark, odd)._jdf.queryExecution().executedPlan().toString()
     assert "pr_title" not in scan and "checks" not in scan
+
+
+def test_queue_report_side_outputs(spark, tmp_out):
+    import os
+
+    from queuelens.plans import report as plans
+    from queuelens.sources import report_csv
+
+    good = {"timestamp": "2026-02-02T10:00:00", "repository": "r/x", "branch": "main", "total_prs": 2, "entries": []}
+    items = [
+        ("stats/r/x/main/merge_queue_20260202_100000.json", json.dumps(good, indent=2)),
+        ("stats/r/x/main/merge_queue_20260202_103000.json", json.dumps(dict(good, timestamp="2026-02-02T10:30:00Z"))),
+        # A made-up half-written file.
+        ("stats/r/x/main/merge_queue_20260202_110000.json", '{"timestamp": "2026-02-02T11:00:00"'),
+    ]
+    root = os.path.join(tmp_out, "tables")
+    _files(spark, items).write.parquet(os.path.join(root, "snapshot_files.parquet"))
+    out = os.path.join(tmp_out, "out")
+    rep = plans.queue_report(spark, root, out)
+    assert rep.count() == 2
+    counts = spark.read.parquet(os.path.join(out, "counts")).first()
+    assert (counts.files_found, counts.rows_produced, counts.files_rejected) == (3, 2, 1)
+    rejected = plans.rejected_files(spark, out).collect()
+    assert [(r.source_file.split("/")[-1], r.reject_reason) for r in rejected] == [("merge_queue_20260202_110000.json", "not_json")]
+    assert report_csv.read_report_folders(spark, os.path.join(out, "csv")).count() == 2
+    summary = spark.read.parquet(os.path.join(out, "summary")).first()
+    assert (summary.n_rows, summary.avg_num_prs_text) == (2, "2.0")
