@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from queuelens.operators import flatten as FL
 from queuelens.plans.report import archive, snapshot_files
 from queuelens.session import QUEUE_KEY, run_dir
 from queuelens.sources import archive as A
-from queuelens.sources.snapshot_files import valid_snapshots, validate_snapshots
+from queuelens.sources.snapshot_files import validate_snapshots
 
 SNAPSHOT_COLUMNS = ("timestamp", "repository", "branch", "total_prs", "entries")
 
@@ -69,12 +70,13 @@ def snapshot_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 def archive_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge snapshots into an archive keyed by queue and instant; repeats are dropped.
 
-    Rows whose time does not parse go to ``rejected/``.  The merge appends
+    Rows whose time does not parse go to ``rejected/run=<id>/``, one folder per run.  The merge appends
     only keys the archive lacks, so running it again changes nothing.
     """
     out = out or run_dir(spark, "archive_upsert")
     rows = dated(archive(spark, root))
-    A.quarantine(rows.where(F.col("collected_at").isNull()).select(*SNAPSHOT_COLUMNS[:4]), os.path.join(out, "rejected"))
+    A.quarantine(rows.where(F.col("collected_at").isNull()).select(*SNAPSHOT_COLUMNS[:4]),
+                 os.path.join(out, "rejected", f"run={uuid.uuid4().hex}"))
     key = (*QUEUE_KEY, "collected_at")
     batch = rows.where(F.col("collected_at").isNotNull()).dropDuplicates(list(key))
     path = os.path.join(out, "archive")
@@ -85,13 +87,34 @@ def archive_upsert(spark: SparkSession, root: str, out: str | None = None) -> Da
 def snapshot_archive_migration(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Move valid legacy snapshot files into the date-partitioned archive, keeping the file name.
 
-    Invalid files go to ``rejected/`` with their reason.
+    One pass decodes every file and writes ``checked/``, partitioned by
+    ``outcome`` and ``snapshot_date``: ``outcome=archived`` is the archive
+    (read it with ``read_migrated``), ``outcome=rejected`` the quarantined
+    files with their reason.
     """
     out = out or run_dir(spark, "snapshot_archive_migration")
     validated = validate_snapshots(snapshot_files(spark, root))
-    A.quarantine(validated.where(~F.col("valid")).select("source_file", "modified_at", "reject_reason"),
-                 os.path.join(out, "rejected"))
-    rows = valid_snapshots(validated).withColumn("snapshot_date", utc_date(F.col("collected_at")))
-    path = os.path.join(out, "archive")
-    A.write_snapshots(rows.select("source_file", *SNAPSHOT_COLUMNS, "collected_at", "snapshot_date"), path)
-    return A.read_archive(spark, path).select("source_file", "collected_at", "snapshot_date", *QUEUE_KEY, "total_prs")
+    rows = validated.select(
+        "source_file", "modified_at", "reject_reason", "collected_at",
+        *[F.when(F.col("valid"), F.col(f"snapshot.{c}")).alias(c) for c in SNAPSHOT_COLUMNS],
+        F.when(F.col("valid"), utc_date(F.col("collected_at"))).alias("snapshot_date"),
+        F.when(F.col("valid"), F.lit("archived")).otherwise(F.lit("rejected")).alias("outcome"),
+    )
+    (
+        rows.hint("rebalance", "outcome", "snapshot_date")
+        .write.partitionBy("outcome", "snapshot_date")
+        .parquet(os.path.join(out, "checked"))
+    )
+    return read_migrated(spark, out).select("source_file", "collected_at", "snapshot_date", *QUEUE_KEY, "total_prs")
+
+
+def read_migrated(spark: SparkSession, out: str) -> DataFrame:
+    """The archive written by ``snapshot_archive_migration`` under ``out``."""
+    checked = spark.read.parquet(os.path.join(out, "checked"))
+    return checked.where(F.col("outcome") == "archived").drop("outcome", "reject_reason")
+
+
+def migration_rejects(spark: SparkSession, out: str) -> DataFrame:
+    """Files ``snapshot_archive_migration`` set aside under ``out``, with their reasons."""
+    checked = spark.read.parquet(os.path.join(out, "checked"))
+    return checked.where(F.col("outcome") == "rejected").select("source_file", "modified_at", "reject_reason")

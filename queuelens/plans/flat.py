@@ -11,7 +11,7 @@ from queuelens.functions.checks import check_name, check_status, details_url
 from queuelens.operators import status as ST
 from queuelens.functions.times import utc_date
 from queuelens.operators.snapshots import MAX_CHECKS, MAX_ENTRIES, earliest_start
-from queuelens.session import QUEUE_KEY, run_dir, table
+from queuelens.session import QUEUE_KEY, path_exists, run_dir, table
 from queuelens.sources import archive as A
 
 
@@ -161,8 +161,13 @@ def nest_polls(
 
 
 def flat_snapshot_assembly(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
-    """Nest the flat tables into snapshots, write them to an archive and read it back."""
+    """Nest the flat tables into snapshots, append polls the archive lacks, and read them back."""
     archive_path = archive_path or os.path.join(run_dir(spark, "flat_snapshot_assembly"), "archive")
     snaps = nest_polls(table(spark, root, "queue_polls"), table(spark, root, "queue_entries"), table(spark, root, "entry_checks"))
-    A.write_snapshots(snaps, archive_path, mode="overwrite")
-    return A.read_archive(spark, archive_path).select("poll_id", *QUEUE_KEY, "collected_at", "fetch_ok", "total_prs")
+    polls = table(spark, root, "queue_polls").select("poll_id", utc_date(F.col("collected_at")).alias("snapshot_date"))
+    existed = path_exists(spark, archive_path)
+    A.append_new(spark, snaps, archive_path, ("poll_id",), dates=A.touched_dates(polls) if existed else None)
+    stored = A.read_archive(spark, archive_path)
+    if existed:
+        stored = stored.join(polls.select("poll_id"), "poll_id", "left_semi")
+    return stored.select("poll_id", *QUEUE_KEY, "collected_at", "fetch_ok", "total_prs")

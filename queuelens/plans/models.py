@@ -32,5 +32,5 @@ def wait_time_model(spark: SparkSession, root: str) -> DataFrame:
     pred = model.transform(test)
     return pred.select(
         "repository", "branch", "pr_number", "collected_at", "position", "depth", "hour",
-        "wait_minutes", F.col("prediction").alias("predicted_wait_minutes"),
+        "wait_minutes", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_wait_minutes"),
     )

@@ -83,7 +83,11 @@ def metric_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_report_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the archive report as one CSV folder per queue and read it back."""
+    """Write the archive report as one CSV folder per queue and read it back.
+
+    Writing again to the same folder adds a newer version that replaces the
+    earlier report for readers.
+    """
     out = out or os.path.join(run_dir(spark, "report_csv"), "reports")
     report_csv.write_report(queue_report_archive(spark, root), out)
     return report_csv.read_report_folders(spark, out)
@@ -128,17 +132,17 @@ def queue_report(spark: SparkSession, root: str, out: str | None = None) -> Data
     checked = R.report_columns(validated.select("source_file", "modified_at", "valid", "reject_reason", "snapshot.*"),
                                keep=("source_file", "modified_at", "valid", "reject_reason"))
     checked = checked.withColumn("outcome", F.when(F.col("valid"), F.lit("report")).otherwise(F.lit("rejected")))
-    checked.observe(observed, F.count(F.lit(1)).alias("files_found"), F.count_if("valid").alias("rows_produced")).write.mode(
-        "overwrite").partitionBy("outcome").parquet(os.path.join(out, "checked"))
+    checked.observe(observed, F.count(F.lit(1)).alias("files_found"), F.count_if("valid").alias("rows_produced")).write.partitionBy(
+        "outcome").parquet(os.path.join(out, "checked"))
     found = observed.get
     spark.createDataFrame(
         [(found["files_found"], found["rows_produced"], found["files_found"] - found["rows_produced"])],
         "files_found long, rows_produced long, files_rejected long",
-    ).write.mode("overwrite").parquet(os.path.join(out, "counts"))
+    ).write.parquet(os.path.join(out, "counts"))
     report_cols = ["source_file", *QUEUE_KEY, "collected_at", "date_pst", "time_pst", *R.REPORT_METRICS]
     report = spark.read.parquet(os.path.join(out, "checked")).where(F.col("outcome") == "report").select(*report_cols)
     report_csv.write_report(report, os.path.join(out, "csv"))
-    R.report_summary(report).write.mode("overwrite").parquet(os.path.join(out, "summary"))
+    R.report_summary(report).write.parquet(os.path.join(out, "summary"))
     return report
 
 

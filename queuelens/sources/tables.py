@@ -1,39 +1,114 @@
-"""Maintained Parquet tables: partition replacement through a staged copy."""
+"""Maintained Parquet tables that are updated without deleting anything.
+
+A table is a folder of versioned partitions::
+
+    table/<partition columns>/v=<n>/part-*.parquet
+    table/_commits/v=<n>
+
+Each update appends a new version ``n`` holding only the partitions it
+rewrites, then records ``_commits/v=<n>``.  Readers take, for every partition,
+its newest committed version, so an update that fails half-way is invisible
+and a retry simply writes the next version.  Old versions stay on storage
+(for readers still using them, or for going back); retention is left to the
+storage owner.
+"""
 
 from __future__ import annotations
 
 import os
-import uuid
+import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from queuelens.session import path_exists
 
+VERSION = "v"
+_COMMITS = "_commits"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
-def replace_partitions(spark: SparkSession, rows: DataFrame, table: str, partition_by: tuple[str, ...], stage_root: str) -> None:
-    """Replace the partitions of ``table`` that ``rows`` covers, leaving the others.
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Versions whose commit marker exists, ascending."""
+    fs, p, jvm = _fs(spark, os.path.join(table, _COMMITS))
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        m = re.fullmatch(rf"{VERSION}=(\d+)", st.getPath().getName())
+        if m:
+            out.append(int(m.group(1)))
+    return sorted(out)
+
+
+def commit_version(spark: SparkSession, table: str, version: int) -> None:
+    """Make ``version`` visible to readers (an empty marker file under ``_commits``)."""
+    fs, p, jvm = _fs(spark, os.path.join(table, _COMMITS, f"{VERSION}={version}"))
+    fs.create(p, False).close()
+
+
+def _leaves(spark: SparkSession, table: str, depth: int) -> list[tuple[str, int]]:
+    """``(partition folder, version)`` of every version folder at the given partition depth."""
+    pattern = os.path.join(table, *(["*"] * depth), f"{VERSION}=*")
+    fs, p, jvm = _fs(spark, pattern)
+    statuses = fs.globStatus(p) or []
+    out = []
+    for st in statuses:
+        leaf = st.getPath()
+        m = re.fullmatch(rf"{VERSION}=(\d+)", leaf.getName())
+        if m and st.isDirectory():
+            out.append((leaf.getParent().toString(), int(m.group(1))))
+    return out
+
+
+def _folder_column(c: str) -> str:
+    """Folder-name copy of a partition column; the column itself stays in the files."""
+    return f"p_{c}"
+
+
+def read_current(spark: SparkSession, table: str, partition_by: tuple[str, ...] = ()) -> DataFrame | None:
+    """The newest committed version of every partition, or None for an empty table.
+
+    Leaf folders are read directly, so column types come from the files, not
+    from folder names.
+    """
+    committed = set(committed_versions(spark, table))
+    newest: dict[str, int] = {}
+    for part, v in _leaves(spark, table, len(partition_by)):
+        if v in committed and v > newest.get(part, -1):
+            newest[part] = v
+    if not newest:
+        return None
+    return spark.read.parquet(*[f"{part}/{VERSION}={v}" for part, v in sorted(newest.items())])
+
+
+def next_version(spark: SparkSession, table: str, depth: int = 0) -> int:
+    """One more than any version committed or started (a failed attempt's folder is never reused)."""
+    started = [v for _, v in _leaves(spark, table, depth)]
+    return max(committed_versions(spark, table) + started + [0]) + 1
+
+
+def write_version(spark: SparkSession, rows: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> int:
+    """Append ``rows`` as the next version of the partitions they cover, then commit it.
 
-    ``rows`` may be computed from ``table`` itself, so it is first written to
-    a staging folder (cutting the lineage) and then swapped in with dynamic
-    partition overwrite.
+    Nothing is overwritten or removed: partitions not in ``rows`` keep their
+    current version.  Returns the version written.
     """
-    stage = os.path.join(stage_root, f"stage-{uuid.uuid4().hex}")
-    rows.write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(table)
-    )
-
-
-def overwrite_small(spark: SparkSession, rows: DataFrame, table: str, stage_root: str) -> None:
-    """Rewrite a small table (one row per queue) that ``rows`` may read from."""
-    stage = os.path.join(stage_root, f"stage-{uuid.uuid4().hex}")
-    rows.write.mode("overwrite").parquet(stage)
-    spark.read.parquet(stage).write.mode("overwrite").parquet(table)
+    version = next_version(spark, table, len(partition_by))
+    if partition_by:
+        folders = [_folder_column(c) for c in partition_by]
+        out = rows.select("*", *[F.col(c).alias(f) for c, f in zip(partition_by, folders)], F.lit(version).alias(VERSION))
+        out.hint("rebalance", *folders).write.mode("append").partitionBy(*folders, VERSION).parquet(table)
+    else:
+        rows.write.mode("errorifexists").parquet(os.path.join(table, f"{VERSION}={version}"))
+    commit_version(spark, table, version)
+    return version

@@ -1,7 +1,8 @@
 """Incremental maintenance of the legacy report and the hour-of-day profile.
 
-Both keep their result in a Parquet table and rewrite only the partitions a
-run touches, so a run costs what arrived since the last one, not the history.
+Both keep their result in versioned Parquet tables (``sources.tables``) and
+write a new version only of the partitions a run touches, so a run costs what
+arrived since the last one, not the history, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -38,11 +39,12 @@ def update_report(
 ) -> int:
     """Process snapshot files modified since the last run (up to ``up_to``) into the report.
 
-    The store holds ``report/`` (one row per file ever seen: ``valid`` false
-    marks a file that is now rejected, so its report row disappears),
-    ``rejected/`` (reasons, one folder per run) and ``progress/`` (the last
-    ``modified_at`` processed).  Files modified at exactly the last mark are
-    taken again; the upsert by ``source_file`` makes that harmless.  Returns
+    The store holds ``report/`` (a versioned table, one row per file ever
+    seen: ``valid`` false marks a file that is now rejected, so its report row
+    disappears), ``rejected/`` (reasons, appended per run) and ``progress/``
+    (the ``modified_at`` mark of every run).  Files modified at exactly the
+    last mark are taken again; the upsert by ``source_file`` makes that
+    harmless.  Only the file days a run touches get a new version.  Returns
     the number of files taken.
     """
     prepare(spark)
@@ -50,7 +52,7 @@ def update_report(
     table = os.path.join(store, "report")
     since = None
     if TB.exists(spark, progress):
-        since = spark.read.parquet(progress).first()["last_modified_at"]
+        since = spark.read.parquet(progress).agg(F.max("last_modified_at")).first()[0]
     batch = files
     if since is not None:
         batch = batch.where(F.col("modified_at") >= F.lit(since))
@@ -68,25 +70,30 @@ def update_report(
             validated.where("valid").select("source_file", "snapshot.*"), keep=("source_file",)
         )
         rows = validated.select("source_file", "valid").join(good, "source_file", "left").withColumn("file_day", _file_day())
-        if TB.exists(spark, table):
+        current = TB.read_current(spark, table, ("file_day",))
+        if current is not None:
             days = [r[0] for r in rows.select("file_day").distinct().collect()]
-            old = spark.read.parquet(table).where(F.col("file_day").isin(days))
+            old = current.where(F.col("file_day").isin(days))
             rows = old.join(rows.select("source_file"), "source_file", "left_anti").unionByName(rows)
-        TB.replace_partitions(spark, rows, table, ("file_day",), os.path.join(store, "_stage"))
+        TB.write_version(spark, rows, table, ("file_day",))
     finally:
         validated.unpersist()
-    spark.createDataFrame([(mark,)], "last_modified_at timestamp").write.mode("overwrite").parquet(progress)
+    spark.createDataFrame([(mark,)], "last_modified_at timestamp").write.mode("append").parquet(progress)
     return taken
 
 
 def read_report(spark: SparkSession, store: str) -> DataFrame:
     """The current report: one row per file that is valid now."""
-    return spark.read.parquet(os.path.join(store, "report")).where("valid").select(*REPORT_COLUMNS)
+    current = TB.read_current(spark, os.path.join(store, "report"), ("file_day",))
+    if current is None:
+        raise FileNotFoundError(f"no report under {store}")
+    return current.where("valid").select(*REPORT_COLUMNS)
 
 
 def apply_snapshots(spark: SparkSession, snapshots: DataFrame, store: str) -> None:
     """Fold a batch of archive snapshots into the stored hour-of-day profile.
 
+    ``cells/`` and ``profile/`` are versioned tables partitioned by queue.
     ``cells/`` holds, per queue, date and hour, the first sample seen so far
     (its time and depth), and is merged by taking the earlier sample; the
     merge is idempotent, so a snapshot applied twice changes nothing.
@@ -99,7 +106,6 @@ def apply_snapshots(spark: SparkSession, snapshots: DataFrame, store: str) -> No
     cells_path = os.path.join(store, "cells")
     applied = os.path.join(store, "applied")
     profile = os.path.join(store, "profile")
-    stage = os.path.join(store, "_stage")
     rows = R.report_rows(snapshots).select(*QUEUE_KEY, "collected_at", "date_pst", "time_pst", "num_prs").withColumn(
         "snapshot_date", utc_date(F.col("collected_at")))
     key = [*QUEUE_KEY, "collected_at", "snapshot_date"]
@@ -115,22 +121,24 @@ def apply_snapshots(spark: SparkSession, snapshots: DataFrame, store: str) -> No
             F.min(F.struct("collected_at", "num_prs")).alias("first")
         )
         queues = new_cells.select(*QUEUE_KEY).distinct()
-        if TB.exists(spark, cells_path):
-            old = spark.read.parquet(cells_path).join(queues, list(QUEUE_KEY), "left_semi")
+        current = TB.read_current(spark, cells_path, QUEUE_KEY)
+        if current is not None:
+            old = current.join(queues, list(QUEUE_KEY), "left_semi")
             new_cells = old.unionByName(new_cells).groupBy(*QUEUE_KEY, "date", "hour").agg(
                 F.min("first").alias("first")
             )
-        TB.replace_partitions(spark, new_cells, cells_path, QUEUE_KEY, stage)
-        cells = spark.read.parquet(cells_path).join(queues, list(QUEUE_KEY), "left_semi").select(
+        TB.write_version(spark, new_cells, cells_path, QUEUE_KEY)
+        cells = TB.read_current(spark, cells_path, QUEUE_KEY).join(queues, list(QUEUE_KEY), "left_semi").select(
             *QUEUE_KEY, "date", "hour", F.col("first.num_prs").alias("num_prs")
         )
-        TB.replace_partitions(spark, H.hourly_profile(H.hourly_dense_grid(cells)), profile, QUEUE_KEY, stage)
+        TB.write_version(spark, H.hourly_profile(H.hourly_dense_grid(cells)), profile, QUEUE_KEY)
         rows.select(*key).distinct().write.mode("append").partitionBy("snapshot_date").parquet(applied)
     finally:
         rows.unpersist()
 
 
 def read_profile(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(store, "profile")).select(
-        *QUEUE_KEY, "date", "hour", "num_prs", "observed", "median_prs", "is_median"
-    )
+    current = TB.read_current(spark, os.path.join(store, "profile"), QUEUE_KEY)
+    if current is None:
+        raise FileNotFoundError(f"no profile under {store}")
+    return current.select(*QUEUE_KEY, "date", "hour", "num_prs", "observed", "median_prs", "is_median")

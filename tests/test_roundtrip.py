@@ -62,14 +62,16 @@ def test_report_csv_round_trip(spark, odd, tmp_out):
     src = report.queue_report_archive(spark, odd).select(*back.columns)
     assert _multiset(back) == _multiset(src)
     # One folder per queue, five columns with the header first.
-    queue_dirs = [d for d in os.listdir(out) if d.startswith("repository=")]
+    first = os.path.join(out, "v=1")
+    queue_dirs = [d for d in os.listdir(first) if d.startswith("repository=")]
     assert len(queue_dirs) == src.select("repository").distinct().count()
-    some = [os.path.join(dp, f) for dp, _, fs in os.walk(out) for f in fs if f.endswith(".csv")][0]
+    some = [os.path.join(dp, f) for dp, _, fs in os.walk(first) for f in fs if f.endswith(".csv")][0]
     with open(some, encoding="utf-8") as f:
         assert f.readline().strip() == ",".join(report_csv.REPORT_COLUMNS)
-    # Writing again replaces the earlier report.
+    # Writing again replaces the earlier report for readers; the earlier files stay.
     report.write_report_csv(spark, odd, out)
     assert report_csv.read_report_folders(spark, out).count() == src.count()
+    assert os.path.isdir(first) and os.path.isdir(os.path.join(out, "v=2"))
 
 
 def test_report_lines_reader(spark, tmp_out):
@@ -112,3 +114,16 @@ def test_legacy_folder_on_disk(spark, sf01, tmp_out):
         "source_file", F.regexp_extract("source_file", r"(stats/.*)$", 1))
     from_table = legacy_report(validate_snapshots(spark.read.parquet(f"{sf01}/snapshot_files.parquet")))
     assert _multiset(on_disk) == _multiset(from_table)
+
+
+def test_migration_keeps_nested_entries(spark, sf01, tmp_out):
+    from queuelens.sources.snapshot_files import valid_snapshots, validate_snapshots
+
+    out = os.path.join(tmp_out, "migration")
+    archive.snapshot_archive_migration(spark, sf01, out)
+    migrated = archive.read_migrated(spark, out).select("source_file", *COLS)
+    files = spark.read.parquet(f"{sf01}/snapshot_files.parquet")
+    want = valid_snapshots(validate_snapshots(files)).select("source_file", *COLS)
+    assert _multiset(migrated) == _multiset(want)
+    rejects = archive.migration_rejects(spark, out).count()
+    assert rejects == validate_snapshots(files).where("NOT valid").count()

@@ -57,7 +57,7 @@ def test_latest_depth_and_hourly_streams(spark, odd, tmp_out):
                               trigger=C.AVAILABLE_NOW).awaitTermination()
     pages = S.response_pages(read_table(spark, odd, "landed_responses"))
     latest = S.latest_per_queue(pages)
-    assert _rows(spark.read.parquet(os.path.join(tmp_out, "q")), ["repository", "branch", "response_id"]) == _rows(
+    assert _rows(C.read_latest_depth(spark, os.path.join(tmp_out, "q")), ["repository", "branch", "response_id"]) == _rows(
         latest, ["repository", "branch", "response_id"])
     exact = pages.groupBy("repository", "branch", F.date_trunc("hour", "collected_ts").alias("window_start")).agg(
         F.count(F.lit(1)).alias("polls"), F.count_if("fetch_ok").alias("ok_polls"),
