@@ -45,3 +45,14 @@ def test_sample_is_a_sub_multiset(spark, data_dir):
     sample = Counter(map(tuple, approx.sampled_report(spark, root, seed=11).collect()))
     full = Counter(map(tuple, report.queue_report_archive(spark, root).collect()))
     assert not sample - full
+
+
+def test_collect_snapshots_rerun_adds_nothing(spark, odd, tmp_out):
+    from queuelens.plans import collect
+
+    path = os.path.join(tmp_out, "archive")
+    first = collect.collect_snapshots(spark, odd, path)
+    again = collect.collect_snapshots(spark, odd, path)
+    distinct_ids = spark.read.parquet(f"{odd}/landed_responses.parquet").select("response_id").distinct().count()
+    assert first.count() == again.count() == distinct_ids
+    assert A.read_archive(spark, path).count() == distinct_ids
