@@ -109,8 +109,8 @@ def response_pages(landed: DataFrame, distinct: bool = True) -> DataFrame:
 
 
 def distinct_small(rows: DataFrame) -> DataFrame:
-    """Drop copies of a redelivered response from already-reduced rows."""
-    return rows.dropDuplicates(["response_id"])
+    """Drop copies of a redelivered response from already-reduced rows (copies reduce to equal rows)."""
+    return rows.distinct()
 
 
 def kept_nodes(max_entries: int | None = MAX_ENTRIES) -> Column:

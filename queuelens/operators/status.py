@@ -62,8 +62,13 @@ def number_entries(entries: DataFrame, group: str = "poll_id", order: tuple[str,
 
 
 def distinct_checks(checks: DataFrame) -> DataFrame:
-    """One row per (entry_id, check_no): repeated rows are exact copies."""
-    return checks.dropDuplicates(["entry_id", "check_no"])
+    """One row per (entry_id, check_no).
+
+    Rows sharing that key are whole-row copies, so a plain ``distinct`` gives
+    the same rows as de-duplicating on the key, but as a hash aggregate with
+    map-side combining instead of a sort-based one over the largest table.
+    """
+    return checks.distinct()
 
 
 def classify_checks(checks: DataFrame) -> DataFrame:

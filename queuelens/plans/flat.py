@@ -28,7 +28,7 @@ def kept_checks(checks: DataFrame, max_checks: int | None = MAX_CHECKS) -> DataF
     later grouping all reuse that partitioning.
     """
     w = Window.partitionBy("entry_id").orderBy("check_no")
-    ranked = checks.repartition("entry_id").dropDuplicates(["entry_id", "check_no"]).withColumn(
+    ranked = ST.distinct_checks(checks.repartition("entry_id")).withColumn(
         "check_rank", F.row_number().over(w)
     )
     return ranked if max_checks is None else ranked.where(F.col("check_rank") <= max_checks)

@@ -52,5 +52,9 @@ def with_fetch_outcome(decoded: DataFrame) -> DataFrame:
 
 
 def distinct_responses(df: DataFrame) -> DataFrame:
-    """One row per ``response_id``: a redelivered response repeats the whole row."""
-    return df.dropDuplicates(["response_id"])
+    """One row per ``response_id``: a redelivered response repeats the whole row.
+
+    Because copies are whole-row equal, ``distinct`` (a hash aggregate with
+    map-side combining) gives the same rows as de-duplicating on the id.
+    """
+    return df.distinct()
