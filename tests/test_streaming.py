@@ -103,3 +103,17 @@ def test_profile_backfill_equals_batch(spark, sf01, tmp_out):
     got = I.read_profile(spark, tmp_out)
     want = H.depth_profile(R.report_rows(snaps))
     assert _rows(got, got.columns) == _rows(want, got.columns)
+
+
+def test_collection_with_processing_time_trigger(spark, odd, tmp_out):
+    landing, arch, ckpt = (os.path.join(tmp_out, x) for x in ("landing", "archive", "ckpt"))
+    _land(spark, odd, landing, [0])
+    q = C.start_collection(spark, landing, arch, ckpt, trigger="1 second")
+    try:
+        q.processAllAvailable()
+        _land(spark, odd, landing, [1])
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    batch = S.build_snapshots(read_table(spark, odd, "landed_responses"))
+    assert _rows(A.read_archive(spark, arch), ["response_id"]) == _rows(batch, ["response_id"])
