@@ -25,12 +25,17 @@ def queue_report_archive(spark: SparkSession, root: str) -> DataFrame:
     return R.report_rows(archive(spark, root))
 
 
-def select_queue(spark: SparkSession, root: str, repository: str = "northwind-labs/core-platform", branch: str = "main") -> DataFrame:
-    """Archive rows of one queue, unchanged (entries included); pushed into the scan."""
+def select_queue_rows(spark: SparkSession, root: str, repository: str, branch: str = "main") -> DataFrame:
+    """Archive rows of one queue, whole and unchanged (entries included); the filter reaches the scan."""
     snaps = archive(spark, root)
     return snaps.where((F.col("repository") == repository) & (F.col("branch") == branch))
 
 
+def select_queue(spark: SparkSession, root: str, repository: str = "northwind-labs/core-platform", branch: str = "main") -> DataFrame:
+    """One queue's archive rows, shown by time, queue and stored size; ``select_queue_rows`` keeps the entries."""
+    return select_queue_rows(spark, root, repository, branch).select("timestamp", "repository", "branch", "total_prs")
+
+
 def queue_depth(spark: SparkSession, root: str) -> DataFrame:
     """Depth of every archived snapshot: stored size, else entries, else 0."""
     return archive(spark, root).select("repository", "branch", "timestamp", R.queue_depth().alias("num_prs"))
