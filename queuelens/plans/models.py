@@ -20,16 +20,25 @@ def depth_forecast(spark: SparkSession, root: str, horizon_hours: int = 24) -> D
     return M.depth_forecast(queue_report_archive(spark, root), horizon_hours)
 
 
-def wait_time_model(spark: SparkSession, root: str) -> DataFrame:
+def wait_time_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Train on earlier sightings, predict the wait of held-out later ones.
 
     Returns the held-out sightings with actual and predicted remaining wait
-    in minutes, so accuracy can be read straight from the result.
+    in minutes, so accuracy can be read straight from the result.  With
+    ``model_path`` the fitted pipeline is also saved there (a new folder), for
+    scoring new sightings with ``PipelineModel.load``.
     """
     rows = M.wait_sightings(sightings(spark, root)).persist()
     train, test = M.time_split(rows)
     model = M.fit_wait_model(train)
-    pred = model.transform(test)
+    if model_path is not None:
+        model.write().save(model_path)
+    return predict_wait(model, test)
+
+
+def predict_wait(model, sightings_rows: DataFrame) -> DataFrame:
+    """Remaining-wait predictions (never below zero) for rows shaped like ``wait_sightings``."""
+    pred = model.transform(sightings_rows)
     return pred.select(
         "repository", "branch", "pr_number", "collected_at", "position", "depth", "hour",
         "wait_minutes", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_wait_minutes"),

@@ -107,3 +107,19 @@ def test_anomalies_flag_injected_outlier(spark, data_dir):
     flags = M.head_runtime_anomalies(base.unionByName(outlier))
     assert flags.where("is_anomaly AND top_job_ci_runtime_minutes = 14400.0").count() == 1
     assert models.head_runtime_anomalies(spark, f"{data_dir}/sf0.1").where("is_anomaly").count() < base.count() * 0.05
+
+
+def test_saved_wait_model_predicts_the_same(spark, sf01, tmp_out):
+    import os
+
+    from pyspark.ml import PipelineModel
+
+    path = os.path.join(tmp_out, "wait_model")
+    first = models.wait_time_model(spark, sf01, model_path=path)
+    rows = M.wait_sightings(stats.sightings(spark, sf01))
+    _, test = M.time_split(rows)
+    again = models.predict_wait(PipelineModel.load(path), test)
+    key = ["repository", "branch", "pr_number", "collected_at"]
+    a = sorted((tuple(r[:4]), r.predicted_wait_minutes) for r in first.select(*key, "predicted_wait_minutes").collect())
+    b = sorted((tuple(r[:4]), r.predicted_wait_minutes) for r in again.select(*key, "predicted_wait_minutes").collect())
+    assert a == b
