@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from queuelens.functions.checks import check_name, check_status, details_url
 from queuelens.operators import status as ST
-from queuelens.functions.times import utc_date
-from queuelens.operators.snapshots import MAX_CHECKS, MAX_ENTRIES, earliest_start
+from queuelens.functions.times import time_in_queue_text, utc_date
+from queuelens.operators.snapshots import MAX_CHECKS, MAX_ENTRIES, age_seconds, earliest_start
 from queuelens.session import QUEUE_KEY, path_exists, run_dir, table
 from queuelens.sources import archive as A
 
@@ -88,6 +88,10 @@ def nest_polls(
 ) -> DataFrame:
     """One nested snapshot per poll from the flat tables, entries and checks in order.
 
+    The result has the archive's snapshot shape (``timestamp`` text and each
+    entry's ``time_in_queue`` included), so it can be reported on like any
+    collected snapshot.
+
     Checks are grouped per entry (at most ``max_checks`` each) and entries per
     poll (at most ``max_entries`` each), so every collected list is bounded by
     the page cap.  A failed or empty poll keeps its row with an empty list.
@@ -141,6 +145,7 @@ def nest_polls(
         F.col("author"),
         F.col("enqueued_at"),
         F.col("estimated_time_to_merge").alias("estimated_time_to_merge_seconds"),
+        F.lit(None).cast("string").alias("time_in_queue"),
         F.when(commit, F.struct(F.col("head_oid").alias("sha"), F.col("commit_url").alias("url"))).alias("commit"),
         F.when(commit, ci).alias("ci_status"),
     )
@@ -148,14 +153,21 @@ def nest_polls(
         F.sort_array(F.collect_list(entry)).alias("el")
     )
     ok = F.col("fetch_error").isNull()
-    entries_out = F.transform(F.coalesce(F.when(ok, F.col("el")), F.array()), lambda e: e.dropFields("entry_no"))
+    collected = F.col("collected_at")
+
+    def finish(e):
+        age = time_in_queue_text(age_seconds(collected, e["enqueued_at"]))
+        return e.dropFields("entry_no").withField("time_in_queue", age)
+
+    entries_out = F.transform(F.coalesce(F.when(ok, F.col("el")), F.array()), finish)
     return polls.join(per_poll, "poll_id", "left").select(
         "poll_id",
         *QUEUE_KEY,
         "collected_at",
         ok.alias("fetch_ok"),
         F.size(entries_out).cast("long").alias("total_prs"),
-        utc_date(F.col("collected_at")).alias("snapshot_date"),
+        F.date_format(collected, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("timestamp"),
+        utc_date(collected).alias("snapshot_date"),
         entries_out.alias("entries"),
     )
 

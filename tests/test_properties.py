@@ -60,3 +60,15 @@ def test_no_python_in_plans(spark, odd, job):
     plan = job(spark, odd)._jdf.queryExecution().executedPlan().toString()
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in plan
+
+
+def test_flat_snapshots_have_the_archive_shape(spark, sf01):
+    from queuelens.schemas import SNAPSHOT
+
+    snaps = flat.nest_polls(read_table(spark, sf01, "queue_polls"), read_table(spark, sf01, "queue_entries"),
+                            read_table(spark, sf01, "entry_checks"))
+    assert snaps.schema["entries"].dataType.elementType.names == SNAPSHOT["entries"].dataType.elementType.names
+    rows = R.report_rows(snaps)
+    assert rows.count() == snaps.count()
+    ages = snaps.selectExpr("inline(entries)").where("enqueued_at IS NOT NULL AND time_in_queue IS NULL").count()
+    assert ages == 0
