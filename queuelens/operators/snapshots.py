@@ -50,11 +50,12 @@ def earliest_start(starts: Column) -> Column:
     return F.array_min(F.filter(starts, lambda s: s.isNotNull() & (s != "")))
 
 
-def rollup(node: Column, max_checks: int | None = MAX_CHECKS) -> Column:
+def rollup(node: Column, max_checks: int | None = MAX_CHECKS, with_checks: bool = True) -> Column:
     """``ci_status`` of an entry: counts on raw status, state, CI start, checks.
 
     Null without a head commit.  With a commit but no roll-up the counts are 0,
-    the state and start are null and the check list is empty.
+    the state and start are null and the check list is empty.  Jobs that need
+    only the counts pass ``with_checks=False`` and skip building the list.
     """
     roll = node["headCommit"]["statusCheckRollup"]
     raw = raw_contexts(node, max_checks)
@@ -67,7 +68,7 @@ def rollup(node: Column, max_checks: int | None = MAX_CHECKS) -> Column:
         F.when(has, _count_status(raw, "IN_PROGRESS")).otherwise(zero).alias("running"),
         F.when(has, _count_status(raw, "COMPLETED")).otherwise(zero).alias("completed"),
         F.when(has, _count_status(raw, "QUEUED")).otherwise(zero).alias("queued"),
-        F.transform(raw, normalize_check).alias("checks"),
+        *([F.transform(raw, normalize_check).alias("checks")] if with_checks else []),
     )
     return F.when(node["headCommit"].isNotNull(), status)
 
@@ -233,7 +234,7 @@ def normalize_checks(landed: DataFrame, max_checks: int | None = MAX_CHECKS) ->
 def entry_rollups(landed: DataFrame, max_checks: int | None = MAX_CHECKS) -> DataFrame:
     """Roll-up of every kept entry that has a head commit."""
     e = response_entries(landed).where(F.col("node")["headCommit"].isNotNull())
-    return e.select("response_id", "entry_no", rollup(F.col("node"), max_checks).alias("ci"))
+    return e.select("response_id", "entry_no", rollup(F.col("node"), max_checks, with_checks=False).alias("ci"))
 
 
 def time_in_queue(landed: DataFrame) -> DataFrame:

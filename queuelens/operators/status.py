@@ -24,7 +24,7 @@ def status_listing(entries: DataFrame) -> DataFrame:
     n = F.col("node")
     pr = n["pullRequest"]
     eta = F.nullif(n["estimatedTimeToMerge"], F.lit(0))
-    ci = rollup(n)
+    ci = rollup(n, with_checks=False)
     has_commit = n["headCommit"].isNotNull()
     return entries.select(
         "response_id",
