@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from queuelens.functions.checks import check_name, check_status, details_url
 from queuelens.functions.times import micros_between, parse_instant, time_in_queue_text, utc_date
+from queuelens.schemas import RESPONSE, RESPONSE_SHAPE
 from queuelens.sources.responses import decode_responses, distinct_responses, with_fetch_outcome
 
 MAX_ENTRIES = 100
@@ -97,7 +98,7 @@ def normalize_node(node: Column, collected: Column, max_checks: int | None = MAX
     )
 
 
-def response_pages(landed: DataFrame, distinct: bool = True) -> DataFrame:
+def response_pages(landed: DataFrame, distinct: bool = True, schema=RESPONSE) -> DataFrame:
     """Decoded responses with ``fetch_ok``; one row per response id by default.
 
     Copies of a response are whole-row identical, so they are dropped before
@@ -106,7 +107,7 @@ def response_pages(landed: DataFrame, distinct: bool = True) -> DataFrame:
     small rows instead (``distinct_small``).
     """
     raw = distinct_responses(landed) if distinct else landed
-    return with_fetch_outcome(decode_responses(raw)).drop("body")
+    return with_fetch_outcome(decode_responses(raw, schema)).drop("body")
 
 
 def distinct_small(rows: DataFrame) -> DataFrame:
@@ -148,7 +149,7 @@ def build_snapshots(
 
 def extract_entries(landed: DataFrame) -> DataFrame:
     """Per distinct response: fetch outcome and the uncapped number of nodes."""
-    pages = response_pages(landed, distinct=False)
+    pages = response_pages(landed, distinct=False, schema=RESPONSE_SHAPE)
     return distinct_small(pages.select(
         "response_id",
         "repository",
@@ -161,7 +162,7 @@ def extract_entries(landed: DataFrame) -> DataFrame:
 
 def cap_page(landed: DataFrame, max_entries: int | None = MAX_ENTRIES, max_checks: int | None = MAX_CHECKS) -> DataFrame:
     """What the page cap keeps and cuts, per distinct successful response."""
-    pages = response_pages(landed, distinct=False).where("fetch_ok")
+    pages = response_pages(landed, distinct=False, schema=RESPONSE_SHAPE).where("fetch_ok")
     kept = kept_nodes(max_entries)
     lengths = F.transform(kept, lambda n: F.coalesce(F.size(n["headCommit"]["statusCheckRollup"]["contexts"]["nodes"]), F.lit(0)))
     capped = lengths if max_checks is None else F.transform(lengths, lambda x: F.least(x, F.lit(max_checks)))

@@ -12,6 +12,7 @@ from queuelens.operators import status as ST
 from queuelens.session import QUEUE_KEY, path_exists, prepare, read_table, run_dir
 from queuelens.sources import archive as A
 from queuelens.functions.times import parse_instant
+from queuelens.schemas import RESPONSE_SHAPE
 from queuelens.sources.responses import decode_responses as _decode
 
 
@@ -22,7 +23,7 @@ def landed(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_responses(spark: SparkSession, root: str) -> DataFrame:
     """Every landed row (copies kept) with its parsed time, body validity and page counts."""
-    d = _decode(landed(spark, root))
+    d = _decode(landed(spark, root), RESPONSE_SHAPE)
     return d.select(
         "response_id", "repository", "branch",
         F.col("collected_ts").alias("collected_at"),

@@ -102,6 +102,30 @@ RESPONSE = T.StructType([
     ])),
 ])
 
+# Only what counting entries and checks needs: the reader skips every other field.
+RESPONSE_SHAPE = T.StructType([
+    T.StructField("data", T.StructType([
+        T.StructField("repository", T.StructType([
+            T.StructField("mergeQueue", T.StructType([
+                T.StructField("entries", T.StructType([
+                    T.StructField("totalCount", T.LongType()),
+                    T.StructField("nodes", T.ArrayType(T.StructType([
+                        T.StructField("headCommit", T.StructType([
+                            T.StructField("statusCheckRollup", T.StructType([
+                                T.StructField("contexts", T.StructType([
+                                    T.StructField("nodes", T.ArrayType(T.StructType([
+                                        T.StructField("status", T.StringType()),
+                                    ]))),
+                                ])),
+                            ])),
+                        ])),
+                    ]))),
+                ])),
+            ])),
+        ])),
+    ])),
+])
+
 # Envelope of one landed response, as the collector records it.
 LANDED = T.StructType([
     T.StructField("response_id", T.LongType()),

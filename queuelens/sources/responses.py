@@ -18,17 +18,18 @@ def read_responses(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return reader.json(path) if fmt == "json" else reader.parquet(path)
 
 
-def decode_responses(landed: DataFrame) -> DataFrame:
+def decode_responses(landed: DataFrame, schema=RESPONSE) -> DataFrame:
     """Add ``collected_ts``, ``body_ok``, ``has_errors``, ``nodes`` and counts.
 
     ``body_ok`` is true when the body is one complete JSON object.
     ``has_errors`` is true when such a body has a top-level ``errors`` key,
     even beside data.  ``nodes`` is the raw node array of the merge queue,
     null when any level of the path is missing or the body is not valid.
+    ``schema`` may be narrowed (``RESPONSE_SHAPE``) for jobs that only count.
     """
     keys = F.json_object_keys("body")
     body_ok = F.coalesce(keys.isNotNull() & F.col("body").rlike(_OBJECT_SHAPE), F.lit(False))
-    parsed = F.from_json("body", RESPONSE)
+    parsed = F.from_json("body", schema)
     page = parsed["data"]["repository"]["mergeQueue"]["entries"]
     return landed.select(
         "*",
