@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from queuelens.functions.times import parse_instant, report_date, report_time
 from queuelens.operators import report as R
 from queuelens.session import QUEUE_KEY, prepare, read_table, run_dir
+from queuelens.schemas import SNAPSHOT_REPORT_SHAPE
 from queuelens.sources import report_csv
 from queuelens.sources.snapshot_files import valid_snapshots, validate_snapshots
 
@@ -107,12 +108,12 @@ def snapshot_files(spark: SparkSession, root: str) -> DataFrame:
 
 def validate(spark: SparkSession, root: str) -> DataFrame:
     """Every snapshot file with ``valid`` and the first ``reject_reason``."""
-    return validate_snapshots(snapshot_files(spark, root)).select("source_file", "valid", "reject_reason")
+    return validate_snapshots(snapshot_files(spark, root), SNAPSHOT_REPORT_SHAPE).select("source_file", "valid", "reject_reason")
 
 
 def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     """Files found, rows produced and files rejected for one report run."""
-    return R.ingest_counts(validate_snapshots(snapshot_files(spark, root)))
+    return R.ingest_counts(validate_snapshots(snapshot_files(spark, root), SNAPSHOT_REPORT_SHAPE))
 
 
 def legacy_report(validated: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def queue_report(spark: SparkSession, root: str, out: str | None = None) -> Data
     is also what is returned.
     """
     out = out or run_dir(spark, "queue_report")
-    validated = validate_snapshots(snapshot_files(spark, root))
+    validated = validate_snapshots(snapshot_files(spark, root), SNAPSHOT_REPORT_SHAPE)
     observed = Observation("ingest")
     checked = R.report_columns(validated.select("source_file", "modified_at", "valid", "reject_reason", "snapshot.*"),
                                keep=("source_file", "modified_at", "valid", "reject_reason"))
@@ -159,5 +160,5 @@ def rejected_files(spark: SparkSession, out: str) -> DataFrame:
 
 def report_order(spark: SparkSession, root: str) -> DataFrame:
     """Legacy report rows numbered per queue in file-name order."""
-    report = legacy_report(validate_snapshots(snapshot_files(spark, root)))
+    report = legacy_report(validate_snapshots(snapshot_files(spark, root), SNAPSHOT_REPORT_SHAPE))
     return R.order_report(report).select("source_file", *QUEUE_KEY, "collected_at", "row_no")

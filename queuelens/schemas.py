@@ -49,6 +49,18 @@ SNAPSHOT = T.StructType([
     T.StructField("entries", T.ArrayType(ENTRY)),
 ])
 
+# What validation and the report read from a snapshot: the reader skips the rest.
+SNAPSHOT_REPORT_SHAPE = T.StructType([
+    T.StructField("timestamp", T.StringType()),
+    T.StructField("repository", T.StringType()),
+    T.StructField("branch", T.StringType()),
+    T.StructField("total_prs", T.LongType()),
+    T.StructField("entries", T.ArrayType(T.StructType([
+        T.StructField("estimated_time_to_merge_seconds", T.LongType()),
+        T.StructField("ci_status", T.StructType([T.StructField("ci_started_at", T.StringType())])),
+    ]))),
+])
+
 # A context node of a check roll-up: a check run fills the first six fields,
 # a status context the last three.
 CONTEXT_NODE = T.StructType([

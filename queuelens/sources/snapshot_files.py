@@ -51,7 +51,7 @@ def snapshot_files_only(files: DataFrame) -> DataFrame:
     return files.where(file_name(F.col("file_path")).rlike(SNAPSHOT_FILE_NAME))
 
 
-def validate_snapshots(files: DataFrame) -> DataFrame:
+def validate_snapshots(files: DataFrame, schema=SNAPSHOT) -> DataFrame:
     """Parse each snapshot file and give the first reason it is rejected.
 
     Columns: source_file, modified_at, snapshot (parsed struct), collected_at,
@@ -59,11 +59,12 @@ def validate_snapshots(files: DataFrame) -> DataFrame:
     complete JSON object; ``no_timestamp`` when the timestamp is absent, null
     or empty; ``bad_timestamp`` when it is not ISO; ``bad_ci_start`` when the
     head entry's CI start is non-empty and not ISO.  Other fields never make a
-    file invalid.
+    file invalid.  Jobs that only report pass ``SNAPSHOT_REPORT_SHAPE`` so the
+    reader skips the checks and other entry fields.
     """
     content = F.col("content")
     is_json = F.coalesce(F.json_object_keys(content).isNotNull() & content.rlike(_OBJECT_SHAPE), F.lit(False))
-    snap = F.from_json(content, SNAPSHOT)
+    snap = F.from_json(content, schema)
     parsed = snapshot_files_only(files).select(
         F.col("file_path").alias("source_file"),
         "modified_at",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.functions.times import utc_date
+from queuelens.schemas import SNAPSHOT_REPORT_SHAPE
 from queuelens.operators import hourly as H
 from queuelens.operators import report as R
 from queuelens.session import QUEUE_KEY, prepare
@@ -58,7 +59,7 @@ def update_report(
         batch = batch.where(F.col("modified_at") >= F.lit(since))
     if up_to is not None:
         batch = batch.where(F.col("modified_at") <= F.lit(up_to))
-    validated = validate_snapshots(snapshot_files_only(batch)).persist()
+    validated = validate_snapshots(snapshot_files_only(batch), SNAPSHOT_REPORT_SHAPE).persist()
     try:
         taken = validated.count()
         if taken == 0:
