@@ -127,3 +127,26 @@ def test_migration_keeps_nested_entries(spark, sf01, tmp_out):
     assert _multiset(migrated) == _multiset(want)
     rejects = archive.migration_rejects(spark, out).count()
     assert rejects == validate_snapshots(files).where("NOT valid").count()
+
+
+def test_report_files_on_disk_give_queue_from_path(spark, sf01, tmp_out):
+    from queuelens.operators import hourly as H
+    from queuelens.plans.hourly import queue_of_report_file
+
+    rows = spark.read.parquet(f"{sf01}/report_lines.parquet").orderBy("file_name", "line_no").collect()
+    files = {}
+    for r in rows:
+        files.setdefault(r.file_name, []).append(r.line)
+    for name, lines in files.items():
+        target = os.path.join(tmp_out, name)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    lines = report_csv.read_report_lines(spark, os.path.join(tmp_out, "reports"))
+    loaded = report_csv.load_report(lines).select("*", *queue_of_report_file())
+    queues = {(r.repository, r.branch) for r in loaded.select("repository", "branch").distinct().collect()}
+    want = {("/".join(n.split("/")[1:3]), "/".join(n.split("/")[3:-1])) for n in files}
+    assert queues == want
+    table_rows = report_csv.load_report(spark.read.parquet(f"{sf01}/report_lines.parquet")).count()
+    assert loaded.count() == table_rows
+    assert H.with_date_hour(loaded, F.to_date("datetime_pst"), F.hour("datetime_pst")).where("hour IS NULL").count() == 0
