@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from queuelens.llm import decontamination, fertility, licenses, mixing, near_duplicates, secrets, toxicity
+from queuelens.llm import decontamination, fertility, licenses, mixing, near_duplicates, paragraphs, secrets, toxicity
 from queuelens.session import run_dir, table
 
 
@@ -41,3 +41,8 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
     """Licenses that every document names or quotes."""
     return licenses.license_labels(table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Paragraphs that documents share, and which copies to remove."""
+    return paragraphs.repeated_passages(table(spark, root, "documents"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from queuelens.llm.staging import staged
+
 #: License names, found word by word, and their labels.
 PHRASES = [
     ("gnu general public license", "gpl"),
@@ -69,7 +71,7 @@ def license_labels(docs: DataFrame) -> DataFrame:
     votes = grams.join(templates, "gram").withColumn("diagonal", F.col("word") - F.col("place"))
     key = ["doc_id", "template", "label", "phrase", "pairs"]
     # Distinct places: repeated rows vote once.
-    diagonals = votes.groupBy(*key, "diagonal").agg(F.count_distinct("place").alias("votes"))
+    diagonals = staged(votes.groupBy(*key, "diagonal").agg(F.count_distinct("place").alias("votes")), "licenses")
 
     names = diagonals.where("phrase and votes = pairs").select("doc_id", "label", "phrase", F.lit(1.0).alias("share"), F.col("diagonal").alias("start"))
     ordered = Window.partitionBy("doc_id", "template").orderBy("diagonal")

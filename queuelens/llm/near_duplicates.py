@@ -57,13 +57,13 @@ def _document_sets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, i
         yield *tokens.distinct(*tokens.shingles(*tokens.word_hashes(data, borders))), len(borders) - 1
 
 
-def _set_key(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+def set_keys(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A 64-bit name for each set, the same for equal sets."""
     total = np.r_[np.uint64(0), np.cumsum(tokens.mix(values ^ np.uint64(0xA0761D6478BD642F)))]
     return tokens.mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
-def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
+def shingle_lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
@@ -79,8 +79,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [
                     batch.column("doc_id").slice(done, n),
                     pa.array(np.diff(first)),
-                    pa.array(_set_key(values, first)),
-                    _lists(bands.ravel(), np.arange(n + 1) * bands.shape[1]),
+                    pa.array(set_keys(values, first)),
+                    shingle_lists(bands.ravel(), np.arange(n + 1) * bands.shape[1]),
                 ],
                 names=["doc_id", "n_shingles", "node", "bands"],
             )
@@ -91,10 +91,10 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for values, group, n in _document_sets(batch.column("text")):
             first = np.searchsorted(group, np.arange(n + 1))
-            yield pa.RecordBatch.from_arrays([pa.array(_set_key(values, first)), _lists(values, first)], names=["node", "items"])
+            yield pa.RecordBatch.from_arrays([pa.array(set_keys(values, first)), shingle_lists(values, first)], names=["node", "items"])
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose sets are similar enough."""
     for batch in batches:
         keep = []
@@ -153,7 +153,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("left")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("items").alias("right")), "b")
         .select("a", "b", "left", "right")
-        .mapInArrow(_confirmed, "a long, b long")
+        .mapInArrow(confirmed, "a long, b long")
     )
     grouped = components(links, "near_duplicates")
     named = classes.select("node", "doc_id").join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
