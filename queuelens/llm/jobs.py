@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from queuelens.llm import decontamination, fertility, licenses, mixing, near_duplicates, paragraphs, secrets, toxicity
+from queuelens.llm import decontamination, fertility, licenses, mixing, near_duplicates, paragraphs, secrets, substrings, toxicity
 from queuelens.session import run_dir, table
 
 
@@ -46,3 +46,8 @@ def license_scan(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Paragraphs that documents share, and which copies to remove."""
     return paragraphs.repeated_passages(table(spark, root, "documents"))
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the byte strings that occur earlier."""
+    return substrings.remove_repeats(table(spark, root, "documents"))
