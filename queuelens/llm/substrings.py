@@ -130,6 +130,9 @@ def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def search(table: pa.Table) -> pa.RecordBatch:
         table = table.sort_by([("doc_id", "ascending"), ("place", "ascending")])
+        doc_id, place = table["doc_id"].to_numpy(), table["place"].to_numpy()
+        # Repeated rows of a document bring the same stretch again.
+        table = table.filter(pa.array(np.r_[True, (doc_id[1:] != doc_id[:-1]) | (place[1:] != place[:-1])]))
         parts = table["bytes"].to_pylist()
         borders = np.r_[0, np.cumsum([len(x) for x in parts])]
         later = later_places(np.frombuffer(b"".join(parts), np.uint8), borders)
@@ -171,6 +174,8 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of listed stretches."""
     for batch in batches:
         for text, doc_id, stretches in zip(*(batch.column(c) for c in ("text", "doc_id", "stretches"))):
+            if not stretches.is_valid:
+                continue
             raw = text.as_py().encode()
             anchor = stretches.values.field("anchor").to_numpy()
             place = stretches.values.field("place").to_numpy()
@@ -228,7 +233,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     met = staged(met.where("again or varied"), "substrings")
     stretches = met.where("not again").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "place")).alias("stretches"))
-    texts = named.join(stretches.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "stretches")
+    # Both joins below keep every document, so that they share one shuffle of the texts.
+    texts = docs.join(stretches.hint("shuffle_hash"), "doc_id", "left")
     pieces = texts.mapInArrow(_cut_out, "anchor long, doc_id long, place long, bytes binary")
     varied = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_indexed, "doc_id long, place long")
     places = met.where("again").select("doc_id", "place").union(varied).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
