@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from queuelens.functions.text import one_decimal
 
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_ZONED = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_ZONED = r"(Z|[+-]\d{2}:\d{2})\z"
 
 MICROS_PER_MINUTE = 60_000_000
 

@@ -736,7 +736,7 @@ WITH ok AS (
 ), prs AS (
     SELECT repository, branch, pr_number, min(collected_at) AS first_seen, max(collected_at) AS last_seen FROM ok GROUP BY 1, 2, 3
 ), last_poll AS (
-    SELECT repository, branch, max(collected_at) AS queue_last FROM ok GROUP BY 1, 2
+    SELECT repository, branch, max(collected_at) AS queue_last FROM queue_polls WHERE fetch_error IS NULL GROUP BY 1, 2
 )
 SELECT p.repository, p.branch, CAST(make_timestamp(epoch_us(p.last_seen) - 28800000000) AS DATE) AS date,
        count(*) AS prs_left,

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from queuelens.functions.times import parse_instant
 from queuelens.schemas import LANDED, RESPONSE
 
-# Whole text is one JSON object: the parser tolerates trailing junk, this does not.
-_OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
+
+
+def one_document(text: F.Column) -> F.Column:
+    """Whether a text is one JSON document to its end; the parser alone stops after the first."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
 
 
 def read_responses(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -28,7 +31,7 @@ def decode_responses(landed: DataFrame, schema=RESPONSE) -> DataFrame:
     ``schema`` may be narrowed (``RESPONSE_SHAPE``) for jobs that only count.
     """
     keys = F.json_object_keys("body")
-    body_ok = F.coalesce(keys.isNotNull() & F.col("body").rlike(_OBJECT_SHAPE), F.lit(False))
+    body_ok = F.coalesce(keys.isNotNull() & one_document(F.col("body")), F.lit(False))
     parsed = F.from_json("body", schema)
     page = parsed["data"]["repository"]["mergeQueue"]["entries"]
     return landed.select(

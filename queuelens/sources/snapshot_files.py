@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from queuelens.sources.responses import one_document
 from queuelens.functions.times import parse_instant
 from queuelens.schemas import SNAPSHOT
 
 SNAPSHOT_FILE_NAME = r"^merge_queue_.*\.json$"
-_OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
 
 # Reasons a snapshot file is set aside, in the order they are tested.
 NOT_JSON = "not_json"
@@ -63,7 +63,7 @@ def validate_snapshots(files: DataFrame, schema=SNAPSHOT) -> DataFrame:
     reader skips the checks and other entry fields.
     """
     content = F.col("content")
-    is_json = F.coalesce(F.json_object_keys(content).isNotNull() & content.rlike(_OBJECT_SHAPE), F.lit(False))
+    is_json = F.coalesce(F.json_object_keys(content).isNotNull() & one_document(content), F.lit(False))
     snap = F.from_json(content, schema)
     parsed = snapshot_files_only(files).select(
         F.col("file_path").alias("source_file"),

@@ -39,8 +39,11 @@ def test_throughput_ignores_prs_still_queued(spark):
     polls = _polls(spark, [(1, 0, False), (2, 30, False), (3, 60, False)])
     entries = _entries(spark, [(10, 1, 7, "a"), (11, 2, 7, "a"), (12, 2, 8, "b"), (13, 3, 8, "b")])
     seen = ST.sightings(polls, entries)
-    rows = ST.queue_throughput(seen).collect()
+    rows = ST.queue_throughput(seen, polls).collect()
     assert [(r.prs_left, r.avg_minutes_queued) for r in rows] == [(1, 30.0)]
+    # A last poll that finds the queue empty means that the rest has left, too.
+    emptied = _polls(spark, [(1, 0, False), (2, 30, False), (3, 60, False), (4, 90, False)])
+    assert [r.prs_left for r in ST.queue_throughput(ST.sightings(emptied, entries), emptied).collect()] == [2]
 
 
 def test_flaky_commit_fails_then_passes(spark):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from queuelens.operators import hourly as H
@@ -30,9 +32,10 @@ def _land(spark, odd, landing, halves):
         spark.createDataFrame(parts[i], landed.schema).write.mode("append").parquet(landing)
 
 
-def test_collection_stream_equals_batch_after_restart(spark, odd, tmp_out):
+@pytest.mark.parametrize("halves", [(0, 1), (1, 0)])
+def test_collection_stream_equals_batch_after_restart(spark, odd, tmp_out, halves):
     landing, arch, rep, ckpt = (os.path.join(tmp_out, x) for x in ("landing", "archive", "report", "ckpt"))
-    for half in (0, 1):
+    for half in halves:
         _land(spark, odd, landing, [half])
         C.start_collection(spark, landing, arch, ckpt, report=rep, trigger=C.AVAILABLE_NOW).awaitTermination()
     batch = S.build_snapshots(read_table(spark, odd, "landed_responses"))
@@ -47,9 +50,33 @@ def test_collection_stream_equals_batch_after_restart(spark, odd, tmp_out):
     assert A.read_archive(spark, arch).count() == batch.count()
 
 
-def test_latest_depth_and_hourly_streams(spark, odd, tmp_out):
-    landing = os.path.join(tmp_out, "landing")
+def test_hourly_stream_restarts_after_a_crash_before_its_commit(spark, odd, tmp_out):
+    landing, table, ckpt = (os.path.join(tmp_out, x) for x in ("landing", "h", "ckpt"))
     for half in (0, 1):
+        _land(spark, odd, landing, [half])
+        C.start_depth_by_hour(spark, landing, table, ckpt, trigger=C.AVAILABLE_NOW).awaitTermination()
+    before = _rows(C.read_depth_by_hour(spark, table), ["repository", "branch", "polls", "sum_depth"])
+    # What a crash leaves: the table has the last batch, the checkpoint doesn't know it.
+    shutil.copytree(ckpt, ckpt + "2", ignore=lambda folder, names: {"1", ".1.crc"} & set(names) if folder.endswith("commits") else set())
+    C.start_depth_by_hour(spark, landing, table, ckpt + "2", trigger=C.AVAILABLE_NOW).awaitTermination()
+    assert _rows(C.read_depth_by_hour(spark, table), ["repository", "branch", "polls", "sum_depth"]) == before
+
+
+def test_older_poll_never_replaces_a_newer_one(spark, odd, tmp_out):
+    for half in (1, 0):
+        landing = os.path.join(tmp_out, f"landing{half}")
+        _land(spark, odd, landing, [half])
+        C.start_latest_depth(spark, landing, os.path.join(tmp_out, "q"), os.path.join(tmp_out, f"c{half}"),
+                             trigger=C.AVAILABLE_NOW).awaitTermination()
+    latest = S.latest_per_queue(S.response_pages(read_table(spark, odd, "landed_responses")))
+    cols = ["repository", "branch", "response_id"]
+    assert _rows(C.read_latest_depth(spark, os.path.join(tmp_out, "q")), cols) == _rows(latest, cols)
+
+
+@pytest.mark.parametrize("halves", [(0, 1), (1, 0)])
+def test_latest_depth_and_hourly_streams(spark, odd, tmp_out, halves):
+    landing = os.path.join(tmp_out, "landing")
+    for half in halves:
         _land(spark, odd, landing, [half])
         C.start_latest_depth(spark, landing, os.path.join(tmp_out, "q"), os.path.join(tmp_out, "c1"),
                              trigger=C.AVAILABLE_NOW).awaitTermination()
