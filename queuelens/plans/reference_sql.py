@@ -798,3 +798,76 @@ WITH c AS (SELECT DISTINCT * FROM entry_checks),
 n AS (SELECT coalesce(nullif(name, ''), context, 'Unknown') AS name, count(*) AS cnt FROM c GROUP BY 1)
 SELECT name, CAST(cnt AS DOUBLE) AS est_count FROM n WHERE cnt >= 0.01 * (SELECT count(*) FROM c)
 """
+
+QUEUE_CHANGE_LOG = f"""
+WITH s AS (
+    SELECT repository, branch, {_instant('timestamp')} AS ts, entries FROM watched_snapshots
+), ok AS (
+    SELECT * FROM s WHERE ts IS NOT NULL AND entries IS NOT NULL
+), steps AS (
+    SELECT repository, branch, ts, lag(ts) OVER (PARTITION BY repository, branch ORDER BY ts) AS prev
+    FROM (SELECT DISTINCT repository, branch, ts FROM ok)
+), listed AS (
+    SELECT repository, branch, ts, unnest(entries).pr_number AS pr, generate_subscripts(entries, 1) AS place FROM ok
+), places AS (
+    SELECT repository, branch, ts, pr, min(place) AS place FROM listed WHERE pr IS NOT NULL GROUP BY ALL
+), now AS (
+    SELECT st.*, p.pr, p.place FROM steps st JOIN places p USING (repository, branch, ts)
+), before AS (
+    SELECT st.*, p.pr, p.place FROM steps st
+    JOIN places p ON p.repository = st.repository AND p.branch = st.branch AND p.ts = st.prev
+)
+SELECT repository, branch, {_utc('ts')} AS changed_at, pr AS pr_number, {_utc('prev')} AS previous_at,
+       CASE WHEN b.place IS NULL THEN 'joined' WHEN n.place IS NULL THEN 'left' ELSE 'moved' END AS change,
+       CAST(b.place AS INTEGER) AS old_place, CAST(n.place AS INTEGER) AS new_place
+FROM (SELECT repository, branch, ts, prev, pr, place FROM now) n
+FULL JOIN (SELECT repository, branch, ts, prev AS b_prev, pr, place FROM before) b USING (repository, branch, ts, pr)
+JOIN (SELECT repository, branch, ts, prev AS p2 FROM steps) USING (repository, branch, ts)
+WHERE b.place IS DISTINCT FROM n.place
+""".replace("epoch_us(prev)", "epoch_us(p2)")
+
+REQUEUED_PRS = f"""
+WITH l AS (
+    SELECT repository, branch, {_instant('timestamp')} AS ts, unnest(entries) AS e FROM watched_snapshots
+), s AS (
+    SELECT repository, branch, ts, e.pr_number AS pr_number, e.enqueued_at AS enq, e.commit.sha AS sha FROM l
+), seen AS (
+    SELECT *, {_instant('enq')} AS began FROM s
+), ok AS (
+    SELECT * FROM seen WHERE ts IS NOT NULL AND began IS NOT NULL AND pr_number IS NOT NULL
+), stays AS (
+    SELECT repository, branch, pr_number, began, max(ts) AS ended FROM ok GROUP BY ALL
+), gaps AS (
+    SELECT *, lag(ended) OVER (PARTITION BY repository, branch, pr_number ORDER BY began) AS before FROM stays
+), commits AS (
+    SELECT repository, branch, pr_number, count(DISTINCT sha) AS commits FROM ok GROUP BY ALL
+)
+SELECT repository, branch, pr_number, count(*) AS stays, any_value(commits) AS commits,
+       {_utc('min(began)')} AS first_enqueued_at, {_utc('max_by(ended, began)')} AS last_seen,
+       sum(epoch_us(ended) - epoch_us(began)) / 60000000.0::DOUBLE AS queued_minutes,
+       sum(epoch_us(began) - epoch_us(before)) / 60000000.0::DOUBLE AS outside_minutes
+FROM gaps JOIN commits USING (repository, branch, pr_number)
+GROUP BY repository, branch, pr_number HAVING count(*) > 1
+"""
+
+CI_BOTTLENECK_CHECKS = f"""
+WITH e AS (
+    SELECT repository, unnest(entries) AS e FROM watched_snapshots
+), finished AS (
+    SELECT DISTINCT repository, e.commit.sha AS sha FROM e
+    WHERE e.ci_status.running = 0 AND e.ci_status.queued = 0 AND e.ci_status.completed > 0
+), c AS (
+    SELECT repository, e.commit.sha AS sha, unnest(e.ci_status.checks) AS c FROM e WHERE e.commit.sha IS NOT NULL
+), t AS (
+    SELECT repository, sha, coalesce(nullif(c.name, ''), 'Unknown') AS name, c.completed_at AS done_text
+    FROM c WHERE upper(c.status) = 'COMPLETED'
+), ends AS (
+    SELECT repository, sha, name, max(epoch_us({_instant('done_text')})) AS ended
+    FROM t JOIN finished USING (repository, sha) GROUP BY ALL HAVING ended IS NOT NULL
+), tops AS (
+    SELECT repository, sha, list(ended ORDER BY ended DESC) AS ranked FROM ends GROUP BY ALL HAVING count(*) > 1
+)
+SELECT repository, name, count(*) AS commits, count(*) FILTER (WHERE ended = ranked[1]) AS bottlenecks,
+       sum(CASE WHEN ended = ranked[1] THEN ranked[1] - ranked[2] ELSE 0 END) / 60000000.0::DOUBLE AS delay_minutes
+FROM ends JOIN tops USING (repository, sha) GROUP BY repository, name
+"""
