@@ -104,20 +104,24 @@ def depth_forecast(report: DataFrame, horizon_hours: int = 24, recent_days: int
     )
 
 
-def wait_sightings(seen: DataFrame, offset: str = PST) -> DataFrame:
-    """Training rows: one per sighting of a PR whose queue stay ended within the history.
+QUEUE_COLUMNS = 256
+
+
+def wait_sightings(seen: DataFrame, polls: DataFrame, offset: str = PST) -> DataFrame:
+    """One row per sighting of a PR that has left its queue, and per PR queued now.
 
     Target ``wait_minutes`` is the time from this sighting to the PR's last
-    sighting.  PRs still queued at the queue's last poll are censored and
-    left out.  Features: position, queue depth at that poll, Pacific hour and
-    the queue.
+    sighting.  It is null for PRs listed at the queue's last successful poll,
+    which are still waiting: only that sighting is kept of them.  Features:
+    position, queue depth at that poll, Pacific hour and the queue.
     """
     ok = seen.where(F.col("fetch_error").isNull())
     depth = ok.groupBy("poll_id").agg(F.count(F.lit(1)).alias("depth"))
     last_pr = ok.groupBy(*QUEUE_KEY, "pr_number").agg(F.max("collected_at").alias("last_seen"))
-    last_q = ok.groupBy(*QUEUE_KEY).agg(F.max("collected_at").alias("queue_last"))
+    last_q = polls.where("fetch_error is null").groupBy(*QUEUE_KEY).agg(F.max("collected_at").alias("queue_last"))
     rows = ok.join(depth, "poll_id").join(last_pr, [*QUEUE_KEY, "pr_number"]).join(last_q, list(QUEUE_KEY))
-    rows = rows.where(F.col("last_seen") < F.col("queue_last"))
+    left = F.col("last_seen") < F.col("queue_last")
+    rows = rows.where(left | (F.col("collected_at") == F.col("queue_last")))
     return rows.select(
         *QUEUE_KEY,
         F.concat_ws("@", *QUEUE_KEY).alias("queue"),
@@ -126,19 +130,22 @@ def wait_sightings(seen: DataFrame, offset: str = PST) -> DataFrame:
         F.coalesce(F.col("position"), F.lit(0)).cast("double").alias("position"),
         F.col("depth").cast("double").alias("depth"),
         clock_hour(F.col("collected_at"), offset).cast("double").alias("hour"),
-        minutes_between(F.col("last_seen"), F.col("collected_at")).alias("wait_minutes"),
+        F.when(left, minutes_between(F.col("last_seen"), F.col("collected_at"))).alias("wait_minutes"),
     )
 
 
 def fit_wait_model(train: DataFrame, seed: int = 7):
-    """Gradient-boosted trees on position, depth, hour and the one-hot queue."""
+    """Gradient-boosted trees on position, depth, hour and the queue.
+
+    Queue names are hashed into a fixed number of columns, so the model's size
+    doesn't depend on how many queues there are.
+    """
     from pyspark.ml import Pipeline
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import FeatureHasher, VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
     stages = [
-        StringIndexer(inputCol="queue", outputCol="queue_ix", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["queue_ix"], outputCols=["queue_vec"], handleInvalid="keep"),
+        FeatureHasher(inputCols=["queue"], outputCol="queue_vec", numFeatures=QUEUE_COLUMNS),
         VectorAssembler(inputCols=["position", "depth", "hour", "queue_vec"], outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="wait_minutes", maxDepth=5, maxIter=30, seed=seed),
     ]

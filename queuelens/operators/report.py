@@ -16,6 +16,8 @@ from queuelens.functions.times import minutes_between, parse_instant, report_dat
 from queuelens.session import QUEUE_KEY
 
 PST = "-08:00"
+# Bytes of a snapshot file's name up to the end of its date: merge_queue_YYYYMMDD.
+NAME_PART = 20
 REPORT_METRICS = ("num_prs", "estimated_clear_time_minutes", "top_job_ci_runtime_minutes")
 
 
@@ -144,12 +146,18 @@ def metric_series(report: DataFrame, by: tuple[str, ...] = QUEUE_KEY) -> DataFra
 def order_report(report: DataFrame, by: tuple[str, ...] = QUEUE_KEY) -> DataFrame:
     """Number each queue's rows in legacy order: file name, full path, then time.
 
-    A queue's report grows with poll cadence (one row per poll), so one queue
-    fits one window partition even over years of history.
+    Rows are numbered within the part of the name that holds the date, on top
+    of the rows of earlier parts, so no task sorts a queue's whole history.
     """
-    name = F.regexp_extract("source_file", r"([^/]*)$", 1)
-    w = Window.partitionBy(*by).orderBy(name.cast("binary"), F.col("source_file").cast("binary"), "collected_at")
-    return report.withColumn("row_no", F.row_number().over(w))
+    name = F.regexp_extract("source_file", r"([^/]*)$", 1).cast("binary")
+    rows = report.withColumn("_name", name).withColumn("_part", F.substring("_name", 1, NAME_PART))
+    until = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy(*by, "_part").agg(F.count("*").alias("_rows")).select(
+        *by, "_part", F.coalesce(F.sum("_rows").over(until), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*by, "_part").orderBy("_name", F.col("source_file").cast("binary"), "collected_at")
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"p.{c}")) for c in (*by, "_part")]
+    numbered = rows.withColumn("_no", F.row_number().over(within)).alias("r").join(parts.alias("p"), same)
+    return numbered.select(*[F.col(f"r.{c}") for c in report.columns], (F.col("_before") + F.col("_no")).cast("int").alias("row_no"))
 
 
 def ingest_counts(validated: DataFrame) -> DataFrame:

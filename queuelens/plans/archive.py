@@ -29,7 +29,7 @@ def write_snapshot_archive(spark: SparkSession, root: str, out: str | None = Non
     out = out or os.path.join(run_dir(spark, "write_snapshot_archive"), "archive")
     rows = dated(archive(spark, root)).where(F.col("collected_at").isNotNull())
     A.write_snapshots(rows.select(*SNAPSHOT_COLUMNS, "collected_at", "snapshot_date"), out)
-    written = A.read_archive(spark, out)
+    written = A.read_archive(spark, out, schema=rows.schema)
     return written.groupBy(*QUEUE_KEY, "snapshot_date").agg(F.count(F.lit(1)).alias("snapshots"))
 
 
@@ -81,7 +81,7 @@ def archive_upsert(spark: SparkSession, root: str, out: str | None = None) -> Da
     batch = rows.where(F.col("collected_at").isNotNull()).dropDuplicates(list(key))
     path = os.path.join(out, "archive")
     A.append_new(spark, batch, path, key)
-    return A.read_archive(spark, path).select(*key, "snapshot_date", "timestamp", "total_prs")
+    return A.read_archive(spark, path, schema=rows.schema).select(*key, "snapshot_date", "timestamp", "total_prs")
 
 
 def snapshot_archive_migration(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

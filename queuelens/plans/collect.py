@@ -84,7 +84,7 @@ def collect_snapshots(spark: SparkSession, root: str, archive_path: str | None =
     existed = path_exists(spark, archive_path)
     dates = A.touched_dates(S.response_dates(raw)) if existed else None
     A.append_new(spark, snaps, archive_path, ("response_id",), dates=dates)
-    stored = A.read_archive(spark, archive_path)
+    stored = A.read_archive(spark, archive_path, schema=snaps.schema)
     if existed:
         stored = stored.where(F.col("snapshot_date").isin(dates)).join(
             raw.select("response_id").distinct(), "response_id", "left_semi")
@@ -99,11 +99,10 @@ def queue_status_listing(spark: SparkSession, root: str) -> DataFrame:
 def current_queue_listing(spark: SparkSession, root: str) -> DataFrame:
     """The listing of each queue's most recent poll only."""
     raw = landed(spark, root)
-    lst = ST.status_listing(S.response_entries(raw))
     # Choosing each queue's newest poll needs only the envelope, not the body.
     polls = raw.select("response_id", *QUEUE_KEY, parse_instant("collected_at").alias("collected_ts"))
     latest = S.latest_per_queue(polls)
-    cur = lst.join(latest.select("response_id"), "response_id", "left_semi")
+    cur = ST.status_listing(S.response_entries(raw.join(latest.select("response_id"), "response_id", "left_semi")))
     return cur.select(
         *QUEUE_KEY, "response_id", "collected_at", "entry_no", "pr_number", "pr_title", "author",
         "position", "state", "time_in_queue", "eta_seconds", "short_sha", "ci_overall_state",

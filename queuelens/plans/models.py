@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from queuelens.operators import models as M
 from queuelens.plans.report import queue_report_archive
 from queuelens.plans.stats import sightings
+from queuelens.session import table
 
 
 def head_runtime_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -21,19 +22,22 @@ def depth_forecast(spark: SparkSession, root: str, horizon_hours: int = 24) -> D
 
 
 def wait_time_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """Train on earlier sightings, predict the wait of held-out later ones.
+    """Train on earlier sightings, predict the wait of held-out later ones and of all PRs queued now.
 
-    Returns the held-out sightings with actual and predicted remaining wait
-    in minutes, so accuracy can be read straight from the result.  With
+    Returns predicted and actual remaining wait in minutes, so accuracy can be
+    read straight from the result; the actual wait is null for the PRs of each
+    queue's last poll, which are still waiting.  With
     ``model_path`` the fitted pipeline is also saved there (a new folder), for
     scoring new sightings with ``PipelineModel.load``.
     """
-    rows = M.wait_sightings(sightings(spark, root)).persist()
-    train, test = M.time_split(rows)
+    rows = M.wait_sightings(sightings(spark, root), table(spark, root, "queue_polls"))
+    done = rows.where("wait_minutes is not null").persist()
+    train, test = M.time_split(done)
     model = M.fit_wait_model(train)
+    done.unpersist()
     if model_path is not None:
         model.write().save(model_path)
-    return predict_wait(model, test)
+    return predict_wait(model, test.union(rows.where("wait_minutes is null")))
 
 
 def predict_wait(model, sightings_rows: DataFrame) -> DataFrame:

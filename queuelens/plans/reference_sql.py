@@ -747,23 +747,24 @@ WHERE p.last_seen < q.queue_last
 GROUP BY 1, 2, 3
 """
 
-CHECK_FLAKINESS = """
+CHECK_FLAKINESS = f"""
 WITH c AS (SELECT DISTINCT * FROM entry_checks),
 j AS (
-    SELECT p.repository, e.head_oid, coalesce(nullif(c.name, ''), c.context, 'Unknown') AS name, p.collected_at,
+    SELECT p.repository, e.head_oid, coalesce(nullif(c.name, ''), c.context, 'Unknown') AS name, c.started_at, c.completed_at,
            upper(c.status) = 'COMPLETED' AS done, upper(c.conclusion) AS cc
     FROM c JOIN queue_entries e ON e.entry_id = c.entry_id JOIN queue_polls p ON p.poll_id = e.poll_id
     WHERE e.head_oid IS NOT NULL
 ), per_commit AS (
     SELECT repository, head_oid, name,
-           min(collected_at) FILTER (WHERE done AND cc = 'FAILURE') AS first_failure,
-           max(collected_at) FILTER (WHERE done AND cc = 'SUCCESS') AS last_success
+           count(*) FILTER (WHERE done AND cc = 'FAILURE') AS failures,
+           min({_instant('completed_at')}) FILTER (WHERE done AND cc = 'FAILURE') AS failure_end,
+           max({_instant('started_at')}) FILTER (WHERE done AND cc = 'SUCCESS') AS success_start
     FROM j GROUP BY 1, 2, 3
 )
 SELECT repository, name, count(*) AS commits,
-       count(*) FILTER (WHERE first_failure IS NOT NULL) AS failed_commits,
-       count(*) FILTER (WHERE coalesce(last_success > first_failure, false)) AS flaky_commits,
-       (count(*) FILTER (WHERE coalesce(last_success > first_failure, false))) / count(*)::DOUBLE AS flaky_rate
+       count(*) FILTER (WHERE failures > 0) AS failed_commits,
+       count(*) FILTER (WHERE coalesce(success_start > failure_end, false)) AS flaky_commits,
+       (count(*) FILTER (WHERE coalesce(success_start > failure_end, false))) / count(*)::DOUBLE AS flaky_rate
 FROM per_commit GROUP BY 1, 2
 """
 

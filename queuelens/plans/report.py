@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from queuelens.functions.times import parse_instant, report_date, report_time
 from queuelens.operators import report as R
-from queuelens.session import QUEUE_KEY, prepare, read_table, run_dir
-from queuelens.schemas import SNAPSHOT_REPORT_SHAPE
+from queuelens.schemas import REPORT_COLUMNS, SNAPSHOT_REPORT_SHAPE
+from queuelens.session import QUEUE_KEY, path_below, prepare, read_table, run_dir
 from queuelens.sources import report_csv
-from queuelens.sources.snapshot_files import valid_snapshots, validate_snapshots
+from queuelens.sources.snapshot_files import file_name, read_snapshot_folder, valid_snapshots, validate_snapshots
 
 
 def archive(spark: SparkSession, root: str) -> DataFrame:
@@ -122,18 +122,23 @@ def legacy_report(validated: DataFrame) -> DataFrame:
 
 
 def queue_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The queue report of the legacy snapshot folder, with its side outputs.
+    """The queue report of the table of legacy snapshot files, with its side outputs."""
+    return report_files(spark, snapshot_files(spark, root), out or run_dir(spark, "queue_report"))
+
+
+def report_files(spark: SparkSession, files: DataFrame, out: str, by: tuple[str, ...] = QUEUE_KEY, order: tuple = ()) -> DataFrame:
+    """Build the report of snapshot files and write it, its summary, counts and rejected files to ``out``.
 
     One pass decodes every file and writes ``checked/``, partitioned by
     ``outcome``: ``outcome=report`` holds the report rows, ``outcome=rejected``
     the quarantined files with their reason.  The counts of files found, rows
     produced and files rejected are observed during that same pass and
-    written to ``counts/``.  ``csv/`` (one CSV folder per queue) and
-    ``summary/`` (per-queue means) are built from the written report, which
-    is also what is returned.
+    written to ``counts/``.  ``csv/`` (one CSV folder per queue, or
+    per value of ``by``) and ``summary/`` (their means) are built from the
+    written report, which is also what is returned.  ``by`` may name
+    ``folder``, the folder of the snapshot file.  Without files the report is empty.
     """
-    out = out or run_dir(spark, "queue_report")
-    validated = validate_snapshots(snapshot_files(spark, root), SNAPSHOT_REPORT_SHAPE)
+    validated = validate_snapshots(files, SNAPSHOT_REPORT_SHAPE)
     observed = Observation("ingest")
     checked = R.report_columns(validated.select("source_file", "modified_at", "valid", "reject_reason", "snapshot.*"),
                                keep=("source_file", "modified_at", "valid", "reject_reason"))
@@ -146,12 +151,33 @@ def queue_report(spark: SparkSession, root: str, out: str | None = None) -> Data
         "files_found long, rows_produced long, files_rejected long",
     ).write.parquet(os.path.join(out, "counts"))
     report_cols = ["source_file", *QUEUE_KEY, "collected_at", "date_pst", "time_pst", *R.REPORT_METRICS]
-    report = spark.read.parquet(os.path.join(out, "checked")).where(F.col("outcome") == "report").select(*report_cols)
-    report_csv.write_report(report, os.path.join(out, "csv"))
-    R.report_summary(report).write.parquet(os.path.join(out, "summary"))
+    report = spark.read.schema(checked.schema).parquet(os.path.join(out, "checked")).where(F.col("outcome") == "report").select(*report_cols)
+    folder = F.regexp_extract("source_file", r"^(.*)/[^/]*$", 1)
+    placed = report.withColumn("folder", F.when(folder == "", ".").otherwise(folder))
+    report_csv.write_report(placed, os.path.join(out, "csv"), by, order)
+    R.report_summary(placed, by).write.parquet(os.path.join(out, "summary"))
     return report
 
 
+def folder_report(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """One report CSV for every folder below ``path`` that holds valid snapshot files, read back.
+
+    Rows are in order of file name; ``row_no`` counts them from 1 and
+    ``folder`` is relative to ``path`` (``.`` for ``path`` itself).  Under
+    ``out`` are also the summary per folder and the rejected files, as
+    ``report_files`` writes them.  An empty tree gives no rows.
+    """
+    prepare(spark)
+    out = out or run_dir(spark, "folder_report")
+    files = read_snapshot_folder(spark, path)
+    files = files.withColumn("file_path", path_below(spark, path, F.col("file_path")))
+    report_files(spark, files, out, ("folder",), (file_name(F.col("source_file")).cast("binary"),))
+    rows = report_csv.load_report(report_csv.read_report_lines(spark, report_csv.current_report(spark, os.path.join(out, "csv"))))
+    # Folder names are percent-encoded on storage, except for plus signs.
+    written = F.replace(F.regexp_extract("file_name", r"/folder=([^/]*)/[^/]*$", 1), F.lit("+"), F.lit("%2B"))
+    return rows.select(F.url_decode(written).alias("folder"), (F.col("line_no") - 1).alias("row_no"), *REPORT_COLUMNS)
+
+
 def rejected_files(spark: SparkSession, out: str) -> DataFrame:
     """Files ``queue_report`` set aside under ``out``, with their reasons."""
     checked = spark.read.parquet(os.path.join(out, "checked"))

@@ -24,14 +24,16 @@ BAD_CI_START = "bad_ci_start"
 
 
 def read_snapshot_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Every file under ``path`` as ``(file_path, modified_at, content)``.
+    """Every snapshot file under ``path`` as ``(file_path, modified_at, content)``; other files aren't opened.
 
-    Whole-file text, so a half-written or empty file still gives a row and
-    can be rejected with a reason instead of failing the read.
+    Whole-file text, so a half-written file still gives a row and can be
+    rejected with a reason instead of failing the read.  Spark passes over
+    files of no bytes at all.
     """
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "merge_queue_*.json")
         .load(path)
         .select(
             F.col("path").alias("file_path"),

@@ -98,8 +98,8 @@ def apply_snapshots(spark: SparkSession, snapshots: DataFrame, store: str) -> No
     ``cells/`` holds, per queue, date and hour, the first sample seen so far
     (its time and depth), and is merged by taking the earlier sample; the
     merge is idempotent, so a snapshot applied twice changes nothing.
-    ``applied/`` records the snapshot keys already folded in, partitioned by
-    UTC date so a batch reads back only the dates it touches.  Only the
+    ``applied/`` records the snapshots already folded in (queue, instant and
+    depth, as one instant may have several depths), partitioned by UTC date so a batch reads back only the dates it touches.  Only the
     queues the batch touches are re-gridded and get new medians in
     ``profile/``.
     """
@@ -109,7 +109,7 @@ def apply_snapshots(spark: SparkSession, snapshots: DataFrame, store: str) -> No
     profile = os.path.join(store, "profile")
     rows = R.report_rows(snapshots).select(*QUEUE_KEY, "collected_at", "date_pst", "time_pst", "num_prs").withColumn(
         "snapshot_date", utc_date(F.col("collected_at")))
-    key = [*QUEUE_KEY, "collected_at", "snapshot_date"]
+    key = [*QUEUE_KEY, "collected_at", "num_prs", "snapshot_date"]
     if TB.exists(spark, applied):
         dates = [r[0] for r in rows.select("snapshot_date").distinct().collect()]
         done = spark.read.parquet(applied).where(F.col("snapshot_date").isin(dates))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from queuelens.operators import models as M
 from queuelens.plans import approx, flat, models, report, stats
+from queuelens.session import table
 
 
 def test_approx_distinct_prs_within_five_percent(spark, sf01):
@@ -69,7 +70,7 @@ def test_sample_is_repeatable_and_sized(spark, data_dir):
 
 def test_wait_model_beats_mean_on_holdout(spark, data_dir):
     root = f"{data_dir}/sf0.1"
-    rows = M.wait_sightings(stats.sightings(spark, root))
+    rows = M.wait_sightings(stats.sightings(spark, root), table(spark, root, "queue_polls")).where("wait_minutes is not null")
     train, test = M.time_split(rows)
     mean = train.agg(F.avg("wait_minutes")).first()[0]
     pred = M.fit_wait_model(train).transform(test)
@@ -116,9 +117,12 @@ def test_saved_wait_model_predicts_the_same(spark, sf01, tmp_out):
 
     path = os.path.join(tmp_out, "wait_model")
     first = models.wait_time_model(spark, sf01, model_path=path)
-    rows = M.wait_sightings(stats.sightings(spark, sf01))
-    _, test = M.time_split(rows)
-    again = models.predict_wait(PipelineModel.load(path), test)
+    rows = M.wait_sightings(stats.sightings(spark, sf01), table(spark, sf01, "queue_polls"))
+    _, test = M.time_split(rows.where("wait_minutes is not null"))
+    queued = rows.where("wait_minutes is null")
+    # Every PR of a queue's last poll is scored.
+    assert first.where("wait_minutes is null").count() == queued.count() > 0
+    again = models.predict_wait(PipelineModel.load(path), test.union(queued))
     key = ["repository", "branch", "pr_number", "collected_at"]
     a = sorted((tuple(r[:4]), r.predicted_wait_minutes) for r in first.select(*key, "predicted_wait_minutes").collect())
     b = sorted((tuple(r[:4]), r.predicted_wait_minutes) for r in again.select(*key, "predicted_wait_minutes").collect())

@@ -50,12 +50,13 @@ def test_flaky_commit_fails_then_passes(spark):
     polls = _polls(spark, [(1, 0, False), (2, 30, False)])
     entries = _entries(spark, [(10, 1, 7, "a"), (11, 2, 7, "a"), (12, 2, 8, "b")])
     checks = spark.createDataFrame([
-        (10, 1, "CheckRun", "unit", "COMPLETED", "FAILURE"),
-        (11, 1, "CheckRun", "unit", "completed", "success"),
-        (11, 1, "CheckRun", "unit", "completed", "success"),
-        (12, 1, "CheckRun", "unit", "COMPLETED", "SUCCESS"),
-    ], "entry_id long, check_no int, kind string, name string, status string, conclusion string").selectExpr(
-        "*", "null AS started_at", "null AS completed_at", "null AS details_url", "null AS context",
-        "null AS state", "null AS target_url")
+        (10, 1, "CheckRun", "unit", "COMPLETED", "FAILURE", "2026-02-02T08:00:00Z", "2026-02-02T08:10:00Z"),
+        (11, 1, "CheckRun", "unit", "completed", "success", "2026-02-02T08:11:00Z", "2026-02-02T08:20:00Z"),
+        (11, 1, "CheckRun", "unit", "completed", "success", "2026-02-02T08:11:00Z", "2026-02-02T08:20:00Z"),
+        (12, 1, "CheckRun", "unit", "COMPLETED", "SUCCESS", "2026-02-02T08:11:00Z", "2026-02-02T08:20:00Z"),
+        # Another check of the same name ran beside the failing one.
+        (12, 2, "CheckRun", "unit", "COMPLETED", "FAILURE", "2026-02-02T08:11:00Z", "2026-02-02T08:30:00Z"),
+    ], "entry_id long, check_no int, kind string, name string, status string, conclusion string, started_at string, "
+       "completed_at string").selectExpr("*", "null AS details_url", "null AS context", "null AS state", "null AS target_url")
     r = ST.check_flakiness(checks, entries, polls).first()
-    assert (r.name, r.commits, r.failed_commits, r.flaky_commits, r.flaky_rate) == ("unit", 2, 1, 1, 0.5)
+    assert (r.name, r.commits, r.failed_commits, r.flaky_commits, r.flaky_rate) == ("unit", 2, 2, 1, 0.5)

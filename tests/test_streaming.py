@@ -6,6 +6,8 @@ import os
 import shutil
 
 import pytest
+
+import builders
 from pyspark.sql import functions as F
 
 from queuelens.operators import hourly as H
@@ -144,3 +146,13 @@ def test_collection_with_processing_time_trigger(spark, odd, tmp_out):
         q.stop()
     batch = S.build_snapshots(read_table(spark, odd, "landed_responses"))
     assert _rows(A.read_archive(spark, arch), ["response_id"]) == _rows(batch, ["response_id"])
+
+
+@pytest.mark.parametrize("depths", [(5, 3), (3, 5)])
+def test_profile_with_two_depths_at_one_instant(spark, tmp_out, depths):
+    docs = [{"timestamp": "2026-02-02T10:00:00Z", "repository": "acme/widgets", "branch": "main", "total_prs": n, "entries": []}
+            for n in depths]
+    for d in docs:
+        I.apply_snapshots(spark, builders.snapshots(spark, [d]), tmp_out)
+    got = I.read_profile(spark, tmp_out)
+    assert _rows(got, got.columns) == _rows(H.depth_profile(R.report_rows(builders.snapshots(spark, docs))), got.columns)
