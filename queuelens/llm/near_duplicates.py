@@ -9,12 +9,15 @@ be looked at.  Documents that agree in all rows of a band are candidates.
 
 Candidates are compared with the most central member of each bucket, never
 all with all: a group of many near copies costs as many comparisons as it has
-members.  Every reported link is confirmed on the full shingle sets.
+members.  Buckets that still hold several groups are then compared with other
+members, across groups only, until that joins no more of them.  Every reported
+link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -105,15 +108,19 @@ def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def candidate_pairs(members: DataFrame) -> DataFrame:
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """The rows (``bucket``, ``node``) of buckets with several members, with the bucket's ``size``."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return staged(members.join(sizes, "bucket"), "near_duplicates")
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
     """Pairs (a, b) of each bucket's members with its most central one.
 
-    ``members`` has ``bucket`` and ``node``.  Central is who meets the most
+    ``shared`` comes from ``shared_buckets``.  Central is who meets the most
     others over all buckets; in a group of edited copies that is the text the
     copies come from.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = staged(members.join(sizes, "bucket"), "near_duplicates")
     degree = shared.groupBy("node").agg(F.sum("size").alias("degree"))
     centre = shared.join(degree, "node").groupBy("bucket").agg(F.max(F.struct("degree", "node")).alias("top")).select("bucket", F.col("top.node").alias("centre"))
     return (
@@ -124,6 +131,29 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
     )
 
 
+def pairs_across(shared: DataFrame, groups: DataFrame, salt: int) -> DataFrame:
+    """Pairs (a, b) of one member of each bucket with those of its other groups.
+
+    The one comes from the bucket's smallest group, ties broken by a salted
+    hash: a text left out of a large group meets all its members there.
+    """
+    own = F.coalesce("component", "node")
+    placed = shared.select("bucket", "node").join(groups, "node", "left").select("bucket", "node", own.alias("own"))
+    chance = F.xxhash64("node", "bucket", F.lit(salt)).alias("chance")
+    parts = placed.groupBy("bucket", "own").agg(F.count("*").alias("n"), F.min(F.struct(chance, "node")).alias("one"))
+    picked = parts.groupBy("bucket").agg(F.count("*").alias("groups"), F.min(F.struct("n", "one.chance", "one.node", "own")).alias("pick"))
+    picked = picked.where("groups > 1")
+    across = placed.join(picked.select("bucket", "pick"), "bucket").where("own <> pick.own")
+    return across.select(F.least("node", "pick.node").alias("a"), F.greatest("node", "pick.node").alias("b")).distinct()
+
+
+def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose shingle sets (``node``, ``items``) are similar enough."""
+    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("left")), "a")
+    both = both.join(sets.select(F.col("node").alias("b"), F.col("items").alias("right")), "b")
+    return both.select("a", "b", "left", "right").mapInArrow(confirmed, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose five-word shingle sets are at least 75% similar.
 
@@ -144,18 +174,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("bands").alias("bands")),
         "near_duplicates",
     )
-    pairs = staged(candidate_pairs(classes.select("node", F.explode("bands").alias("bucket"))), "near_duplicates")
+    shared = shared_buckets(classes.select("node", F.explode("bands").alias("bucket")))
+    pairs = staged(candidate_pairs(shared), "near_duplicates")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     ids = classes.join(wanted, "node", "left_semi").select("doc_id")
     sets = docs.join(ids.hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(_sets, "node long, items array<long>")
     sets = staged(sets.dropDuplicates(["node"]), "near_duplicates")
-    links = (
-        pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("left")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("items").alias("right")), "b")
-        .select("a", "b", "left", "right")
-        .mapInArrow(confirmed, "a long, b long")
-    )
-    grouped = components(links, "near_duplicates")
+    grouped = components(confirmed_links(pairs, sets), "near_duplicates")
+    for salt in count():
+        more = staged(confirmed_links(pairs_across(shared, grouped, salt), sets), "near_duplicates")
+        if more.isEmpty():
+            break
+        grouped = components(grouped.union(more), "near_duplicates")
     named = classes.select("node", "doc_id").join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(smallest, "component").select("node", "component_id")
