@@ -9,9 +9,9 @@ be looked at.  Documents that agree in all rows of a band are candidates.
 
 Candidates are compared with the most central member of each bucket, never
 all with all: a group of many near copies costs as many comparisons as it has
-members.  Buckets that still hold several groups are then compared with other
-members, across groups only, until that joins no more of them.  Every reported
-link is confirmed on the full shingle sets.
+members.  Where a bucket still holds several groups, members of different groups
+are then compared until each pair in a bucket was or is in one group.  Every
+reported link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -131,22 +131,6 @@ def candidate_pairs(shared: DataFrame) -> DataFrame:
     )
 
 
-def pairs_across(shared: DataFrame, groups: DataFrame, salt: int) -> DataFrame:
-    """Pairs (a, b) of one member of each bucket with those of its other groups.
-
-    The one comes from the bucket's smallest group, ties broken by a salted
-    hash: a text left out of a large group meets all its members there.
-    """
-    own = F.coalesce("component", "node")
-    placed = shared.select("bucket", "node").join(groups, "node", "left").select("bucket", "node", own.alias("own"))
-    chance = F.xxhash64("node", "bucket", F.lit(salt)).alias("chance")
-    parts = placed.groupBy("bucket", "own").agg(F.count("*").alias("n"), F.min(F.struct(chance, "node")).alias("one"))
-    picked = parts.groupBy("bucket").agg(F.count("*").alias("groups"), F.min(F.struct("n", "one.chance", "one.node", "own")).alias("pick"))
-    picked = picked.where("groups > 1")
-    across = placed.join(picked.select("bucket", "pick"), "bucket").where("own <> pick.own")
-    return across.select(F.least("node", "pick.node").alias("a"), F.greatest("node", "pick.node").alias("b")).distinct()
-
-
 def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose shingle sets (``node``, ``items``) are similar enough."""
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("left")), "a")
@@ -154,6 +138,34 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "left", "right").mapInArrow(confirmed, "a long, b long")
 
 
+def groups_across(shared: DataFrame, grouped: DataFrame, sets: DataFrame, job: str) -> DataFrame:
+    """Join the groups of ``grouped`` whose members share a bucket and are similar enough.
+
+    Each pass picks members outside a bucket's largest group, four times as many
+    from each bucket as the last one, and compares them with the other groups in all
+    their buckets.  Then they are done with and leave the buckets, so no pair is
+    compared twice, and groups that one pass joins aren't compared in the next.
+    It ends when no bucket holds two groups, that is when all pairs are covered.
+    """
+    left = shared.select("bucket", "node")
+    for step in count():
+        placed = left.join(grouped, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("own"))
+        parts = placed.groupBy("bucket", "own").agg(F.count("*").alias("n"))
+        mixed = parts.groupBy("bucket").agg(F.max(F.struct("n", "own")).alias("top"), F.sum("n").alias("size")).where("top.n < size")
+        placed = staged(placed.join(mixed, "bucket").select("bucket", "node", "own", F.col("top.own").alias("largest"), (F.col("size") - F.col("top.n")).alias("others")), job)
+        if placed.isEmpty():
+            return grouped
+        busiest = placed.groupBy("node").agg(F.max("others").alias("others"), F.bool_or(F.col("own") != F.col("largest")).alias("outside"))
+        chance = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) * F.col("others")
+        picked = staged(busiest.where(F.col("outside") & (chance < F.lit(4**step << 30))).select("node"), job)
+        one = placed.join(picked, "node", "left_semi").select("bucket", F.col("node").alias("one"), F.col("own").alias("one_own"))
+        across = placed.join(one, "bucket").where("own <> one_own").select(F.least("node", "one").alias("a"), F.greatest("node", "one").alias("b"))
+        links = staged(confirmed_links(across.distinct(), sets), job)
+        if not links.isEmpty():
+            grouped = components(grouped.union(links), job)
+        left = placed.join(picked, "node", "left_anti")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose five-word shingle sets are at least 75% similar.
 
@@ -181,11 +193,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = docs.join(ids.hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(_sets, "node long, items array<long>")
     sets = staged(sets.dropDuplicates(["node"]), "near_duplicates")
     grouped = components(confirmed_links(pairs, sets), "near_duplicates")
-    for salt in count():
-        more = staged(confirmed_links(pairs_across(shared, grouped, salt), sets), "near_duplicates")
-        if more.isEmpty():
-            break
-        grouped = components(grouped.union(more), "near_duplicates")
+    grouped = groups_across(shared, grouped, sets, "near_duplicates")
     named = classes.select("node", "doc_id").join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(smallest, "component").select("node", "component_id")
