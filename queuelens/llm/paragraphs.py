@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from queuelens.llm import tokens
 from queuelens.llm.components import components
-from queuelens.llm.near_duplicates import PERCENT, candidate_pairs, confirmed_links, set_keys, shared_buckets, shingle_lists
+from queuelens.llm.near_duplicates import PERCENT, candidate_pairs, confirmed_links, groups_across, set_keys, shared_buckets, shingle_lists
 from queuelens.llm.staging import staged
 
 SENTENCE_WORDS = 8
@@ -109,14 +109,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     members = docs.select("text").mapInArrow(_banded, "bucket long, node long")
     mixed = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    shared = members.join(mixed.select("bucket"), "bucket").distinct()
-    pairs = staged(candidate_pairs(shared_buckets(shared)), "paragraphs")
+    shared = shared_buckets(members.join(mixed.select("bucket"), "bucket").distinct())
+    pairs = staged(candidate_pairs(shared), "paragraphs")
     wanted = staged(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "paragraphs")
     homes = placed.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
     texts = docs.join(homes.hint("shuffle_hash"), "doc_id", "left_semi").select("text")
     sets = texts.mapInArrow(_listed, "node long, items array<long>").join(wanted, "node", "left_semi").dropDuplicates(["node"])
     sets = staged(sets, "paragraphs")
-    near = components(confirmed_links(pairs, sets), "paragraphs")
+    near = groups_across(shared, components(confirmed_links(pairs, sets), "paragraphs"), sets, "paragraphs")
 
     nodes = placed.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first_word")).alias("first"))
     named = nodes.join(near, "node", "left").withColumn("passage", F.coalesce("component", "node"))
