@@ -94,40 +94,55 @@ def _finder(items: list[tuple[int, str]]) -> Column:
     return leaks(F.col("text"))
 
 
-def _index(items: list[tuple[int, str]]) -> tuple[dict[int, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-    """The items' words, and their sorted keys with item and start."""
-    sequences: dict[int, np.ndarray] = {}
-    keys, owners, starts = [], [], []
-    for place, (_, text) in enumerate(items):
+def _index(items: list[tuple[int, str]]) -> tuple[dict[int, tuple[int, np.ndarray]], dict[int, tuple[np.ndarray, ...]]]:
+    """The items' words; and sorted keys with item and start, by the number of words in a piece (0 for walks)."""
+    sequences: dict[int, tuple[int, np.ndarray]] = {}
+    found = defaultdict(list)
+    for place, (item_id, text) in enumerate(items):
         data = np.frombuffer((text or "").encode(), np.uint8)
-        words, _ = _words(data, np.array([0, len(data)]))
-        if len(words):
-            sequences[place] = words
-            start = np.arange(0, max(1, len(words) - STEPS // 2), STRIDE)
+        words, row = _words(data, np.array([0, len(data)]))
+        n = len(words)
+        if not n:
+            continue
+        sequences[place] = item_id, words
+        if n < STEPS:
+            cuts = np.linspace(0, n, n * PERCENT // 100 + 2).astype(np.int64)
+            for start, size in zip(cuts[:-1], np.diff(cuts).tolist()):
+                key, _ = tokens.windows(words[start : start + size], row[start : start + size], size)
+                found[size].append((key, np.array([place]), np.array([start])))
+        else:
+            start = np.arange(0, n - STEPS // 2, STRIDE)
             for key in _keys(np.r_[words, np.zeros(STEPS, np.uint64)], start):
-                keys.append(key)
-                owners.append(np.full(len(start), place))
-                starts.append(start)
-    keys, owners, starts = (np.concatenate([*x, np.zeros(0, np.int64)]) if not x else np.concatenate(x) for x in (keys, owners, starts))
-    order = np.argsort(keys, kind="stable")
-    return {k: (items[k][0], v) for k, v in sequences.items()}, keys[order], owners[order], starts[order]
+                found[0].append((key, np.full(len(start), place), start))
+    tables = {}
+    for size, parts in found.items():
+        keys, owners, starts = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(keys, kind="stable")
+        tables[size] = keys[order], owners[order], starts[order]
+    return sequences, tables
 
 
 def _leaks(index: tuple, words: np.ndarray, row: np.ndarray, n: int) -> list[list[dict]]:
-    sequences, keys, owners, starts = index
+    sequences, tables = index
     out: list[list[dict]] = [[] for _ in range(n)]
-    if not len(keys) or not len(words):
+    if not len(words):
         return out
-    # Keys whose low bits no item has are passed over without a search.
-    table = np.zeros(1 << 20, bool)
-    table[(keys >> np.uint64(44)).astype(np.int64)] = True
     spots = defaultdict(set)
-    for key in _keys(np.r_[words, np.zeros(STEPS, np.uint64)], np.arange(len(words))):
-        maybe = np.flatnonzero(table[(key >> np.uint64(44)).astype(np.int64)])
-        low, high = np.searchsorted(keys, key[maybe], "left"), np.searchsorted(keys, key[maybe], "right")
-        for at, a, b in zip(maybe[high > low], low[high > low], high[high > low]):
-            for k in range(a, b):
-                spots[int(row[at]), int(owners[k])].add(int(at - starts[k]))
+    for size, (keys, owners, starts) in tables.items():
+        # Keys whose high bits no item has are passed over without a search.
+        table = np.zeros(1 << 20, bool)
+        table[(keys >> np.uint64(44)).astype(np.int64)] = True
+        if size:
+            own = [tokens.windows(words, row, size)]
+        else:
+            places = np.arange(len(words))
+            own = [(key, places) for key in _keys(np.r_[words, np.zeros(STEPS, np.uint64)], places)]
+        for key, place in own:
+            maybe = np.flatnonzero(table[(key >> np.uint64(44)).astype(np.int64)])
+            low, high = np.searchsorted(keys, key[maybe], "left"), np.searchsorted(keys, key[maybe], "right")
+            for at, a, b in zip(place[maybe[high > low]], low[high > low], high[high > low]):
+                for k in range(a, b):
+                    spots[int(row[at]), int(owners[k])].add(int(at - starts[k]))
     first = np.searchsorted(row, np.arange(n + 1))
     for (at, owner), begins in sorted(spots.items()):
         item_id, item = sequences[owner]
