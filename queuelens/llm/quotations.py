@@ -8,7 +8,7 @@ message that most of a reply's first-level quotes come from is what it answers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuelens.llm.staging import staged
@@ -39,13 +39,14 @@ def reply_order(messages: DataFrame) -> DataFrame:
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``.  Returns one row
     per input row: these columns, the text without quotes, with ``parent_turn``
     (the earlier message it answers, or null), ``n_quoted`` (quoted lines found
-    there) and ``path``: the turns from the conversation's start to the message.
-    Sorted by ``conv_id`` and ``path``, each reply follows what it answers.
+    there) and ``position``, the message's place in reply order, counted from 0.
+    Sorted by ``conv_id`` and ``position``, each message comes before the replies to it,
+    and they before its next sibling.
 
     Where a line was written more than once, the latest message before the
     reply counts, and so does it where two messages give as many lines.  Null
     text stays null and answers nothing; without ``conv_id`` or ``turn``, a message can't be
-    linked.  Repeated rows are one message.
+    linked and has no position.  Repeated rows are one message.
     """
     messages = messages.select("conv_id", "turn", "role", "text")
     lines = (
@@ -55,15 +56,15 @@ def reply_order(messages: DataFrame) -> DataFrame:
         .where("level < 2 and size > 0")
     )
     lines = staged(lines.groupBy("conv_id", "passage", "turn").agg(F.max("level").alias("quoted"), F.min("level").alias("level")), "quotations")
-    # The turns that wrote a passage themselves, in an array no longer than one conversation's repeats of a line.
-    written = lines.where("level = 0").groupBy("conv_id", "passage").agg(F.sort_array(F.collect_set("turn"), asc=False).alias("turns"))
-    before = F.get(F.filter("turns", lambda t: t < F.col("turn")), F.lit(0))
-    hits = lines.where("quoted = 1").join(written, ["conv_id", "passage"]).select("conv_id", "turn", before.alias("parent")).where("parent is not null")
+    earlier = Window.partitionBy("conv_id", "passage").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    writer = F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier)
+    hits = lines.withColumn("parent", writer).where("quoted = 1 and parent is not null")
     counted = hits.groupBy("conv_id", "turn", "parent").agg(F.count("*").alias("n"))
     best = counted.groupBy("conv_id", "turn").agg(F.max(F.struct("n", "parent")).alias("best"))
     parents = best.select("conv_id", "turn", F.col("best.parent").alias("parent_turn"), F.col("best.n").alias("n_quoted"))
-    parents = staged(parents, "quotations")
-    found = messages.join(_paths(parents), ["conv_id", "turn"], "left")
+    linked = messages.where("conv_id is not null and turn is not null").select("conv_id", "turn").distinct()
+    linked = staged(linked.join(parents, ["conv_id", "turn"], "left"), "quotations")
+    found = messages.join(linked.join(_positions(linked), ["conv_id", "turn"]), ["conv_id", "turn"], "left")
     return found.select(
         "conv_id",
         "turn",
@@ -71,19 +72,28 @@ def reply_order(messages: DataFrame) -> DataFrame:
         without_quotes(F.col("text")).alias("text"),
         "parent_turn",
         F.coalesce("n_quoted", F.lit(0)).alias("n_quoted"),
-        F.coalesce("path", F.array("turn")).alias("path"),
+        "position",
     )
 
 
-def _paths(parents: DataFrame) -> DataFrame:
-    """Add the turns from a conversation's start to each reply, doubling the known stretch in every pass."""
-    paths = parents.withColumn("up", F.col("parent_turn")).withColumn("path", F.array("turn"))
-    while paths.where("up is not null").limit(1).count():
-        above = paths.select("conv_id", F.col("turn").alias("up"), F.col("up").alias("next"), F.col("path").alias("head"))
-        joined = paths.join(above, ["conv_id", "up"], "left")
-        # A message that answers nothing isn't in the table: it starts the path.
-        head = F.when(F.col("up").isNull(), F.array().cast(paths.schema["path"].dataType)).otherwise(F.coalesce("head", F.array("up")))
-        paths = staged(
-            joined.select("conv_id", "turn", "parent_turn", "n_quoted", F.col("next").alias("up"), F.concat(head, "path").alias("path")), "quotations"
-        )
-    return paths.drop("up")
+def _positions(linked: DataFrame) -> DataFrame:
+    """Each message's place in reply order, from a tour that enters and leaves every message once.
+
+    A step of the tour knows the next one; every pass doubles the stretch that
+    it looks ahead, and adds up the messages entered there.
+    """
+    def step(turn: str, leaving: bool) -> Column:
+        return F.when(F.col(turn).isNotNull(), F.struct(F.col(turn).alias("turn"), F.lit(leaving).alias("leaving")))
+
+    siblings = Window.partitionBy("conv_id", "parent_turn").orderBy("turn")
+    replies = linked.where("parent_turn is not null").groupBy("conv_id", F.col("parent_turn").alias("turn")).agg(F.min("turn").alias("reply"))
+    known = linked.withColumn("sibling", F.lead("turn").over(siblings)).join(replies, ["conv_id", "turn"], "left")
+    enter = known.select("conv_id", step("turn", False).alias("at"), F.coalesce(step("reply", False), step("turn", True)).alias("next"), F.lit(1).cast("long").alias("n"))
+    leave = known.select("conv_id", step("turn", True).alias("at"), F.coalesce(step("sibling", False), step("parent_turn", True)).alias("next"), F.lit(0).cast("long").alias("n"))
+    tour = staged(enter.union(leave), "quotations")
+    while not (going := tour.where("next is not null")).isEmpty():
+        ahead = tour.select("conv_id", F.col("at").alias("next"), F.col("next").alias("beyond"), F.col("n").alias("more"))
+        moved = going.join(ahead, ["conv_id", "next"]).select("conv_id", "at", F.col("beyond").alias("next"), (F.col("n") + F.col("more")).alias("n"))
+        tour = staged(moved.union(tour.where("next is null")), "quotations")
+    sizes = linked.groupBy("conv_id").agg(F.count("*").alias("size"))
+    return tour.where("not at.leaving").join(sizes, "conv_id").select("conv_id", F.col("at.turn").alias("turn"), (F.col("size") - F.col("n")).alias("position"))
