@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from queuelens.llm import decontamination, fertility, licenses, mixing, near_duplicates, paragraphs, secrets, substrings, toxicity
+from queuelens.llm import decontamination, fertility, licenses, mixing, near_duplicates, paragraphs, search, secrets, substrings, toxicity, whitening
 from queuelens.session import run_dir, table
 
 
@@ -51,3 +51,13 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the byte strings that occur earlier."""
     return substrings.remove_repeats(table(spark, root, "documents"))
+
+
+def ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for each benchmark text."""
+    return search.search(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on its table's leading components, each with variance 1."""
+    return whitening.whitened(table(spark, root, "embeddings"))
