@@ -2,8 +2,8 @@
 
 Everything here is a projection over one response at a time: higher-order
 array functions (``slice``, ``transform``, ``filter``, ``aggregate``) nest,
-cap and roll up inside the row, so building snapshots needs no shuffle apart
-from the de-duplication of redelivered responses.
+cap and roll up inside the row, so building snapshots moves no body between
+tasks.
 """
 
 from __future__ import annotations
@@ -101,10 +101,9 @@ def normalize_node(node: Column, collected: Column, max_checks: int | None = MAX
 def response_pages(landed: DataFrame, distinct: bool = True, schema=RESPONSE) -> DataFrame:
     """Decoded responses with ``fetch_ok``; one row per response id by default.
 
-    Copies of a response are whole-row identical, so they are dropped before
-    decoding: the shuffle carries the compact body text, and no copy is
-    decoded.  Jobs with small outputs decode first and drop copies of their
-    small rows instead (``distinct_small``).
+    Copies of a response are dropped before decoding.  Jobs with small outputs
+    decode first and drop copies of their small rows instead
+    (``distinct_small``).
     """
     raw = distinct_responses(landed) if distinct else landed
     return with_fetch_outcome(decode_responses(raw, schema)).drop("body")
@@ -180,9 +179,10 @@ def response_entries(landed: DataFrame, max_entries: int | None = MAX_ENTRIES) -
     """One row per kept node of each distinct successful response.
 
     Columns: response_id, repository, branch, collected_at, queue_size,
-    entry_no (1-based place in the node array) and node (raw struct).
+    entry_no (1-based place in the node array) and node (raw struct).  Failed
+    fetches have no nodes, so they need no filter, which would parse each body twice.
     """
-    pages = response_pages(landed).where("fetch_ok")
+    pages = response_pages(landed)
     kept = kept_nodes(max_entries)
     return pages.select(
         "response_id",

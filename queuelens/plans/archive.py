@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.functions.times import parse_instant, utc_date
+from queuelens.operators import compaction
 from queuelens.operators import flatten as FL
 from queuelens.plans.report import archive, snapshot_files
-from queuelens.session import QUEUE_KEY, run_dir
+from queuelens.session import QUEUE_KEY, prepare, run_dir, written
 from queuelens.sources import archive as A
+from queuelens.sources import catalog
 from queuelens.sources.snapshot_files import validate_snapshots
 
 SNAPSHOT_COLUMNS = ("timestamp", "repository", "branch", "total_prs", "entries")
@@ -118,3 +120,24 @@ def migration_rejects(spark: SparkSession, out: str) -> DataFrame:
     """Files ``snapshot_archive_migration`` set aside under ``out``, with their reasons."""
     checked = spark.read.parquet(os.path.join(out, "checked"))
     return checked.where(F.col("outcome") == "rejected").select("source_file", "modified_at", "reject_reason")
+
+
+def compact_archive(spark: SparkSession, folder: str, name: str, file_bytes: int = compaction.FILE_BYTES) -> DataFrame:
+    """Rewrite the closed dates of an archive into few files, and count files before and after.
+
+    ``name`` is the archive's table in the catalog, made from the files in
+    ``folder`` at the first run; read and append to it by that name from then
+    on.  Returns one row per date: whether it's closed, its snapshots and
+    entries, and the number of files that held and hold them.
+    """
+    prepare(spark)
+    if not spark.catalog.tableExists(name):
+        catalog.register(spark, name, folder)
+    before = written(compaction.date_files(spark.table(name)).select("snapshot_date", F.col("files").alias("files_before")), "archive_files")
+    compaction.compact(spark.table(name), name, folder, file_bytes)
+    after = compaction.date_files(spark.table(name))
+    latest = before.agg(F.max("snapshot_date").alias("latest"))
+    return after.join(before, after.snapshot_date.eqNullSafe(before.snapshot_date)).join(F.broadcast(latest)).select(
+        after.snapshot_date,
+        F.coalesce(after.snapshot_date < F.col("latest"), F.lit(False)).alias("closed"),
+        "snapshots", "entries", "files_before", F.col("files").alias("files_after"))

@@ -83,10 +83,10 @@ def collect_snapshots(spark: SparkSession, root: str, archive_path: str | None =
     snaps = S.build_snapshots(raw)
     existed = path_exists(spark, archive_path)
     dates = A.touched_dates(S.response_dates(raw)) if existed else None
-    A.append_new(spark, snaps, archive_path, ("response_id",), dates=dates)
+    A.append_new(spark, snaps, archive_path, ("response_id",), dates=dates, layout="local")
     stored = A.read_archive(spark, archive_path, schema=snaps.schema)
     if existed:
-        stored = stored.where(F.col("snapshot_date").isin(dates)).join(
+        stored = A.of_dates(stored, dates).join(
             raw.select("response_id").distinct(), "response_id", "left_semi")
     return stored.select("response_id", *QUEUE_KEY, "collected_at", "fetch_ok", "total_prs")
 

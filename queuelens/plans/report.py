@@ -88,14 +88,14 @@ def metric_series(spark: SparkSession, root: str) -> DataFrame:
     return R.metric_series(queue_report_archive(spark, root))
 
 
-def write_report_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the archive report as one CSV folder per queue and read it back.
+def write_report_csv(spark: SparkSession, root: str, name: str = "queue_report_csv") -> DataFrame:
+    """Write the archive report as one CSV folder per queue and read it back by ``name``.
 
-    Writing again to the same folder adds a newer version that replaces the
-    earlier report for readers.
+    The new report replaces any earlier one of that name in the catalog.
     """
-    out = out or os.path.join(run_dir(spark, "report_csv"), "reports")
+    out = os.path.join(run_dir(spark, "report_csv"), "reports")
     report_csv.write_report(queue_report_archive(spark, root), out)
+    report_csv.publish_report(spark, out, name)
     return report_csv.read_report_folders(spark, out)
 
 
@@ -172,7 +172,7 @@ def folder_report(spark: SparkSession, path: str, out: str | None = None) -> Dat
     files = read_snapshot_folder(spark, path)
     files = files.withColumn("file_path", path_below(spark, path, F.col("file_path")))
     report_files(spark, files, out, ("folder",), (file_name(F.col("source_file")).cast("binary"),))
-    rows = report_csv.load_report(report_csv.read_report_lines(spark, report_csv.current_report(spark, os.path.join(out, "csv"))))
+    rows = report_csv.load_report(report_csv.read_report_lines(spark, os.path.join(out, "csv")))
     # Folder names are percent-encoded on storage, except for plus signs.
     written = F.replace(F.regexp_extract("file_name", r"/folder=([^/]*)/[^/]*$", 1), F.lit("+"), F.lit("%2B"))
     return rows.select(F.url_decode(written).alias("folder"), (F.col("line_no") - 1).alias("row_no"), *REPORT_COLUMNS)

@@ -49,6 +49,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "queuelens", job, uuid.uuid4().hex)
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write a table to a new folder and read it back: its size is known from then on."""
+    path = os.path.join(run_dir(df.sparkSession, job), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet table ``<root>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))

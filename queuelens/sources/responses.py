@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from queuelens.functions.times import parse_instant
 from queuelens.schemas import LANDED, RESPONSE
+from queuelens.session import written
 
+_END = "end of the text"
 
 
 def one_document(text: F.Column) -> F.Column:
-    """Whether a text is one JSON document to its end; the parser alone stops after the first."""
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    """Whether a text is one JSON document to its end; the parser alone stops after the first.
+
+    In an array of the text and a marker, the marker comes second only if the text is one document.
+    """
+    return F.get_json_object(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "$[1]") == _END
 
 
 def read_responses(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -55,10 +61,19 @@ def with_fetch_outcome(decoded: DataFrame) -> DataFrame:
     )
 
 
-def distinct_responses(df: DataFrame) -> DataFrame:
+def distinct_responses(landed: DataFrame) -> DataFrame:
     """One row per ``response_id``: a redelivered response repeats the whole row.
 
-    Because copies are whole-row equal, ``distinct`` (a hash aggregate with
-    map-side combining) gives the same rows as de-duplicating on the id.
+    For Parquet files, ids and row positions tell which rows are surplus; only
+    those few positions are joined, so no body leaves its task.  Rows that
+    don't come from such files are moved as a whole.
     """
-    return df.distinct()
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    try:
+        placed = landed.select("*", *place)
+    except AnalysisException:
+        return landed.dropDuplicates(["response_id"])
+    copies = Window.partitionBy("response_id").orderBy("_file", "_row")
+    numbered = placed.select("response_id", "_file", "_row", F.row_number().over(copies).alias("copy"))
+    surplus = written(numbered.where("copy > 1").select("_file", "_row"), "surplus_responses")
+    return placed.join(surplus, ["_file", "_row"], "left_anti").drop("_file", "_row")

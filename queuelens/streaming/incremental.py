@@ -1,8 +1,7 @@
 """Incremental maintenance of the legacy report and the hour-of-day profile.
 
-Both keep their result in versioned Parquet tables (``sources.tables``) and
-write a new version only of the partitions a run touches, so a run costs what
-arrived since the last one, not the history, and nothing is deleted.
+Both keep their result in tables of the catalog (``sources.catalog``), and a
+run writes only the days that it touches.
 """
 
 from __future__ import annotations
@@ -13,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.functions.times import utc_date
-from queuelens.schemas import SNAPSHOT_REPORT_SHAPE
 from queuelens.operators import hourly as H
 from queuelens.operators import report as R
-from queuelens.session import QUEUE_KEY, prepare
-from queuelens.sources import tables as TB
+from queuelens.schemas import SNAPSHOT_REPORT_SHAPE
+from queuelens.session import QUEUE_KEY, prepare, written
+from queuelens.sources import catalog
 from queuelens.sources.snapshot_files import file_name, snapshot_files_only, validate_snapshots
+from queuelens.streaming.collect import EVERY_30_MINUTES, start
 
+SNAPSHOT_FILES = "file_path string, modified_at timestamp, content string"
 REPORT_COLUMNS = (
     "source_file", "repository", "branch", "collected_at", "date_pst", "time_pst",
     "num_prs", "estimated_clear_time_minutes", "top_job_ci_runtime_minutes",
@@ -27,119 +28,77 @@ REPORT_COLUMNS = (
 
 
 def _file_day() -> F.Column:
-    """Partition of a snapshot file: the stamp in its name, stable across rewrites."""
+    """Day of a snapshot file: the stamp in its name, which a rewrite doesn't change."""
     day = F.regexp_extract(file_name(F.col("source_file")), r"^merge_queue_(\d{8})_", 1)
     return F.when(day != "", day).otherwise(F.lit("unknown"))
 
 
-def update_report(
-    spark: SparkSession,
-    files: DataFrame,
-    store: str,
-    up_to=None,
-) -> int:
-    """Process snapshot files modified since the last run (up to ``up_to``) into the report.
-
-    The store holds ``report/`` (a versioned table, one row per file ever
-    seen: ``valid`` false marks a file that is now rejected, so its report row
-    disappears), ``rejected/`` (reasons, appended per run) and ``progress/``
-    (the ``modified_at`` mark of every run).  Files modified at exactly the
-    last mark are taken again; the upsert by ``source_file`` makes that
-    harmless.  Only the file days a run touches get a new version.  Returns
-    the number of files taken.
+def merge_report(files: DataFrame, table: str, folder: str) -> None:
+    """Merge the report rows of snapshot files (``file_path``, ``modified_at``, ``content``) into the report.
+
+    The table holds one row for every file ever seen, that of its latest
+    ``modified_at``.  A file that became invalid stays with its
+    ``reject_reason`` and so leaves the report.
     """
-    prepare(spark)
-    progress = os.path.join(store, "progress")
-    table = os.path.join(store, "report")
-    since = None
-    if TB.exists(spark, progress):
-        since = spark.read.parquet(progress).agg(F.max("last_modified_at")).first()[0]
-    batch = files
-    if since is not None:
-        batch = batch.where(F.col("modified_at") >= F.lit(since))
-    if up_to is not None:
-        batch = batch.where(F.col("modified_at") <= F.lit(up_to))
-    validated = validate_snapshots(snapshot_files_only(batch), SNAPSHOT_REPORT_SHAPE).persist()
-    try:
-        taken = validated.count()
-        if taken == 0:
-            return 0
-        mark = validated.agg(F.max("modified_at")).first()[0]
-        validated.where(~F.col("valid")).select("source_file", "modified_at", "reject_reason").write.mode(
-            "append").parquet(os.path.join(store, "rejected"))
-        good = R.report_rows(
-            validated.where("valid").select("source_file", "snapshot.*"), keep=("source_file",)
-        )
-        rows = validated.select("source_file", "valid").join(good, "source_file", "left").withColumn("file_day", _file_day())
-        current = TB.read_current(spark, table, ("file_day",))
-        if current is not None:
-            days = [r[0] for r in rows.select("file_day").distinct().collect()]
-            old = current.where(F.col("file_day").isin(days))
-            rows = old.join(rows.select("source_file"), "source_file", "left_anti").unionByName(rows)
-        TB.write_version(spark, rows, table, ("file_day",))
-    finally:
-        validated.unpersist()
-    spark.createDataFrame([(mark,)], "last_modified_at timestamp").write.mode("append").parquet(progress)
-    return taken
-
-
-def read_report(spark: SparkSession, store: str) -> DataFrame:
+    validated = validate_snapshots(snapshot_files_only(files), SNAPSHOT_REPORT_SHAPE)
+    keep = ("source_file", "modified_at", "valid", "reject_reason")
+    rows = R.report_columns(validated.select(*keep, "snapshot.*"), keep=keep).withColumn(catalog.DAY, _file_day())
+    catalog.merge(rows, table, folder, ("source_file",), F.struct("modified_at", "valid"))
+
+
+def start_report(spark: SparkSession, source: str, table: str, folder: str, checkpoint: str, trigger: str = EVERY_30_MINUTES):
+    """Keep the report up to date from snapshot files landing in ``source`` as Parquet rows.
+
+    The checkpoint remembers what was read: a run without new rows reads and
+    writes nothing.
+    """
+    files = prepare(spark).readStream.schema(SNAPSHOT_FILES).parquet(source)
+    return start(files.writeStream.foreachBatch(lambda batch, _: merge_report(batch, table, folder)), checkpoint, trigger)
+
+
+def read_report(spark: SparkSession, table: str) -> DataFrame:
     """The current report: one row per file that is valid now."""
-    current = TB.read_current(spark, os.path.join(store, "report"), ("file_day",))
-    if current is None:
-        raise FileNotFoundError(f"no report under {store}")
-    return current.where("valid").select(*REPORT_COLUMNS)
+    return spark.table(table).where("valid").select(*REPORT_COLUMNS)
+
+
+def rejected_files(spark: SparkSession, table: str) -> DataFrame:
+    """Files that are invalid now, with the reason."""
+    return spark.table(table).where("not valid").select("source_file", "modified_at", "reject_reason")
 
 
-def apply_snapshots(spark: SparkSession, snapshots: DataFrame, store: str) -> None:
+def apply_snapshots(spark: SparkSession, snapshots: DataFrame, store: str, tables: str) -> None:
     """Fold a batch of archive snapshots into the stored hour-of-day profile.
 
-    ``cells/`` and ``profile/`` are versioned tables partitioned by queue.
-    ``cells/`` holds, per queue, date and hour, the first sample seen so far
-    (its time and depth), and is merged by taking the earlier sample; the
-    merge is idempotent, so a snapshot applied twice changes nothing.
-    ``applied/`` records the snapshots already folded in (queue, instant and
-    depth, as one instant may have several depths), partitioned by UTC date so a batch reads back only the dates it touches.  Only the
-    queues the batch touches are re-gridded and get new medians in
-    ``profile/``.
+    ``<tables>_cells`` holds the first sample of every queue, date and hour;
+    a batch writes only the dates it touches.  ``<tables>_counts`` holds, by
+    month, how many cells of a queue's hour have each depth; medians come from
+    these counts alone, and only touched months are counted again.
+    ``<tables>_applied`` lists the snapshots already folded in, which are
+    passed over.  It is written last: a run stopped midway is simply repeated.
     """
     prepare(spark)
-    cells_path = os.path.join(store, "cells")
-    applied = os.path.join(store, "applied")
-    profile = os.path.join(store, "profile")
-    rows = R.report_rows(snapshots).select(*QUEUE_KEY, "collected_at", "date_pst", "time_pst", "num_prs").withColumn(
-        "snapshot_date", utc_date(F.col("collected_at")))
-    key = [*QUEUE_KEY, "collected_at", "num_prs", "snapshot_date"]
-    if TB.exists(spark, applied):
-        dates = [r[0] for r in rows.select("snapshot_date").distinct().collect()]
-        done = spark.read.parquet(applied).where(F.col("snapshot_date").isin(dates))
-        rows = rows.join(done, key, "left_anti")
-    rows = rows.persist()
-    try:
-        if rows.isEmpty():
-            return
-        new_cells = H.with_date_hour(rows).groupBy(*QUEUE_KEY, "date", "hour").agg(
-            F.min(F.struct("collected_at", "num_prs")).alias("first")
-        )
-        queues = new_cells.select(*QUEUE_KEY).distinct()
-        current = TB.read_current(spark, cells_path, QUEUE_KEY)
-        if current is not None:
-            old = current.join(queues, list(QUEUE_KEY), "left_semi")
-            new_cells = old.unionByName(new_cells).groupBy(*QUEUE_KEY, "date", "hour").agg(
-                F.min("first").alias("first")
-            )
-        TB.write_version(spark, new_cells, cells_path, QUEUE_KEY)
-        cells = TB.read_current(spark, cells_path, QUEUE_KEY).join(queues, list(QUEUE_KEY), "left_semi").select(
-            *QUEUE_KEY, "date", "hour", F.col("first.num_prs").alias("num_prs")
-        )
-        TB.write_version(spark, H.hourly_profile(H.hourly_dense_grid(cells)), profile, QUEUE_KEY)
-        rows.select(*key).distinct().write.mode("append").partitionBy("snapshot_date").parquet(applied)
-    finally:
-        rows.unpersist()
-
-
-def read_profile(spark: SparkSession, store: str) -> DataFrame:
-    current = TB.read_current(spark, os.path.join(store, "profile"), QUEUE_KEY)
-    if current is None:
-        raise FileNotFoundError(f"no profile under {store}")
-    return current.select(*QUEUE_KEY, "date", "hour", "num_prs", "observed", "median_prs", "is_median")
+    cells, counts, applied = (f"{tables}_{name}" for name in ("cells", "counts", "applied"))
+    rows = R.report_rows(snapshots).select(*QUEUE_KEY, "collected_at", "date_pst", "time_pst", "num_prs").distinct()
+    rows = rows.withColumn(catalog.DAY, catalog.day_of(utc_date(F.col("collected_at"))))
+    catalog.create(spark, applied, rows.schema, os.path.join(store, "applied"))
+    days = [r[0] for r in rows.select(catalog.DAY).distinct().collect()]
+    done = spark.table(applied).where(F.col(catalog.DAY).isin(days))
+    rows = written(rows.join(done, [*QUEUE_KEY, "collected_at", "num_prs"], "left_anti"), "new_snapshots")
+    if rows.isEmpty():
+        return
+    first = H.with_date_hour(rows).select(*QUEUE_KEY, "date", "hour", "collected_at", "num_prs", F.col("date_pst").alias(catalog.DAY))
+    earliest = F.struct(-F.unix_micros("collected_at"), -F.col("num_prs"))
+    catalog.merge(first, cells, os.path.join(store, "cells"), (*QUEUE_KEY, "date", "hour"), earliest)
+
+    months = [r[0] for r in first.select(F.substring(catalog.DAY, 1, 7)).distinct().collect()]
+    touched = spark.table(cells).where(F.substring(catalog.DAY, 1, 7).isin(months))
+    by_month = H.depth_counts(H.hourly_dense_grid(touched).withColumn("month", F.date_format("date", "yyyy-MM")), (*QUEUE_KEY, "month"))
+    catalog.create(spark, counts, by_month.schema, os.path.join(store, "counts"), ("month",))
+    catalog.replace(by_month, counts, os.path.join(store, "counts"), "month", months)
+    rows.write.mode("append").partitionBy(catalog.DAY).saveAsTable(applied)
+
+
+def read_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored profile: the grid of first samples with medians from the counts."""
+    medians = H.upper_medians(spark.table(f"{tables}_counts"))
+    return H.flag_medians(H.hourly_dense_grid(spark.table(f"{tables}_cells")), medians)

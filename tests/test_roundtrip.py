@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from queuelens.operators import flatten as FL
 from queuelens.plans import archive, report
 from queuelens.schemas import SNAPSHOT
+from queuelens.session import QUEUE_KEY
 from queuelens.sources import archive as A
 from queuelens.sources import report_csv
 
@@ -58,20 +59,44 @@ def test_json_archive_keeps_explicit_nulls(spark, odd, tmp_out):
 
 def test_report_csv_round_trip(spark, odd, tmp_out):
     out = os.path.join(tmp_out, "reports")
-    back = report.write_report_csv(spark, odd, out)
-    src = report.queue_report_archive(spark, odd).select(*back.columns)
-    assert _multiset(back) == _multiset(src)
+    src = report.queue_report_archive(spark, odd)
+    report_csv.write_report(src, out)
+    assert _multiset(report_csv.read_report_folders(spark, out)) == _multiset(src.select(*QUEUE_KEY, *report_csv.REPORT_COLUMNS))
     # One folder per queue, five columns with the header first.
-    first = os.path.join(out, "v=1")
-    queue_dirs = [d for d in os.listdir(first) if d.startswith("repository=")]
+    queue_dirs = [d for d in os.listdir(out) if d.startswith("repository=")]
     assert len(queue_dirs) == src.select("repository").distinct().count()
-    some = [os.path.join(dp, f) for dp, _, fs in os.walk(first) for f in fs if f.endswith(".csv")][0]
+    some = [os.path.join(dp, f) for dp, _, fs in os.walk(out) for f in fs if f.endswith(".csv")][0]
     with open(some, encoding="utf-8") as f:
         assert f.readline().strip() == ",".join(report_csv.REPORT_COLUMNS)
-    # Writing again replaces the earlier report for readers; the earlier files stay.
-    report.write_report_csv(spark, odd, out)
-    assert report_csv.read_report_folders(spark, out).count() == src.count()
-    assert os.path.isdir(first) and os.path.isdir(os.path.join(out, "v=2"))
+
+
+def test_new_report_replaces_the_earlier_one(spark, odd, sf01):
+    back = report.write_report_csv(spark, odd, "replaced_report")
+    assert _multiset(spark.table("replaced_report")) == _multiset(back)
+    back = report.write_report_csv(spark, sf01, "replaced_report")
+    assert _multiset(spark.table("replaced_report")) == _multiset(back)
+
+
+def test_lines_of_files_read_in_blocks(spark, tmp_out):
+    folder = os.path.join(tmp_out, "some reports+%2F")
+    os.makedirs(folder)
+    want = {}
+    for k, n in enumerate((1, 3, 4000, 9000)):
+        lines = ["" if i % 7 == 3 else f"{i * 37 % 1001}," * (i % 5) + "x" for i in range(n)]
+        want[os.path.join(folder, f"{k}.csv")] = lines
+        with open(os.path.join(folder, f"{k}.csv"), "w", encoding="utf-8", newline="") as f:
+            f.write(("\r\n" if k % 2 else "\n").join(lines) + "\n")
+    settings = {"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "4k"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        rows = report_csv.read_report_lines(spark, tmp_out).collect()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    got = {name: [r.line for r in sorted((r for r in rows if r.file_name.endswith(name)), key=lambda r: r.line_no)] for name in want}
+    assert got == want and len(rows) == sum(map(len, want.values()))
+    assert all(1 <= r.line_no <= 9000 for r in rows)
 
 
 def test_report_lines_reader(spark, tmp_out):

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
+import uuid
 
 import pytest
 
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from queuelens.operators import hourly as H
 from queuelens.operators import report as R
 from queuelens.operators import snapshots as S
-from queuelens.plans import report
+from queuelens.plans import collect, report
 from queuelens.session import read_table
 from queuelens.sources import archive as A
 from queuelens.streaming import collect as C
@@ -52,88 +54,123 @@ def test_collection_stream_equals_batch_after_restart(spark, odd, tmp_out, halve
     assert A.read_archive(spark, arch).count() == batch.count()
 
 
-def test_hourly_stream_restarts_after_a_crash_before_its_commit(spark, odd, tmp_out):
-    landing, table, ckpt = (os.path.join(tmp_out, x) for x in ("landing", "h", "ckpt"))
+HOURLY = ["repository", "branch", "window_start", "polls", "ok_polls", "max_depth", "sum_depth"]
+
+
+@pytest.fixture()
+def name():
+    return f"t_{uuid.uuid4().hex}"
+
+
+def test_unreadable_poll_times_are_archived_once(spark, tmp_out):
+    # Made-up redelivery of a response whose time is unreadable.
+    rows = builders.landed(spark, [(1, "soon", builders.page([])), (1, "soon", builders.page([])), (2, "2026-02-02T10:00:00Z", builders.page([]))])
+    root, arch = os.path.join(tmp_out, "tables"), os.path.join(tmp_out, "archive")
+    rows.write.parquet(os.path.join(root, "landed_responses.parquet"))
+    for _ in range(2):
+        assert sorted(r.response_id for r in collect.collect_snapshots(spark, root, arch).collect()) == [1, 2]
+    for k in range(2):
+        C.start_collection(spark, os.path.join(root, "landed_responses.parquet"), arch, f"{tmp_out}/c{k}", report=f"{tmp_out}/rep",
+                           trigger=C.AVAILABLE_NOW).awaitTermination()
+    assert A.read_archive(spark, arch).count() == 2 and spark.read.parquet(f"{tmp_out}/rep").count() == 2
+
+
+def test_hourly_stream_restarts_after_a_crash_before_its_commit(spark, odd, tmp_out, name):
+    landing, folder, ckpt = (os.path.join(tmp_out, x) for x in ("landing", "h", "ckpt"))
     for half in (0, 1):
         _land(spark, odd, landing, [half])
-        C.start_depth_by_hour(spark, landing, table, ckpt, trigger=C.AVAILABLE_NOW).awaitTermination()
-    before = _rows(C.read_depth_by_hour(spark, table), ["repository", "branch", "polls", "sum_depth"])
+        C.start_depth_by_hour(spark, landing, name, folder, ckpt, trigger=C.AVAILABLE_NOW).awaitTermination()
+    before = _rows(spark.table(name), HOURLY)
     # What a crash leaves: the table has the last batch, the checkpoint doesn't know it.
     shutil.copytree(ckpt, ckpt + "2", ignore=lambda folder, names: {"1", ".1.crc"} & set(names) if folder.endswith("commits") else set())
-    C.start_depth_by_hour(spark, landing, table, ckpt + "2", trigger=C.AVAILABLE_NOW).awaitTermination()
-    assert _rows(C.read_depth_by_hour(spark, table), ["repository", "branch", "polls", "sum_depth"]) == before
+    C.start_depth_by_hour(spark, landing, name, folder, ckpt + "2", trigger=C.AVAILABLE_NOW).awaitTermination()
+    assert _rows(spark.table(name), HOURLY) == before
 
 
-def test_older_poll_never_replaces_a_newer_one(spark, odd, tmp_out):
+def test_older_poll_never_replaces_a_newer_one(spark, odd, tmp_out, name):
     for half in (1, 0):
         landing = os.path.join(tmp_out, f"landing{half}")
         _land(spark, odd, landing, [half])
-        C.start_latest_depth(spark, landing, os.path.join(tmp_out, "q"), os.path.join(tmp_out, f"c{half}"),
+        C.start_latest_depth(spark, landing, name, os.path.join(tmp_out, "q"), os.path.join(tmp_out, f"c{half}"),
                              trigger=C.AVAILABLE_NOW).awaitTermination()
     latest = S.latest_per_queue(S.response_pages(read_table(spark, odd, "landed_responses")))
     cols = ["repository", "branch", "response_id"]
-    assert _rows(C.read_latest_depth(spark, os.path.join(tmp_out, "q")), cols) == _rows(latest, cols)
+    assert _rows(spark.table(name), cols) == _rows(latest, cols)
 
 
 @pytest.mark.parametrize("halves", [(0, 1), (1, 0)])
-def test_latest_depth_and_hourly_streams(spark, odd, tmp_out, halves):
+def test_hourly_stream_equals_batch(spark, odd, tmp_out, name, halves):
     landing = os.path.join(tmp_out, "landing")
     for half in halves:
         _land(spark, odd, landing, [half])
-        C.start_latest_depth(spark, landing, os.path.join(tmp_out, "q"), os.path.join(tmp_out, "c1"),
-                             trigger=C.AVAILABLE_NOW).awaitTermination()
-        C.start_depth_by_hour(spark, landing, os.path.join(tmp_out, "h"), os.path.join(tmp_out, "c2"),
-                              trigger=C.AVAILABLE_NOW).awaitTermination()
+        C.start_depth_by_hour(spark, landing, name, os.path.join(tmp_out, "h"), os.path.join(tmp_out, "c"), trigger=C.AVAILABLE_NOW).awaitTermination()
     pages = S.response_pages(read_table(spark, odd, "landed_responses"))
-    latest = S.latest_per_queue(pages)
-    assert _rows(C.read_latest_depth(spark, os.path.join(tmp_out, "q")), ["repository", "branch", "response_id"]) == _rows(
-        latest, ["repository", "branch", "response_id"])
     exact = pages.groupBy("repository", "branch", F.date_trunc("hour", "collected_ts").alias("window_start")).agg(
         F.count(F.lit(1)).alias("polls"), F.count_if("fetch_ok").alias("ok_polls"),
         F.max(F.size("nodes")).alias("max_depth"), F.sum(F.size("nodes")).alias("sum_depth"))
-    got = C.read_depth_by_hour(spark, os.path.join(tmp_out, "h"))
-    cols = ["repository", "branch", "window_start", "polls", "ok_polls", "max_depth", "sum_depth"]
-    assert _rows(got, cols) == _rows(exact, cols)
-    # Compacting folds the partials; reads after it (and after a second compaction) are unchanged.
-    assert C.compact_depth_by_hour(spark, os.path.join(tmp_out, "h")) >= 0
-    C.compact_depth_by_hour(spark, os.path.join(tmp_out, "h"))
-    assert _rows(C.read_depth_by_hour(spark, os.path.join(tmp_out, "h")), cols) == _rows(exact, cols)
+    assert _rows(spark.table(name), HOURLY) == _rows(exact, HOURLY)
+
 
+def _files(table):
+    return {r[0] for r in table.select("_metadata.file_path").distinct().collect()}
 
-def test_incremental_report_equals_batch(spark, sf01, tmp_out):
+
+def test_incremental_report_equals_batch(spark, sf01, tmp_out, name):
     files = read_table(spark, sf01, "snapshot_files")
-    marks = sorted(r[0] for r in files.select("modified_at").collect())
-    for m in (marks[len(marks) // 3], marks[2 * len(marks) // 3]):
-        I.update_report(spark, files, tmp_out, up_to=m)
-    I.update_report(spark, files, tmp_out)
-    assert I.update_report(spark, files, tmp_out) >= 0
-    got = I.read_report(spark, tmp_out)
+    landing = os.path.join(tmp_out, "landing")
+
+    def run():
+        I.start_report(spark, landing, name, os.path.join(tmp_out, "r"), os.path.join(tmp_out, "c"), trigger=C.AVAILABLE_NOW).awaitTermination()
+
+    for part in range(3):
+        files.where(F.pmod(F.xxhash64("file_path"), F.lit(3)) == part).write.mode("append").parquet(landing)
+        run()
+    got = I.read_report(spark, name)
     want = report.queue_report(spark, sf01, os.path.join(tmp_out, "batch"))
     assert _rows(got, got.columns) == _rows(want, got.columns)
+    # Nothing new: nothing is written.
+    stored, folders = _files(spark.table(name)), os.listdir(os.path.join(tmp_out, "r"))
+    run()
+    assert _files(spark.table(name)) == stored and os.listdir(os.path.join(tmp_out, "r")) == folders
 
 
-def test_incremental_report_drops_file_that_became_invalid(spark, tmp_out):
+def test_incremental_report_drops_file_that_became_invalid(spark, tmp_out, name):
     good = '{"timestamp": "2026-02-02T10:00:00", "repository": "r/x", "branch": "main", "entries": []}'
     path = "stats/r/x/main/merge_queue_20260202_100000.json"
-    v1 = spark.createDataFrame([(path, "2026-02-02 10:00:01", good)], "file_path string, m string, content string")
-    v1 = v1.select("file_path", F.to_timestamp("m").alias("modified_at"), "content")
-    I.update_report(spark, v1, tmp_out)
-    assert I.read_report(spark, tmp_out).count() == 1
-    v2 = v1.select("file_path", F.lit("2026-02-03 00:00:00").cast("timestamp").alias("modified_at"), F.lit("{").alias("content"))
-    I.update_report(spark, v2, tmp_out)
-    assert I.read_report(spark, tmp_out).count() == 0
 
+    def version(day, content):
+        return spark.createDataFrame([(path, dt.datetime(2026, 2, day), content)], I.SNAPSHOT_FILES)
 
-def test_profile_backfill_equals_batch(spark, sf01, tmp_out):
+    I.merge_report(version(2, good), name, tmp_out)
+    assert I.read_report(spark, name).count() == 1
+    # A made-up half-written file, then the older version again.
+    I.merge_report(version(3, "{"), name, tmp_out)
+    I.merge_report(version(2, good), name, tmp_out)
+    assert I.read_report(spark, name).count() == 0
+    assert [r.reject_reason for r in I.rejected_files(spark, name).collect()] == ["not_json"]
+
+
+def test_profile_backfill_equals_batch(spark, sf01, tmp_out, name):
     snaps = read_table(spark, sf01, "queue_snapshots")
     bucket = F.pmod(F.xxhash64("timestamp", "repository"), F.lit(3))
     for b in (2, 0, 1, 0):
-        I.apply_snapshots(spark, snaps.where(bucket == b), tmp_out)
-    got = I.read_profile(spark, tmp_out)
+        I.apply_snapshots(spark, snaps.where(bucket == b), tmp_out, name)
+    got = I.read_profile(spark, name)
     want = H.depth_profile(R.report_rows(snaps))
     assert _rows(got, got.columns) == _rows(want, got.columns)
 
 
+def test_late_snapshot_rewrites_one_date(spark, sf01, tmp_out, name):
+    I.apply_snapshots(spark, read_table(spark, sf01, "queue_snapshots"), tmp_out, name)
+    before = _files(spark.table(f"{name}_cells"))
+    late = {"timestamp": "2026-02-10T20:00:00Z", "repository": "acme/late", "branch": "main", "total_prs": 4, "entries": []}
+    I.apply_snapshots(spark, builders.snapshots(spark, [late]), tmp_out, name)
+    new = _files(spark.table(f"{name}_cells")) - before
+    assert new and all("day=2026-02-10" in f for f in new)
+    cell = I.read_profile(spark, name).where("repository = 'acme/late' and observed").collect()
+    assert [(c.hour, c.num_prs, c.median_prs) for c in cell] == [(12, 4, 4)]
+
+
 def test_collection_with_processing_time_trigger(spark, odd, tmp_out):
     landing, arch, ckpt = (os.path.join(tmp_out, x) for x in ("landing", "archive", "ckpt"))
     _land(spark, odd, landing, [0])
@@ -149,10 +186,10 @@ def test_collection_with_processing_time_trigger(spark, odd, tmp_out):
 
 
 @pytest.mark.parametrize("depths", [(5, 3), (3, 5)])
-def test_profile_with_two_depths_at_one_instant(spark, tmp_out, depths):
+def test_profile_with_two_depths_at_one_instant(spark, tmp_out, name, depths):
     docs = [{"timestamp": "2026-02-02T10:00:00Z", "repository": "acme/widgets", "branch": "main", "total_prs": n, "entries": []}
             for n in depths]
     for d in docs:
-        I.apply_snapshots(spark, builders.snapshots(spark, [d]), tmp_out)
-    got = I.read_profile(spark, tmp_out)
+        I.apply_snapshots(spark, builders.snapshots(spark, [d]), tmp_out, name)
+    got = I.read_profile(spark, name)
     assert _rows(got, got.columns) == _rows(H.depth_profile(R.report_rows(builders.snapshots(spark, docs))), got.columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from queuelens.functions.times import parse_instant
+from queuelens.operators.approx import sample_rows
 from queuelens.plans import approx
 from queuelens.sources.report_csv import parse_report_lines
 from queuelens.sources.responses import decode_responses
@@ -13,7 +14,7 @@ from builders import landed
 
 
 def test_body_is_one_document(spark):
-    bodies = [(1, "{}"), (2, "{}{}"), (3, "{} oops }"), (4, " {} \n"), (5, "[{}]"), (6, None), (7, "{}, {}")]
+    bodies = [(1, "{}"), (2, "{}{}"), (3, "{} oops }"), (4, " {} \n"), (5, "[{}]"), (6, None), (7, "{}, {}"), (8, "{}] x"), (9, "{},")]
     rows = decode_responses(landed(spark, [(k, "2026-02-02T00:00:00Z", b) for k, b in bodies])).collect()
     assert {r.response_id for r in rows if r.body_ok} == {1, 4}
 
@@ -37,3 +38,11 @@ def test_sample_does_not_depend_on_file_splits(spark, data_dir):
         samples.append(sorted(map(str, approx.sampled_report(spark, f"{data_dir}/sf0.1").collect())))
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert samples[0] and samples[0] == samples[1] == samples[2]
+
+
+def test_samples_of_folders_are_independent(spark, tmp_out):
+    rows = spark.range(20_000).selectExpr("id", "id % 200 as part")
+    rows.repartition(1).write.partitionBy("part").parquet(tmp_out + "/rows")
+    for seed in range(4):
+        n = sample_rows(spark.read.parquet(tmp_out + "/rows"), tmp_out, 0.01, seed).count()
+        assert 140 < n < 260
