@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ from queuelens.llm.staging import staged
 
 #: How the vocabulary's tokenizer splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_BLANK = re.compile(r"\s{4096}")
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 METRICS = ("chars_per_token", "byte_share", "entropy")
 #: How many interquartile ranges beyond the quartiles a language's band reaches, and the least range taken for each metric.
@@ -85,6 +87,12 @@ def _repeated_words(words: np.ndarray, row: np.ndarray, n: int) -> np.ndarray:
     return np.bincount(row[covered], minlength=n)
 
 
+def _token_ids(encoding, text: str) -> list[int]:
+    """Tokens of a text.  Very long blank runs are cut, as the tokenizer can't take them whole."""
+    cuts = [0, *(m.end() for m in LONG_BLANK.finditer(text)), len(text)]
+    return [token for a, b in zip(cuts, cuts[1:]) for token in encoding.encode_ordinary(text[a:b])]
+
+
 def _measured(ranks: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoding, loose = _encoding(ranks)
     for batch in batches:
@@ -96,7 +104,7 @@ def _measured(ranks: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             fit = np.zeros((n, 4))
             for k in range(n):
                 text = data[borders[k] : borders[k + 1]].tobytes().decode()
-                if ids := encoding.encode_ordinary(text):
+                if ids := _token_ids(encoding, text):
                     ids = np.array(ids)
                     share = np.unique(ids, return_counts=True)[1] / len(ids)
                     spread = -(share * np.log(share)).sum() / np.log(len(ids)) if len(ids) > 1 else 1.0

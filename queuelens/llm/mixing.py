@@ -132,10 +132,10 @@ def mixing_plan(docs: DataFrame, seed: int = 17) -> DataFrame:
 
 
 def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
-    """The mixed corpus: the documents' columns for every use, with ``shard``, ``place`` and ``words``.
+    """The mixed corpus: the documents' columns for every use, with ``mix_shard``, ``mix_place`` and ``mix_words``.
 
     A document that is used twice has two rows; where a target ends within a
-    text, the text ends there.  ``place`` orders a shard at random, and the
+    text, the text ends there.  ``mix_place`` orders a shard at random, and the
     output is sorted by both within its files.  Rows that share a doc_id are drawn together.
     """
     plan = mixing_plan(docs, seed).where("taken > 0").groupBy("doc_id").agg(F.first("size").alias("_size"), F.first("draws").alias("_draws"))
@@ -144,5 +144,5 @@ def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
     cut = F.array_join(F.slice(pieces, F.lit(1), F.col("_draw.words").cast("int")), "")
     text = F.when(F.col("_draw.words") < F.col("_size"), cut).otherwise(F.col("text"))
     place = F.xxhash64(F.lit(seed + 4), "doc_id", "_draw.pass")
-    columns = [text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c not in ("shard", "place", "words")]
-    return used.select(*columns, F.col("_draw.shard").alias("shard"), place.alias("place"), F.col("_draw.words").alias("words")).sortWithinPartitions("shard", "place")
+    columns = [text.alias(c) if c == "text" else F.col(c) for c in docs.columns if not c.startswith("mix_")]
+    return used.select(*columns, F.col("_draw.shard").alias("mix_shard"), place.alias("mix_place"), F.col("_draw.words").alias("mix_words")).sortWithinPartitions("mix_shard", "mix_place")

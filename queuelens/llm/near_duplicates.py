@@ -9,19 +9,18 @@ be looked at.  Documents that agree in all rows of a band are candidates.
 
 Candidates are compared with the most central member of each bucket, never
 all with all: a group of many near copies costs as many comparisons as it has
-members.  Where a bucket still holds several groups, members of different groups
-are then compared until each pair in a bucket was or is in one group.  Every
-reported link is confirmed on the full shingle sets.
+members.  Where a bucket still holds several groups, neighbours among them are
+compared, first in the bands' buckets and then in finer ones of more signature
+rows.  Every reported link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuelens.llm import tokens
@@ -31,6 +30,8 @@ from queuelens.llm.staging import staged
 SLOTS = 128
 BAND_ROWS = 4
 PERCENT = 75
+#: Finer buckets: keys a text and pass, slots a key, and passes over buckets of either kind.
+FINER, FINER_ROWS, PASSES = 64, 8, 4
 
 
 def super_minhash(values: np.ndarray, group: np.ndarray, n_groups: int, slots: int = SLOTS) -> np.ndarray:
@@ -138,32 +139,46 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "left", "right").mapInArrow(confirmed, "a long, b long")
 
 
+def finer_buckets(sets: DataFrame, part: int) -> DataFrame:
+    """Buckets (``bucket``, ``node``) of the sets that agree in more signature rows than a band has.
+
+    Each of ``FINER`` keys takes ``FINER_ROWS`` slots drawn from the whole
+    signature, so few texts meet by a common passage alone.  Another ``part``
+    draws other slots.
+    """
+    chosen = np.random.default_rng(part).permuted(np.tile(np.arange(SLOTS), (FINER, 1)), axis=1)[:, :FINER_ROWS]
+    rows = np.uint64(2) * np.arange(SLOTS, dtype=np.uint64) + np.uint64(3)
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            items = batch.column("items")
+            group = np.repeat(np.arange(len(items)), items.value_lengths().to_numpy())
+            mixed = tokens.mix(super_minhash(items.flatten().to_numpy().view(np.uint64), group, len(items)) * rows)
+            keys = tokens.mix(mixed[:, chosen].sum(axis=2, dtype=np.uint64) + np.arange(FINER, dtype=np.uint64))
+            nodes = np.repeat(batch.column("node").to_numpy(), FINER)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(nodes)], names=["bucket", "node"])
+
+    return sets.select("node", "items").mapInArrow(keyed, "bucket long, node long")
+
+
 def groups_across(shared: DataFrame, grouped: DataFrame, sets: DataFrame, job: str) -> DataFrame:
     """Join the groups of ``grouped`` whose members share a bucket and are similar enough.
 
-    Each pass picks members outside a bucket's largest group, four times as many
-    from each bucket as the last one, and compares them with the other groups in all
-    their buckets.  Then they are done with and leave the buckets, so no pair is
-    compared twice, and groups that one pass joins aren't compared in the next.
-    It ends when no bucket holds two groups, that is when all pairs are covered.
+    A bucket's groups are lined up in random order, and each is compared with
+    the next, so a bucket costs no more comparisons than it has groups.  The
+    first pass takes the bands' buckets, the others finer ones, where only
+    texts meet that are likely to be similar.
     """
-    left = shared.select("bucket", "node")
-    for step in count():
-        placed = left.join(grouped, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("own"))
-        parts = placed.groupBy("bucket", "own").agg(F.count("*").alias("n"))
-        mixed = parts.groupBy("bucket").agg(F.max(F.struct("n", "own")).alias("top"), F.sum("n").alias("size")).where("top.n < size")
-        placed = staged(placed.join(mixed, "bucket").select("bucket", "node", "own", F.col("top.own").alias("largest"), (F.col("size") - F.col("top.n")).alias("others")), job)
-        if placed.isEmpty():
-            return grouped
-        busiest = placed.groupBy("node").agg(F.max("others").alias("others"), F.bool_or(F.col("own") != F.col("largest")).alias("outside"))
-        chance = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) * F.col("others")
-        picked = staged(busiest.where(F.col("outside") & (chance < F.lit(4**step << 30))).select("node"), job)
-        one = placed.join(picked, "node", "left_semi").select("bucket", F.col("node").alias("one"), F.col("own").alias("one_own"))
-        across = placed.join(one, "bucket").where("own <> one_own").select(F.least("node", "one").alias("a"), F.greatest("node", "one").alias("b"))
-        links = staged(confirmed_links(across.distinct(), sets), job)
+    for step in range(PASSES):
+        buckets = finer_buckets(sets, step) if step else shared.select("bucket", "node")
+        placed = buckets.join(grouped, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("own"))
+        line = Window.partitionBy("bucket").orderBy(F.xxhash64("own", "bucket"), "own", F.xxhash64("node", "bucket"))
+        before = placed.withColumn("before", F.lag(F.struct("node", "own")).over(line)).where("own <> before.own")
+        across = before.select(F.least("node", "before.node").alias("a"), F.greatest("node", "before.node").alias("b")).distinct()
+        links = staged(confirmed_links(across, sets), job)
         if not links.isEmpty():
             grouped = components(grouped.union(links), job)
-        left = placed.join(picked, "node", "left_anti")
+    return grouped
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
