@@ -25,9 +25,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    surplus = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(surplus.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates; repeated rows are duplicates, too."""
+    # Rows are told apart by number, as a doc_id can be missing or occur twice.
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    groups = near_duplicates.near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    surplus = groups.where("not kept").select(F.col("doc_id").alias("_row"))
+    return numbered.join(surplus.hint("shuffle_hash"), "_row", "left_anti").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
