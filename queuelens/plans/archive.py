@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from queuelens.functions.times import parse_instant, utc_date
 from queuelens.operators import compaction
 from queuelens.operators import flatten as FL
+from queuelens.operators import repair
 from queuelens.plans.report import archive, snapshot_files
 from queuelens.session import QUEUE_KEY, prepare, run_dir, written
 from queuelens.sources import archive as A
@@ -141,3 +142,42 @@ def compact_archive(spark: SparkSession, folder: str, name: str, file_bytes: int
         after.snapshot_date,
         F.coalesce(after.snapshot_date < F.col("latest"), F.lit(False)).alias("closed"),
         "snapshots", "entries", "files_before", F.col("files").alias("files_after"))
+
+
+def archive_repair(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the archive to a new folder with its stored counts put right, and list every replaced value.
+
+    All rows are kept, also those whose time doesn't parse; repairing the
+    result again replaces nothing.
+    """
+    snaps = archive(spark, root)
+    out = out or os.path.join(run_dir(spark, "archive_repair"), "archive")
+    A.write_snapshots(dated(repair.repaired(snaps)).select(*SNAPSHOT_COLUMNS, "snapshot_date"), out)
+    return repair.replaced_values(snaps)
+
+
+ARCHIVE_REPAIR = """
+WITH s AS (
+    SELECT row_number() OVER () AS id, * FROM queue_snapshots
+), e AS (
+    SELECT id, repository, branch, timestamp, unnest(entries) AS e, generate_subscripts(entries, 1) AS entry_no FROM s
+), c AS (
+    SELECT id, entry_no, unnest(e.ci_status.checks) AS c FROM e
+), sums AS (
+    SELECT id, entry_no, count(*) FILTER (WHERE upper(c.status) = 'IN_PROGRESS') AS running, count(*) FILTER (WHERE upper(c.status) = 'COMPLETED') AS completed,
+           count(*) FILTER (WHERE upper(c.status) = 'QUEUED') AS queued, min(nullif(c.started_at, '')) AS ci_started_at
+    FROM c GROUP BY ALL
+), ci AS (
+    SELECT e.*, len(e.ci_status.checks) AS total, sums.* EXCLUDE (id, entry_no)
+    FROM e LEFT JOIN sums USING (id, entry_no) WHERE e.ci_status.checks IS NOT NULL
+), pairs AS (
+    SELECT repository, branch, timestamp, NULL::INTEGER AS entry_no, 'total_prs' AS field, total_prs::VARCHAR AS old_value, len(entries)::VARCHAR AS new_value
+    FROM s WHERE entries IS NOT NULL
+    UNION ALL SELECT repository, branch, timestamp, entry_no, 'total_checks', e.ci_status.total_checks::VARCHAR, total::VARCHAR FROM ci
+    UNION ALL SELECT repository, branch, timestamp, entry_no, 'running', e.ci_status.running::VARCHAR, coalesce(running, 0)::VARCHAR FROM ci
+    UNION ALL SELECT repository, branch, timestamp, entry_no, 'completed', e.ci_status.completed::VARCHAR, coalesce(completed, 0)::VARCHAR FROM ci
+    UNION ALL SELECT repository, branch, timestamp, entry_no, 'queued', e.ci_status.queued::VARCHAR, coalesce(queued, 0)::VARCHAR FROM ci
+    UNION ALL SELECT repository, branch, timestamp, entry_no, 'ci_started_at', e.ci_status.ci_started_at, ci_started_at FROM ci
+)
+SELECT * FROM pairs WHERE old_value IS DISTINCT FROM new_value
+"""
