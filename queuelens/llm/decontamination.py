@@ -9,12 +9,17 @@ meet, unless each of them hits an edit.
 
 Every item is embedded from several of its words on, every document from each
 word on.  Where keys meet, the item-sized window they point to is compared by
-exact edit distance.
+exact edit distance.  Short items take shorter walks from each of their words,
+as few of their words in a row are free of edits.  Items too short for any walk
+are cut into one piece more than they may have edits, so that one is unedited.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable, Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +27,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuelens.llm import tokens
+from queuelens.llm.staging import staged
 
-#: Steps of a walk, notes in a key, and keys for each start.  A walk covers about half as many words as it has steps.
-STEPS, SAMPLED, KEYS = 14, 7, 3
-#: An item is embedded from every STRIDE-th word on.
-STRIDE = 3
+
+class Walk(NamedTuple):
+    """Walks for items of ``least`` words or more.  A walk covers about half as many words as it has steps."""
+
+    least: int
+    steps: int
+    #: Notes in a key, and keys for each start.
+    sampled: int
+    keys: int
+    #: An item is embedded from every ``stride``-th word on.
+    stride: int
+
+
+WALKS = [Walk(30, 14, 7, 3, 3), Walk(12, 8, 4, 6, 1)]
+#: Words that a key must reach across; fewer are too common.
+REACH = 3
 #: Edits a leak may have, per hundred words of the item.
 PERCENT = 25
 #: Items that are searched for in one pass over the documents.
@@ -48,19 +66,22 @@ def _words(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return tokens.span_hash(tokens.prefix_hash(data), start, end), row
 
 
-def _keys(words: np.ndarray, start: np.ndarray) -> list[np.ndarray]:
-    """The sampled keys of the walks from each start; ``words`` must go on for STEPS words behind it."""
+def _keys(words: np.ndarray, start: np.ndarray, walk: Walk) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sampled keys of the walks from each start, with the last word that each notes."""
     choice = np.random.default_rng(7)
-    picked = [set(choice.choice(np.arange(1, STEPS), SAMPLED - 1, replace=False).tolist()) | {0} for _ in range(KEYS)]
-    out, at = [np.full(len(start), k + 1, np.uint64) for k in range(KEYS)], start.copy()
-    for step in range(STEPS):
+    picked = [{0, *choice.choice(np.arange(1, walk.steps), walk.sampled - 1, replace=False).tolist()} for _ in range(walk.keys)]
+    words = np.r_[words, np.zeros(walk.steps, np.uint64)]
+    out = [(np.full(len(start), k + 1, np.uint64), start.copy()) for k in range(walk.keys)]
+    at = start.copy()
+    for step in range(walk.steps):
         word = words[at]
-        for key, steps in zip(out, picked):
+        for (key, last), steps in zip(out, picked):
             if step in steps:
                 key *= np.uint64(0x9E3779B97F4A7C15)
                 key ^= word
+                last[:] = at
         at += ((word >> np.uint64(step + 17)) & np.uint64(1)).astype(at.dtype)
-    return out
+    yield from out
 
 
 def _fewest_edits(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -94,8 +115,8 @@ def _finder(items: list[tuple[int, str]]) -> Column:
     return leaks(F.col("text"))
 
 
-def _index(items: list[tuple[int, str]]) -> tuple[dict[int, tuple[int, np.ndarray]], dict[int, tuple[np.ndarray, ...]]]:
-    """The items' words; and sorted keys with item and start, by the number of words in a piece (0 for walks)."""
+def _index(items: list[tuple[int, str]]) -> tuple[dict[int, tuple[int, np.ndarray]], dict[int | Walk, tuple[np.ndarray, ...]]]:
+    """The items' words; and sorted keys with item and start, by the kind of walk or the number of words in a piece."""
     sequences: dict[int, tuple[int, np.ndarray]] = {}
     found = defaultdict(list)
     for place, (item_id, text) in enumerate(items):
@@ -105,20 +126,22 @@ def _index(items: list[tuple[int, str]]) -> tuple[dict[int, tuple[int, np.ndarra
         if not n:
             continue
         sequences[place] = item_id, words
-        if n < STEPS:
-            cuts = np.linspace(0, n, n * PERCENT // 100 + 2).astype(np.int64)
-            for start, size in zip(cuts[:-1], np.diff(cuts).tolist()):
-                key, _ = tokens.windows(words[start : start + size], row[start : start + size], size)
-                found[size].append((key, np.array([place]), np.array([start])))
-        else:
-            start = np.arange(0, n - STEPS // 2, STRIDE)
-            for key in _keys(np.r_[words, np.zeros(STEPS, np.uint64)], start):
-                found[0].append((key, np.full(len(start), place), start))
+        walk = next((w for w in WALKS if n >= w.least), None)
+        if walk:
+            start = np.arange(0, n, walk.stride)
+            for key, last in _keys(words, start, walk):
+                inside = (last < n) & (last - start >= REACH - 1)
+                found[walk].append((key[inside], np.full(inside.sum(), place), start[inside]))
+            continue
+        cuts = np.linspace(0, n, n * PERCENT // 100 + 2).astype(np.int64)
+        for start, size in zip(cuts[:-1], np.diff(cuts).tolist()):
+            key, _ = tokens.windows(words[start : start + size], row[start : start + size], size)
+            found[size].append((key, np.array([place]), np.array([start])))
     tables = {}
-    for size, parts in found.items():
+    for kind, parts in found.items():
         keys, owners, starts = (np.concatenate(x) for x in zip(*parts))
         order = np.argsort(keys, kind="stable")
-        tables[size] = keys[order], owners[order], starts[order]
+        tables[kind] = keys[order], owners[order], starts[order]
     return sequences, tables
 
 
@@ -128,15 +151,15 @@ def _leaks(index: tuple, words: np.ndarray, row: np.ndarray, n: int) -> list[lis
     if not len(words):
         return out
     spots = defaultdict(set)
-    for size, (keys, owners, starts) in tables.items():
+    for kind, (keys, owners, starts) in tables.items():
         # Keys whose high bits no item has are passed over without a search.
         table = np.zeros(1 << 20, bool)
         table[(keys >> np.uint64(44)).astype(np.int64)] = True
-        if size:
-            own = [tokens.windows(words, row, size)]
-        else:
+        if isinstance(kind, Walk):
             places = np.arange(len(words))
-            own = [(key, places) for key in _keys(np.r_[words, np.zeros(STEPS, np.uint64)], places)]
+            own = [(key, places) for key, _ in _keys(words, places, kind)]
+        else:
+            own = [tokens.windows(words, row, kind)]
         for key, place in own:
             maybe = np.flatnonzero(table[(key >> np.uint64(44)).astype(np.int64)])
             low, high = np.searchsorted(keys, key[maybe], "left"), np.searchsorted(keys, key[maybe], "right")
@@ -164,28 +187,35 @@ def _leaks(index: tuple, words: np.ndarray, row: np.ndarray, n: int) -> list[lis
     return out
 
 
-def leaks(benchmark: DataFrame, block: int = BLOCK) -> Column:
-    """Column with the benchmark items that a document's ``text`` contains.
+def _finders(benchmark: DataFrame, block: int) -> list[Callable[[], Column]]:
+    """For each ``block`` of benchmark items, a function that makes the column of its leaks."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null and text is not null").distinct()
+    n = -(-items.count() // block) or 1
+    part = lambda k: items.where(F.pmod(F.xxhash64("item_id"), F.lit(n)) == k)
+    return [lambda k=k: _finder(sorted((r.item_id, r.text) for r in part(k).collect())) for k in range(n)]
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame, block: int = BLOCK) -> DataFrame:
+    """The benchmark items that documents contain, a row for each item in each document.
 
     An item counts as contained if a stretch of the text is at most a quarter
-    of the item's words away in edits.  Each leaked item is listed once, with
-    its best stretch: ``item_id``, ``edits``, ``first_word`` and ``n_words``,
-    in words of letters and digits.  Items without a word, or without an id,
-    are never found; null text has no leaks.
+    of the item's words away in edits.  Its best stretch is listed: ``doc_id``,
+    ``item_id``, ``edits``, ``first_word`` and ``n_words``, in words of letters
+    and digits.  Items without a word, or without an id, are never found; null
+    text has no leaks.
 
     The items are held in memory ``block`` at a time; each block is one more
-    search of the same text.
+    search of the same texts.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null and text is not null").distinct()
-    n = -(-items.count() // block) or 1
-    found = []
-    for k in range(n):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(n)) == k) if n > 1 else items
-        found.append(_finder(sorted((r.item_id, r.text) for r in part.collect())))
-    return F.concat(*found) if n > 1 else found[0]
-
-
-def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The leaks of a table of documents: ``doc_id`` and the columns that ``leaks`` lists, a row for each item in each document."""
-    found = docs.select("doc_id", "text").withColumn("leak", F.explode(leaks(benchmark)))
-    return found.select("doc_id", "leak.*")
+    finders = _finders(benchmark, block)
+    search = lambda finder: docs.select("doc_id", F.explode(finder()).alias("leak")).select("doc_id", "leak.*")
+    return search(finders[0]) if len(finders) == 1 else reduce(DataFrame.union, [staged(search(f), "leaks") for f in finders])
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, block: int = BLOCK) -> DataFrame:
+    """The documents that contain no benchmark item, with all their columns; see ``contaminated``."""
+    finders = _finders(benchmark, block)
+    for finder in finders:
+        docs = docs.where(F.size(finder()) == 0)
+        docs = staged(docs, "leaks") if len(finders) > 1 else docs
+    return docs

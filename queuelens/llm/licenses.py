@@ -4,7 +4,9 @@ Every pair of neighbouring words of a document that also stands in a template
 votes for the offset between the two places.  Votes for the same offset lie on
 a diagonal: a template that stands in the text word by word puts all of its
 votes on one.  Words that were added or left out move the rest of the template
-to a neighbouring diagonal, so neighbours are merged before votes are counted.
+to a neighbouring diagonal, so neighbours are merged.  A notice is verified by
+the different places of its template that were found on them: a phrase that is
+repeated many times votes often, but always for the same few places.
 """
 
 from __future__ import annotations
@@ -12,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from queuelens.llm.staging import staged
-
 #: License names, found word by word, and their labels.
 PHRASES = [
     ("gnu general public license", "gpl"),
@@ -32,8 +32,8 @@ NOTICES = [
 ]
 #: Separators of words, once A-Z are lower-cased.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Diagonals up to this far apart belong together; a notice counts from this share of its votes on.
-NEAR, COVERED = 3, 0.6
+#: Diagonals up to this far apart belong together; a notice counts from this share of its word pairs on.
+NEAR, COVERED = 6, 0.6
 
 
 def _words(text: Column) -> Column:
@@ -42,8 +42,8 @@ def _words(text: Column) -> Column:
 
 
 def _grams(words: Column) -> Column:
-    """Hashes of each word with the next; the last word's has no partner."""
-    return F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b))
+    """Hashes of each word with the next, and null for the last word."""
+    return F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
 
 
 def _templates(spark: SparkSession) -> DataFrame:
@@ -58,53 +58,36 @@ def _templates(spark: SparkSession) -> DataFrame:
 def license_labels(docs: DataFrame) -> DataFrame:
     """Labels of the licenses that each document names or quotes.
 
-    Returns one row per ``doc_id`` (repeated rows count once): ``n_words``, ``n_base`` (places
-    where a license's name stands), ``first_word`` and ``last_word`` (smallest and largest of
-    them, counted from 0), ``base_labels``, ``labels`` (those of quoted notices
-    too; both sorted and comma-joined) and ``score`` (share of the best template
-    that was found, 1 for a name).  Null text has no words.  Rows without doc_id
-    count as one document.
+    Returns one row per input row, also where rows share a ``doc_id`` or have
+    none: ``doc_id``, ``n_words``, ``n_base`` (places where a license's name
+    stands), ``first_word`` and ``last_word`` (smallest and largest of them,
+    counted from 0), ``base_labels``, ``labels`` (those of quoted notices too;
+    both sorted and comma-joined) and ``score`` (share of the best template
+    that was found, 1 for a name).  Null text has no words.
     """
-    docs = docs.select("doc_id", "text")
     templates = F.broadcast(_templates(docs.sparkSession))
-    grams = docs.select("doc_id", F.posexplode(_grams(_words(F.col("text")))).alias("word", "gram"))
-    votes = grams.join(templates, "gram").withColumn("diagonal", F.col("word") - F.col("place"))
-    key = ["doc_id", "template", "label", "phrase", "pairs"]
-    # Distinct places: repeated rows vote once.
-    diagonals = staged(votes.groupBy(*key, "diagonal").agg(F.count_distinct("place").alias("votes")), "licenses")
-
-    names = diagonals.where("phrase and votes = pairs").select("doc_id", "label", "phrase", F.lit(1.0).alias("share"), F.col("diagonal").alias("start"))
-    ordered = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    near = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(ordered) <= NEAR, F.lit(False))
-    runs = diagonals.where("not phrase").withColumn("run", F.sum(F.when(near, 0).otherwise(1)).over(ordered))
-    notices = (
-        runs.groupBy(*key, "run")
-        .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start"))
-        .select("doc_id", "label", "phrase", F.least(F.lit(1.0), F.col("votes") / F.col("pairs")).alias("share"), "start")
-        .where(F.col("share") >= COVERED)
-    )
-    named = F.col("phrase")
-    found = (
-        names.union(notices)
-        .groupBy("doc_id")
-        .agg(
-            F.count_if(named).alias("n_base"),
-            F.min(F.when(named, F.col("start"))).cast("long").alias("first_word"),
-            F.max(F.when(named, F.col("start"))).cast("long").alias("last_word"),
-            F.array_join(F.array_sort(F.collect_set(F.when(named, F.col("label")))), ",").alias("base_labels"),
-            F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"),
-            F.max("share").alias("score"),
-        )
-        .withColumnRenamed("doc_id", "found_id")
-    )
-    counts = docs.groupBy("doc_id").agg(F.max(F.regexp_count(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"))).cast("long").alias("n_words"))
-    return counts.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left").select(
-        "doc_id",
-        "n_words",
-        F.coalesce("n_base", F.lit(0)).alias("n_base"),
-        "first_word",
-        "last_word",
-        F.coalesce("base_labels", F.lit("")).alias("base_labels"),
-        F.coalesce("labels", F.lit("")).alias("labels"),
-        F.coalesce("score", F.lit(0.0)).alias("score"),
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    grams = numbered.select("row", "doc_id", F.posexplode_outer(_grams(_words(F.col("text")))).alias("word", "gram"))
+    # The last word has no pair; its row tells the number of words and keeps documents without a vote.
+    votes = grams.join(templates, "gram", "left").where("gram is null or template is not null").repartition("row")
+    diagonals = votes.groupBy("row", "template", "label", "phrase", "pairs", (F.col("word") - F.col("place")).alias("diagonal")).agg(
+        F.first("doc_id").alias("doc_id"),
+        F.max(F.when(F.col("gram").isNull(), F.coalesce(F.col("word") + 1, F.lit(0)))).alias("n_words"),
+        F.collect_list("place").alias("places"),
     )
+    band = Window.partitionBy("row", "template").orderBy("diagonal").rangeBetween(0, NEAR)
+    merged = F.when(F.col("phrase"), F.col("places")).otherwise(F.array_distinct(F.flatten(F.collect_list("places").over(band))))
+    found = diagonals.withColumn("share", F.size(merged) / F.col("pairs"))
+    named = F.col("phrase") & (F.col("share") == 1)
+    quoted = named | ~F.col("phrase") & (F.col("share") >= COVERED)
+    joined = lambda labels: F.array_join(F.array_sort(F.collect_set(labels)), ",")
+    return found.groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"),
+        F.max("n_words").cast("long").alias("n_words"),
+        F.count_if(named).alias("n_base"),
+        F.min(F.when(named, F.col("diagonal"))).cast("long").alias("first_word"),
+        F.max(F.when(named, F.col("diagonal"))).cast("long").alias("last_word"),
+        joined(F.when(named, F.col("label"))).alias("base_labels"),
+        joined(F.when(quoted, F.col("label"))).alias("labels"),
+        F.coalesce(F.max(F.when(quoted, F.col("share"))), F.lit(0.0)).alias("score"),
+    ).drop("row")
