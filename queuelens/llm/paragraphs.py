@@ -3,7 +3,9 @@
 A paragraph here is a run of sentences or clauses that ends with one of eight words or
 more.  Its borders depend on its own sentences only, so a passage that was
 pasted into another text falls into the same paragraphs there, but for the
-first.  Bands of a single row find nearly all pairs that are 75% similar;
+first.  Where no stop comes for long, the words themselves set the borders: where
+a pair of words has the smallest hash in its neighbourhood, and around a word
+that is said over and over.  Bands of a single row find nearly all pairs that are 75% similar;
 as different paragraphs seldom share any five words, few others meet.
 Every link is confirmed by the exact Jaccard similarity of the shingle sets.
 """
@@ -23,6 +25,8 @@ from queuelens.llm.near_duplicates import PERCENT, candidate_pairs, confirmed_li
 from queuelens.llm.staging import staged
 
 SENTENCE_WORDS = 8
+#: Paragraphs of more words are cut by their words, with this many on either side of a border.
+UNBROKEN_WORDS, NEIGHBOURS = 64, 8
 #: Repeated paragraphs count from this many words in a row on.
 RUN_WORDS = 20
 #: Part of the similar pairs that the bands may miss.
@@ -36,6 +40,25 @@ def bands_needed(similarity: float = PERCENT / 100, missed: float = MISSED) -> i
     return int(np.ceil(np.log(missed) / np.log(1 - similarity)))
 
 
+def _word_borders(words: np.ndarray) -> np.ndarray:
+    """Whether a border set by the words follows each word; it depends on the words close by only."""
+    pairs = tokens.mix(np.r_[words[:1], words[:-1]] * np.uint64(3) + words)
+    padded = np.r_[np.full(NEIGHBOURS, ~np.uint64(0)), pairs, np.full(NEIGHBOURS, ~np.uint64(0))]
+    near = np.lib.stride_tricks.sliding_window_view(padded, NEIGHBOURS)
+    return (pairs <= near[: len(words)].min(axis=1)) & (pairs < near[NEIGHBOURS + 1 :].min(axis=1))
+
+
+def _repeated_word_borders(words: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Whether a border follows each word because a long run of one word ends there or begins next."""
+    first = np.flatnonzero(np.r_[True, (words[1:] != words[:-1]) | (row[1:] != row[:-1])])
+    after = np.r_[first[1:], len(words)]
+    long = after - first >= SENTENCE_WORDS
+    out = np.zeros(len(words), bool)
+    out[after[long] - 1] = True
+    out[np.maximum(first[long] - 1, 0)] |= first[long] > 0
+    return out
+
+
 def _paragraphs(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, ...]:
     """Word hashes with their paragraph, and each paragraph's row, first word (in the row) and number of words."""
     start, end, row = tokens.word_spans(data, borders)
@@ -51,10 +74,15 @@ def _paragraphs(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, ...]
         # Quotes, brackets and other signs may follow the stop.
         stops = np.flatnonzero(lined | np.logical_or.reduce([signs[data[np.maximum(end - k, start)]] for k in (1, 2, 3, 4)]))
         closes[stops[np.diff(np.r_[-1, stops]) >= SENTENCE_WORDS]] = True
+    words = tokens.span_hash(tokens.prefix_hash(data), start, end)
+    closes |= _repeated_word_borders(words, row)
+    closing = np.flatnonzero(closes)
+    size = np.diff(np.r_[-1, closing])
+    done, left = (np.arange(n) - np.repeat(closing - size, size)), np.repeat(closing, size) - np.arange(n)
+    closes |= _word_borders(words) & (done >= SENTENCE_WORDS) & (left >= SENTENCE_WORDS) & (done + left > UNBROKEN_WORDS)
     closing = np.flatnonzero(closes)
     first = np.r_[0, closing[:-1] + 1]
     count = closing - first + 1
-    words = tokens.span_hash(tokens.prefix_hash(data), start, end)
     row_first = np.searchsorted(row, row[first])
     return words, np.repeat(np.arange(len(first)), count), row[first], first - row_first, count
 
