@@ -6,7 +6,9 @@ occurs again can repeat; most of a corpus is done with at that point.  Stretches
 that are equal as a whole need no search either: all but the first are repeats.
 
 The others meet in groups with the same anchor, where stretches differ by
-small edits.  There, a Burrows-Wheeler transform is built and cut into
+small edits.  Where a frequent phrase stands in ever new surroundings, its group
+would outgrow an index; such a group is split into its single strings, which meet by
+their own hashes.  In each group, a Burrows-Wheeler transform is built and cut into
 runs.  Inside a run, each suffix matches its neighbour for one byte less than the
 suffix that starts a byte earlier, so matches are measured at the runs'
 ends only and streamed through the text from there.  Neighbours that match over
@@ -29,6 +31,10 @@ LENGTH, GRAM = 100, 32
 SPAN = LENGTH - GRAM + 1
 #: Bytes of text in one index.
 INDEX_BYTES = 1 << 19
+#: Different stretches with one anchor that an index holds; larger groups are split.
+INDEX_STRETCHES = INDEX_BYTES // (LENGTH + SPAN)
+#: Single strings of a split group that are passed on at once.
+STRINGS = 10_000
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -50,7 +56,12 @@ def _anchors(prefix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut each text's strings into stretches with one anchor."""
+    """Cut each text's strings into stretches with one anchor.
+
+    A stretch that stands earlier in the same slice is a repeat (``known``).  It needs
+    nobody with its anchor, and takes a key of its own, so that a stretch
+    that many documents share isn't sent to one task over and over.
+    """
     for batch in batches:
         done = 0
         for _, data, borders in tokens.text_slices(batch.column("text")):
@@ -66,13 +77,16 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 count = np.diff(np.r_[new, len(start)])
                 first, row = start[new], row[new]
                 whole = tokens.span_hash(prefix, first, first + count - 1 + LENGTH)
-                columns = [
-                    pa.array(grams[place[new]].view(np.int64)),
-                    pa.array(whole.view(np.int64)),
-                    batch.column("doc_id").take(pa.array(row + done)),
-                    pa.array((first - borders[row]) * 128 + count),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=["anchor", "whole", "doc_id", "place"])
+                anchor, at = grams[place[new]], (first - borders[row]) * 128 + count
+                doc_id = batch.column("doc_id").to_numpy()[row + done]
+                order = np.lexsort((at, doc_id, whole, anchor))
+                anchor, whole, doc_id, at = anchor[order], whole[order], doc_id[order], at[order]
+                known = np.r_[False, (anchor[1:] == anchor[:-1]) & (whole[1:] == whole[:-1])][: len(at)]
+                # Repeated rows of a document bring the same stretch again.
+                new = ~known | np.r_[True, (doc_id[1:] != doc_id[:-1]) | (at[1:] != at[:-1])][: len(at)]
+                anchor = np.where(known, tokens.mix(whole + tokens.mix(doc_id.astype(np.uint64)) + at.astype(np.uint64)), anchor)
+                columns = [pa.array(x[new]) for x in (anchor.view(np.int64), whole.view(np.int64), doc_id, at, known)]
+                yield pa.RecordBatch.from_arrays(columns, names=["anchor", "whole", "doc_id", "place", "known"])
             done += n
 
 
@@ -125,7 +139,7 @@ def later_places(text: np.ndarray, borders: np.ndarray, length: int = LENGTH) ->
 
 
 def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeats among stretches of the same anchor; batches come sorted by anchor."""
+    """Repeats among stretches of the same anchor; batches come sorted by anchor, doc_id and place."""
     held: list[pa.Table] = []
 
     def search(table: pa.Table) -> pa.RecordBatch:
@@ -153,12 +167,28 @@ def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cut = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on in the next batch
             for part in _pieces(table.slice(0, cut), anchor[:cut]):
                 yield search(part)
-            held = [table.slice(cut)]
+            rest = table.slice(cut)
+            if rest["bytes"].nbytes >= INDEX_BYTES:
+                repeats, rest = _equal_stretches(rest)
+                yield repeats
+            held = [rest]
     if held and (table := pa.concat_tables(held)).num_rows:
         for part in _pieces(table, table["anchor"].to_numpy()):
             yield search(part)
 
 
+def _equal_stretches(table: pa.Table) -> tuple[pa.RecordBatch, pa.Table]:
+    """Split one anchor's sorted stretches into whole repeats and the first of each kind."""
+    doc_id, place = table["doc_id"].to_numpy(), table["place"].to_numpy()
+    table = table.filter(pa.array(np.r_[True, (doc_id[1:] != doc_id[:-1]) | (place[1:] != place[:-1])]))
+    kind = table["bytes"].combine_chunks().dictionary_encode().indices.to_numpy()
+    first = np.zeros(len(kind), bool)
+    first[np.unique(kind, return_index=True)[1]] = True
+    repeats = table.select(["doc_id", "place"]).filter(pa.array(~first)).combine_chunks()
+    columns = [pa.array(repeats[name].to_numpy()) for name in repeats.column_names]
+    return pa.RecordBatch.from_arrays(columns, names=repeats.column_names), table.filter(pa.array(first))
+
+
 def _pieces(table: pa.Table, anchor: np.ndarray) -> Iterator[pa.Table]:
     """Cut a table between anchors into parts of about INDEX_BYTES."""
     step = max(1, INDEX_BYTES // (LENGTH + SPAN))
@@ -171,17 +201,26 @@ def _pieces(table: pa.Table, anchor: np.ndarray) -> Iterator[pa.Table]:
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of listed stretches."""
+    """The bytes of listed stretches; those of crowded anchors string by string, with the string's hash as anchor."""
     for batch in batches:
         for text, doc_id, stretches in zip(*(batch.column(c) for c in ("text", "doc_id", "stretches"))):
             if not stretches.is_valid:
                 continue
             raw = text.as_py().encode()
+            crowded = stretches.values.field("crowded").to_numpy(zero_copy_only=False)
             anchor = stretches.values.field("anchor").to_numpy()
             place = stretches.values.field("place").to_numpy()
-            parts = [raw[p // 128 : p // 128 + p % 128 - 1 + LENGTH] for p in place.tolist()]
-            columns = [pa.array(anchor), pa.array(np.full(len(parts), doc_id.as_py(), np.int64)), pa.array(place), pa.array(parts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["anchor", "doc_id", "place", "bytes"])
+            groups = [(anchor[~crowded], place[~crowded])]
+            if crowded.any():
+                prefix = tokens.prefix_hash(np.frombuffer(raw, np.uint8), fold_case=False)
+                first, count = place[crowded] // 128, place[crowded] % 128
+                start = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+                for at in np.array_split(start, len(start) // STRINGS + 1):
+                    groups.append((tokens.span_hash(prefix, at, at + LENGTH).view(np.int64), at * 128 + 1))
+            for anchor, place in groups:
+                parts = [raw[p // 128 : p // 128 + p % 128 - 1 + LENGTH] for p in place.tolist()]
+                columns = [pa.array(anchor), pa.array(np.full(len(parts), doc_id.as_py(), np.int64)), pa.array(place), pa.array(parts, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["anchor", "doc_id", "place", "bytes"])
 
 
 OUT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
@@ -211,7 +250,7 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], types[k]) for k in range(5)], names=names)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, index_stretches: int = INDEX_STRETCHES) -> DataFrame:
     """Remove every byte covered by a 100-byte string that also starts earlier.
 
     Earlier is in a document with a smaller ``doc_id``, or before in the same
@@ -220,22 +259,27 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     null counts as empty), ``n_removed``, ``n_spans`` (stretches removed) and
     ``kept_sha256`` of the rest.  A row without doc_id keeps its text and makes none repeat.
     Rows that repeat a doc_id are one document, and lose the same bytes.
+    Anchors with more than ``index_stretches`` different stretches are split, which changes no result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = docs.where("doc_id is not null and text is not null")
-    cut = named.mapInArrow(_stretches, "anchor long, whole long, doc_id long, place long")
+    cut = named.mapInArrow(_stretches, "anchor long, whole long, doc_id long, place long, known boolean")
     group = Window.partitionBy("anchor")
-    ordered = group.orderBy("whole", "doc_id", "place")
+    last = F.lag(F.struct("whole", "doc_id", "place")).over(group.orderBy("whole", "doc_id", "place"))
+    equal = (last.whole == F.col("whole")) & ~((last.doc_id == F.col("doc_id")) & (last.place == F.col("place")))
     met = cut.repartition("anchor").select(
-        "*",
-        F.coalesce((F.lag("whole").over(ordered) == F.col("whole")) & ~((F.lag("doc_id").over(ordered) == F.col("doc_id")) & (F.lag("place").over(ordered) == F.col("place"))), F.lit(False)).alias("again"),
+        "anchor",
+        "doc_id",
+        "place",
+        (F.col("known") | F.coalesce(equal, F.lit(False))).alias("again"),
         (F.min("whole").over(group) != F.max("whole").over(group)).alias("varied"),
     )
+    met = met.withColumn("crowded", F.count_if(~F.col("again")).over(group) > index_stretches)
     met = staged(met.where("again or varied"), "substrings")
-    stretches = met.where("not again").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "place")).alias("stretches"))
+    stretches = met.where("not again").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "place", "crowded")).alias("stretches"))
     # Both joins below keep every document, so that they share one shuffle of the texts.
     texts = docs.join(stretches.hint("shuffle_hash"), "doc_id", "left")
     pieces = texts.mapInArrow(_cut_out, "anchor long, doc_id long, place long, bytes binary")
-    varied = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_indexed, "doc_id long, place long")
+    varied = pieces.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "place").mapInArrow(_indexed, "doc_id long, place long")
     places = met.where("again").select("doc_id", "place").union(varied).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     return docs.join(places.hint("shuffle_hash"), "doc_id", "left").mapInArrow(_removed, OUT)
