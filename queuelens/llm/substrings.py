@@ -190,7 +190,11 @@ def _equal_stretches(table: pa.Table) -> tuple[pa.RecordBatch, pa.Table]:
 
 
 def _pieces(table: pa.Table, anchor: np.ndarray) -> Iterator[pa.Table]:
-    """Cut a table between anchors into parts of about INDEX_BYTES."""
+    """Cut a table between anchors into parts of about INDEX_BYTES, without anchors of a single row."""
+    # What stands alone after a split repeats nothing.
+    edge = np.r_[True, anchor[1:] != anchor[:-1], True][: len(anchor) + 1]
+    shared = ~(edge[:-1] & edge[1:])
+    table, anchor = table.filter(pa.array(shared)), anchor[shared]
     step = max(1, INDEX_BYTES // (LENGTH + SPAN))
     first = 0
     while first < len(anchor):
@@ -274,9 +278,9 @@ def remove_repeats(docs: DataFrame, index_stretches: int = INDEX_STRETCHES) -> D
         (F.col("known") | F.coalesce(equal, F.lit(False))).alias("again"),
         (F.min("whole").over(group) != F.max("whole").over(group)).alias("varied"),
     )
-    met = met.withColumn("crowded", F.count_if(~F.col("again")).over(group) > index_stretches)
     met = staged(met.where("again or varied"), "substrings")
-    stretches = met.where("not again").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "place", "crowded")).alias("stretches"))
+    kinds = met.where("not again").withColumn("crowded", F.count("*").over(group) > index_stretches)
+    stretches = kinds.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "place", "crowded")).alias("stretches"))
     # Both joins below keep every document, so that they share one shuffle of the texts.
     texts = docs.join(stretches.hint("shuffle_hash"), "doc_id", "left")
     pieces = texts.mapInArrow(_cut_out, "anchor long, doc_id long, place long, bytes binary")
