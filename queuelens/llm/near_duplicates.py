@@ -7,11 +7,12 @@ the ranks of one shingle are all different, the slots vary less together than
 with independent hashes, and ranks above a signature's largest value need not
 be looked at.  Documents that agree in all rows of a band are candidates.
 
-Candidates are compared with the most central member of each bucket, never
-all with all: a group of many near copies costs as many comparisons as it has
-members.  Where a bucket still holds several groups, neighbours among them are
-compared, first in the bands' buckets and then in finer ones of more signature
-rows.  Every reported link is confirmed on the full shingle sets.
+Candidates are first compared with the most central member of each bucket,
+which joins most groups of near copies at the cost of one comparison a member.
+Where a bucket still holds several groups, all pairs across them are tested on
+sketches: a few bits for every shingle, which bound from above how much two
+sets can share.  Whoever passes is compared in full, so no similar pair of a
+bucket is left out, and every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuelens.llm import tokens
@@ -30,8 +31,12 @@ from queuelens.llm.staging import staged
 SLOTS = 128
 BAND_ROWS = 4
 PERCENT = 75
-#: Finer buckets: keys a text and pass, slots a key, and passes over buckets of either kind.
-FINER, FINER_ROWS, PASSES = 64, 8, 4
+#: Sets of up to this many shingles also meet by their first shingles, as few values fill the slots unevenly.
+SHORT = 10
+#: Bits of a sketch: so many a shingle, within these limits.
+SKETCH_BITS, LEAST_BITS, MOST_BITS = 8, 128, 1 << 16
+#: Buckets of more members are compared in several parts.
+PART_MEMBERS = 8192
 
 
 def super_minhash(values: np.ndarray, group: np.ndarray, n_groups: int, slots: int = SLOTS) -> np.ndarray:
@@ -71,6 +76,16 @@ def shingle_lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
+def leading_shingles(values: np.ndarray, group: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of short sets, with their groups: two similar sets share one of their smallest shingles.
+
+    Of n shingles at most a quarter can be missing from a set that is 75% similar.
+    """
+    size = np.diff(first)[group]
+    leads = (size <= SHORT) & (np.arange(len(values)) - first[group] <= size * (100 - PERCENT) // 100)
+    return tokens.mix(values[leads] ^ np.uint64(0xE7037ED1A0B428DB)), group[leads]
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = np.uint64(2) * np.arange(SLOTS, dtype=np.uint64) + np.uint64(3)
     for batch in batches:
@@ -79,12 +94,15 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = np.searchsorted(group, np.arange(n + 1))
             bands = (super_minhash(values, group, n) * rows).reshape(n, -1, BAND_ROWS).sum(axis=2, dtype=np.uint64)
             bands = tokens.mix(bands + np.arange(bands.shape[1], dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            leading, owner = leading_shingles(values, group, first)
+            owner = np.r_[np.repeat(np.arange(n), bands.shape[1]), owner]
+            order = np.argsort(owner, kind="stable")
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").slice(done, n),
                     pa.array(np.diff(first)),
                     pa.array(set_keys(values, first)),
-                    shingle_lists(bands.ravel(), np.arange(n + 1) * bands.shape[1]),
+                    shingle_lists(np.r_[bands.ravel(), leading][order], np.searchsorted(owner[order], np.arange(n + 1))),
                 ],
                 names=["doc_id", "n_shingles", "node", "bands"],
             )
@@ -139,43 +157,107 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "left", "right").mapInArrow(confirmed, "a long, b long")
 
 
-def finer_buckets(sets: DataFrame, part: int) -> DataFrame:
-    """Buckets (``bucket``, ``node``) of the sets that agree in more signature rows than a band has.
-
-    Each of ``FINER`` keys takes ``FINER_ROWS`` slots drawn from the whole
-    signature, so few texts meet by a common passage alone.  Another ``part``
-    draws other slots.
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set's size and sketch: a bit is 1 where an odd number of shingles falls."""
+    for batch in batches:
+        items = batch.column("items")
+        size = items.value_lengths().to_numpy().astype(np.int64)
+        width = 1 << np.ceil(np.log2(np.clip(size * SKETCH_BITS, LEAST_BITS, MOST_BITS))).astype(np.int64)
+        first = np.r_[0, np.cumsum(width)]
+        place = tokens.mix(items.flatten().to_numpy().view(np.uint64)).view(np.int64) & np.repeat(width - 1, size)
+        words = np.zeros(first[-1] // 64, np.uint64)
+        np.bitwise_xor.at(words, (np.repeat(first[:-1], size) + place) // 64, np.uint64(1) << (place % 64).astype(np.uint64))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("node"), pa.array(size), shingle_lists(words, first // 64)], names=["node", "n", "sketch"]
+        )
+
+
+def _whole_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables that hold all rows of a ``place`` together; the rows come sorted by it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            place = batch.column("place").to_numpy()
+            last = int(np.searchsorted(place, place[-1]))
+            if held and (last or held[-1].column("place")[-1].as_py() != place[0]):
+                yield pa.Table.from_batches([*held, batch.slice(0, last)])
+                held = []
+            elif last:
+                yield pa.Table.from_batches([batch.slice(0, last)])
+            held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _likely_pairs(members: pa.Table, nearest: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of members of one place, but of different groups, whose sketches allow a link.
+
+    Members come sorted by place and size, and each is compared with those
+    that follow it at the same distance, all places at once.  With ``nearest``
+    a member is paired with the likeliest of its followers only.
     """
-    chosen = np.random.default_rng(part).permuted(np.tile(np.arange(SLOTS), (FINER, 1)), axis=1)[:, :FINER_ROWS]
-    rows = np.uint64(2) * np.arange(SLOTS, dtype=np.uint64) + np.uint64(3)
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            items = batch.column("items")
-            group = np.repeat(np.arange(len(items)), items.value_lengths().to_numpy())
-            mixed = tokens.mix(super_minhash(items.flatten().to_numpy().view(np.uint64), group, len(items)) * rows)
-            keys = tokens.mix(mixed[:, chosen].sum(axis=2, dtype=np.uint64) + np.arange(FINER, dtype=np.uint64))
-            nodes = np.repeat(batch.column("node").to_numpy(), FINER)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(nodes)], names=["bucket", "node"])
-
-    return sets.select("node", "items").mapInArrow(keyed, "bucket long, node long")
+    place, own, size, part, parts = (members.column(c).to_numpy() for c in ("place", "own", "n", "part", "parts"))
+    sketch = members.column("sketch").combine_chunks()
+    words, width = sketch.flatten().to_numpy().view(np.uint64), sketch.value_lengths().to_numpy().astype(np.int64)
+    first = np.cumsum(width) - width
+    for least in np.unique(width):
+        # Similar sets have sketches of the same width or twice that; the wider ones are folded.
+        rows = np.flatnonzero((width == least) | (width == 2 * least))
+        bits = words[first[rows, None] + np.arange(least)]
+        wide = np.flatnonzero(width[rows] > least)
+        bits[wide] ^= words[first[rows[wide], None] + least + np.arange(least)]
+        best, partner = np.zeros(len(rows)), np.full(len(rows), -1)
+        live, step = np.flatnonzero(width[rows] == least), 0
+        while len(live):
+            step += 1
+            live = live[live + step < len(rows)]
+            a, b = rows[live], rows[live + step]
+            alike = (place[a] == place[b]) & (PERCENT * size[b] <= 100 * size[a])
+            live, a, b = live[alike], a[alike], b[alike]
+            tested = np.flatnonzero((own[a] != own[b]) & (step % parts[a] == part[a]))
+            at, a, b = live[tested], a[tested], b[tested]
+            differ = np.bitwise_count(bits[at] ^ bits[at + step]).sum(axis=1, dtype=np.int64)
+            common = (size[a] + size[b] - differ) // 2
+            union = size[a] + size[b] - common
+            near = 100 * common >= PERCENT * union
+            if nearest:
+                near &= common > best[at] * union
+                best[at[near]], partner[at[near]] = common[near] / union[near], b[near]
+            elif near.any():
+                yield a[near], b[near]
+        if nearest:
+            yield rows[partner >= 0], partner[partner >= 0]
+
+
+def pairs_across(shared: DataFrame, grouped: DataFrame, sketches: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs (a, b) of a bucket's members in different groups that may be similar enough."""
+
+    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for members in _whole_places(batches):
+            node = members.column("node").to_numpy()
+            for a, b in _likely_pairs(members, nearest):
+                ends = np.minimum(node[a], node[b]), np.maximum(node[a], node[b])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in ends], names=["a", "b"])
+
+    # The two members of a small bucket have been compared already.
+    placed = shared.where("size > 2").join(grouped, "node", "left").select("bucket", "size", "node", F.coalesce("component", "node").alias("own"))
+    mixed = placed.groupBy("bucket").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low <> high").select("bucket")
+    parts = F.ceil(F.col("size") / PART_MEMBERS)
+    split = placed.join(mixed, "bucket").withColumn("parts", parts).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    members = split.join(sketches, "node").select(F.xxhash64("bucket", "part").alias("place"), "part", "parts", "node", "own", "n", "sketch")
+    return members.repartition("place").sortWithinPartitions("place", "n").mapInArrow(paired, "a long, b long").distinct()
 
 
 def groups_across(shared: DataFrame, grouped: DataFrame, sets: DataFrame, job: str) -> DataFrame:
-    """Join the groups of ``grouped`` whose members share a bucket and are similar enough.
+    """Join the groups of ``grouped`` that have similar members in one bucket.
 
-    A bucket's groups are lined up in random order, and each is compared with
-    the next, so a bucket costs no more comparisons than it has groups.  The
-    first pass takes the bands' buckets, the others finer ones, where only
-    texts meet that are likely to be similar.
+    The first pass compares every member with the likeliest one of another
+    group only, which joins nearly all groups that belong together; the second
+    one takes all pairs that are left.
     """
-    for step in range(PASSES):
-        buckets = finer_buckets(sets, step) if step else shared.select("bucket", "node")
-        placed = buckets.join(grouped, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("own"))
-        line = Window.partitionBy("bucket").orderBy(F.xxhash64("own", "bucket"), "own", F.xxhash64("node", "bucket"))
-        before = placed.withColumn("before", F.lag(F.struct("node", "own")).over(line)).where("own <> before.own")
-        across = before.select(F.least("node", "before.node").alias("a"), F.greatest("node", "before.node").alias("b")).distinct()
-        links = staged(confirmed_links(across, sets), job)
+    sketches = staged(sets.select("node", "items").mapInArrow(_sketches, "node long, n long, sketch array<long>"), job)
+    for nearest in (True, False):
+        links = staged(confirmed_links(pairs_across(shared, grouped, sketches, nearest), sets), job)
         if not links.isEmpty():
             grouped = components(grouped.union(links), job)
     return grouped
