@@ -60,3 +60,27 @@ def test_flaky_commit_fails_then_passes(spark):
        "completed_at string").selectExpr("*", "null AS details_url", "null AS context", "null AS state", "null AS target_url")
     r = ST.check_flakiness(checks, entries, polls).first()
     assert (r.name, r.commits, r.failed_commits, r.flaky_commits, r.flaky_rate) == ("unit", 2, 2, 1, 0.5)
+
+
+CHECK_ROWS = "entry_id string, check_no int, kind string, name string, status string, conclusion string, started_at string, completed_at string, details_url string, context string, state string, target_url string"
+
+
+def _check_rows(spark):
+    """Made-up runs of one check: failed on the first entry, passed later on the second; one row comes twice."""
+    failed = ("e1", 0, "run", "build", "COMPLETED", "FAILURE", "2026-01-01T00:00:00Z", "2026-01-01T00:10:00Z", "u", None, None, None)
+    passed = ("e2", 0, "run", "build", "COMPLETED", "SUCCESS", "2026-01-01T00:20:00Z", "2026-01-01T00:30:00Z", "u", None, None, None)
+    return spark.createDataFrame([failed, failed, passed, ("e2", 1, *passed[2:])], CHECK_ROWS)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_flakiness_joins_only_outcomes_of_checks(spark):
+    from queuelens.operators.stats import check_flakiness
+
+    entries = spark.createDataFrame([("e1", "p1", "sha"), ("e2", "p2", "sha")], "entry_id string, poll_id string, head_oid string")
+    polls = spark.createDataFrame([("p1", "r"), ("p2", "r")], "poll_id string, repository string")
+    found = check_flakiness(_check_rows(spark), entries, polls)
+    assert [tuple(r) for r in found.collect()] == [("r", "build", 1, 1, 1, 1.0)]
+    assert not [line for line in _plan(found).splitlines() if "Aggregate" in line and "check_no" in line]
