@@ -84,3 +84,11 @@ def test_flakiness_joins_only_outcomes_of_checks(spark):
     found = check_flakiness(_check_rows(spark), entries, polls)
     assert [tuple(r) for r in found.collect()] == [("r", "build", 1, 1, 1, 1.0)]
     assert not [line for line in _plan(found).splitlines() if "Aggregate" in line and "check_no" in line]
+
+
+def test_copies_of_checks_are_dropped_without_hashing_rows(spark):
+    from queuelens.plans.flat import kept_checks
+
+    found = kept_checks(_check_rows(spark))
+    assert sorted((r.entry_id, r.check_no, r.check_rank) for r in found.collect()) == [("e1", 0, 1), ("e2", 0, 1), ("e2", 1, 2)]
+    assert "Aggregate" not in _plan(found)
