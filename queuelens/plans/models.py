@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from queuelens.operators import models as M
 from queuelens.plans.report import queue_report_archive
 from queuelens.plans.stats import sightings
-from queuelens.session import table
+from queuelens.session import table, written
 
 
 def head_runtime_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -30,7 +30,8 @@ def wait_time_model(spark: SparkSession, root: str, model_path: str | None = Non
     ``model_path`` the fitted pipeline is also saved there (a new folder), for
     scoring new sightings with ``PipelineModel.load``.
     """
-    rows = M.wait_sightings(sightings(spark, root), table(spark, root, "queue_polls"))
+    # Training and prediction both read these rows: written once, their joins don't run again for each.
+    rows = written(M.wait_sightings(sightings(spark, root), table(spark, root, "queue_polls")), "wait_time_model")
     done = rows.where("wait_minutes is not null").persist()
     train, test = M.time_split(done)
     model = M.fit_wait_model(train)

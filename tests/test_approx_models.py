@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from queuelens.operators import models as M
@@ -127,3 +129,21 @@ def test_saved_wait_model_predicts_the_same(spark, sf01, tmp_out):
     a = sorted((tuple(r[:4]), r.predicted_wait_minutes) for r in first.select(*key, "predicted_wait_minutes").collect())
     b = sorted((tuple(r[:4]), r.predicted_wait_minutes) for r in again.select(*key, "predicted_wait_minutes").collect())
     assert a == b
+
+
+def test_wait_model_joins_its_tables_once(spark, tmp_out):
+    from queuelens.plans.models import wait_time_model
+
+    # Made-up queue: each PR is listed at three polls in a row, the last ones are still waiting.
+    polls = [(f"p{k}", "r", "main", dt.datetime(2026, 1, 1 + k // 24, k % 24), None, 3) for k in range(30)]
+    entries = [(f"e{k}-{n}", f"p{k}", n + 1, k - n, "a") for k in range(30) for n in range(3)]
+    polls = spark.createDataFrame(polls, "poll_id string, repository string, branch string, collected_at timestamp, fetch_error string, total_count int")
+    entries = spark.createDataFrame(entries, "entry_id string, poll_id string, position int, pr_number int, author string")
+    for extra in ("enqueued_at", "head_oid", "state", "pr_title", "pr_url", "node_id", "pr_created_at", "commit_url", "rollup_state"):
+        entries = entries.selectExpr("*", f"CAST(null AS string) AS {extra}")
+    entries = entries.selectExpr("*", "CAST(null AS long) AS estimated_time_to_merge", "false AS rollup_present")
+    polls.write.parquet(f"{tmp_out}/queue_polls.parquet")
+    entries.write.parquet(f"{tmp_out}/queue_entries.parquet")
+    found = wait_time_model(spark, tmp_out)
+    assert found.where("wait_minutes is null").count() == 3
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
