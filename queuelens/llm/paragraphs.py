@@ -40,12 +40,16 @@ def bands_needed(similarity: float = PERCENT / 100, missed: float = MISSED) -> i
     return int(np.ceil(np.log(missed) / np.log(1 - similarity)))
 
 
-def _word_borders(words: np.ndarray) -> np.ndarray:
-    """Whether a border set by the words follows each word; it depends on the words close by only."""
+def _word_borders(words: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Whether a border set by the words follows each word; it depends on the words close by in its row only."""
     pairs = tokens.mix(np.r_[words[:1], words[:-1]] * np.uint64(3) + words)
+    # A row's first word makes no pair.
+    pairs[np.r_[True, row[1:] != row[:-1]]] = ~np.uint64(0)
     padded = np.r_[np.full(NEIGHBOURS, ~np.uint64(0)), pairs, np.full(NEIGHBOURS, ~np.uint64(0))]
-    near = np.lib.stride_tricks.sliding_window_view(padded, NEIGHBOURS)
-    return (pairs <= near[: len(words)].min(axis=1)) & (pairs < near[NEIGHBOURS + 1 :].min(axis=1))
+    least = padded[: len(padded) - NEIGHBOURS + 1].copy()
+    for k in range(1, NEIGHBOURS):
+        np.minimum(least, padded[k : k + len(least)], out=least)
+    return (pairs <= least[: len(words)]) & (pairs < least[NEIGHBOURS + 1 :])
 
 
 def _repeated_word_borders(words: np.ndarray, row: np.ndarray) -> np.ndarray:
@@ -79,7 +83,7 @@ def _paragraphs(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, ...]
     closing = np.flatnonzero(closes)
     size = np.diff(np.r_[-1, closing])
     done, left = (np.arange(n) - np.repeat(closing - size, size)), np.repeat(closing, size) - np.arange(n)
-    closes |= _word_borders(words) & (done >= SENTENCE_WORDS) & (left >= SENTENCE_WORDS) & (done + left > UNBROKEN_WORDS)
+    closes |= _word_borders(words, row) & (done >= SENTENCE_WORDS) & (left >= SENTENCE_WORDS) & (done + left > UNBROKEN_WORDS)
     closing = np.flatnonzero(closes)
     first = np.r_[0, closing[:-1] + 1]
     count = closing - first + 1
@@ -87,39 +91,73 @@ def _paragraphs(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, ...]
     return words, np.repeat(np.arange(len(first)), count), row[first], first - row_first, count
 
 
+def _distinct(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each owner's values once, in text order; few repeat, so only those that may are compared in full."""
+    keys = tokens.mix(values + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    ordered = np.sort(keys)
+    again = np.flatnonzero(np.isin(keys, ordered[1:][ordered[1:] == ordered[:-1]]))
+    again = again[np.lexsort((again, values[again], owner[again]))]
+    keep = np.ones(len(values), bool)
+    keep[again[1:]] = (values[again[1:]] != values[again[:-1]]) | (owner[again[1:]] != owner[again[:-1]])
+    return values[keep], owner[keep]
+
+
 def _sets(column: pa.Array) -> Iterator[tuple]:
     """Per slice: the paragraphs of eight words or more, their places and their distinct shingles."""
     done = 0
     for _, data, borders in tokens.text_slices(column):
         words, owner, row, first, count = _paragraphs(data, borders)
-        values, owner = tokens.distinct(*tokens.shingles(words, owner))
         long = count >= SENTENCE_WORDS
-        values, owner = values[long[owner]], (np.cumsum(long) - 1)[owner[long[owner]]]
+        words, owner = words[long[owner]], (np.cumsum(long) - 1)[owner[long[owner]]]
+        values, owner = _distinct(*tokens.shingles(words, owner))
         yield values, np.searchsorted(owner, np.arange(long.sum() + 1)), row[long] + done, first[long], count[long]
         done += len(borders) - 1
 
 
 def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every paragraph's place, name and buckets; of copies in one slice only the first has buckets."""
+    salts = tokens.mix(np.arange(1, bands_needed() + 1, dtype=np.uint64))
     for batch in batches:
         for values, at, row, first, count in _sets(batch.column("text")):
-            columns = [batch.column("doc_id").take(pa.array(row)), pa.array(first), pa.array(count), pa.array(set_keys(values, at))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "first_word", "n_words", "node"])
-
-
-def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for values, at, *_ in _sets(batch.column("text")):
             nodes = set_keys(values, at)
-            for band in range(bands_needed()):
-                salt = tokens.mix(np.uint64(band + 1))
-                least = np.minimum.reduceat(tokens.mix(values ^ salt), at[:-1]) if len(nodes) else values
-                yield pa.RecordBatch.from_arrays([pa.array(tokens.mix(least + salt).view(np.int64)), pa.array(nodes)], names=["bucket", "node"])
+            buckets = np.zeros((len(nodes), len(salts)), np.uint64)
+            for band, salt in enumerate(salts if len(nodes) else ()):
+                buckets[:, band] = tokens.mix(np.minimum.reduceat(tokens.mix(values ^ salt), at[:-1]) + salt)
+            new = np.zeros(len(nodes), bool)
+            new[np.unique(nodes, return_index=True)[1]] = True
+            lists = shingle_lists(buckets[new].ravel(), np.r_[0, np.cumsum(new * len(salts))])
+            columns = [*(batch.column(c).take(pa.array(row)) for c in ("doc_id", "home")), pa.array(first), pa.array(count), pa.array(nodes), lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "home", "first_word", "n_words", "node", "buckets"])
+
+
+def _mixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct rows of buckets with several nodes; rows come sorted by bucket and node."""
+    bucket = node = np.zeros(0, np.int64)
+    # The last row waits for the next batch, as its bucket may go on there.
+    met = False
+    for batch in batches:
+        if batch.num_rows:
+            bucket, node = np.r_[bucket, batch.column("bucket").to_numpy()], np.r_[node, batch.column("node").to_numpy()]
+            new = np.r_[True, (bucket[1:] != bucket[:-1]) | (node[1:] != node[:-1])]
+            bucket, node = bucket[new], node[new]
+            same = bucket[1:] == bucket[:-1]
+            before = np.r_[met, same]
+            found = before[:-1] | same
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[:-1][found]), pa.array(node[:-1][found])], names=["bucket", "node"])
+            bucket, node, met = bucket[-1:], node[-1:], before[-1]
+    if met:
+        yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(node)], names=["bucket", "node"])
 
 
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of the paragraphs that are asked for in ``nodes``."""
     for batch in batches:
+        wanted = batch.column("nodes").flatten().to_numpy()
         for values, at, *_ in _sets(batch.column("text")):
-            yield pa.RecordBatch.from_arrays([pa.array(set_keys(values, at)), shingle_lists(values, at)], names=["node", "items"])
+            nodes, place = np.unique(set_keys(values, at), return_index=True)
+            asked = np.isin(nodes, wanted)
+            lists = shingle_lists(values, at).take(pa.array(place[asked]))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[asked]), lists], names=["node", "items"])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -133,23 +171,29 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     that are null or without a doc_id.  Documents without repeats have no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    placed = staged(docs.mapInArrow(_placed, "doc_id long, first_word long, n_words long, node long"), "paragraphs")
+    # Names a row also where many rows have the same doc_id.
+    docs = docs.withColumn("home", F.xxhash64("doc_id", "text"))
+    placed = "doc_id long, home long, first_word long, n_words long, node long, buckets array<long>"
+    placed = staged(docs.mapInArrow(_placed, placed), "paragraphs")
 
-    members = docs.select("text").mapInArrow(_banded, "bucket long, node long")
-    mixed = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    shared = shared_buckets(members.join(mixed.select("bucket"), "bucket").distinct())
+    members = placed.select("node", F.explode("buckets").alias("bucket")).repartition("bucket").sortWithinPartitions("bucket", "node")
+    shared = shared_buckets(staged(members.mapInArrow(_mixed, "bucket long, node long"), "paragraphs"))
     pairs = staged(candidate_pairs(shared), "paragraphs")
-    wanted = staged(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "paragraphs")
-    homes = placed.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    texts = docs.join(homes.hint("shuffle_hash"), "doc_id", "left_semi").select("text")
-    sets = texts.mapInArrow(_listed, "node long, items array<long>").join(wanted, "node", "left_semi").dropDuplicates(["node"])
-    sets = staged(sets, "paragraphs")
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    # One text for each set, which is told what to list.
+    homes = placed.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("home").alias("home"))
+    homes = homes.groupBy("home").agg(F.collect_list("node").alias("nodes"))
+    texts = docs.select("home", "text").join(homes.hint("shuffle_hash"), "home").select("text", "nodes")
+    sets = staged(texts.mapInArrow(_listed, "node long, items array<long>").dropDuplicates(["node"]), "paragraphs")
     near = groups_across(shared, components(confirmed_links(pairs, sets), "paragraphs"), sets, "paragraphs")
 
+    # A group's name is one of its nodes, which has no row of its own.
+    near = near.union(near.select("component", "component")).distinct()
     nodes = placed.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first_word")).alias("first"))
-    named = nodes.join(near, "node", "left").withColumn("passage", F.coalesce("component", "node"))
-    groups = named.groupBy("passage").agg(F.sum("n").alias("copies"), F.min("first").alias("first")).where("copies > 1")
-    repeats = placed.join(named.select("node", "passage").join(groups, "passage"), "node")
+    named = nodes.join(near, "node", "left").where("n > 1 or component is not null")
+    named = staged(named.select("node", "n", "first", F.coalesce("component", "node").alias("passage")), "paragraphs")
+    groups = named.groupBy("passage").agg(F.sum("n").alias("copies"), F.min("first").alias("first"))
+    repeats = placed.drop("home", "buckets").join(named.select("node", "passage").join(groups, "passage"), "node")
 
     order = Window.partitionBy("doc_id").orderBy("first_word")
     apart = F.coalesce(F.col("first_word") - F.lag(F.col("first_word") + F.col("n_words")).over(order) > SENTENCE_WORDS, F.lit(True))
